@@ -1,0 +1,22 @@
+"""Joins against dimension-sized tables.
+
+A side is broadcast only after its row count has been checked against a
+limit; above the limit the join falls back to a shuffled join that adaptive
+execution can re-plan and split when keys are skewed.
+"""
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from thermostar.session import broadcast_row_limit
+
+
+def join_small(left: DataFrame, small: DataFrame, on, how: str = "inner", row_limit: int | None = None,
+               known_rows: int | None = None) -> DataFrame:
+    """Join ``left`` to ``small``, broadcasting ``small`` only when its row
+    count is at most the limit (``thermostar.broadcastRowLimit``)."""
+    limit = broadcast_row_limit(left.sparkSession) if row_limit is None else row_limit
+    rows = small.count() if known_rows is None else known_rows
+    side = F.broadcast(small) if rows <= limit else small
+    return left.join(side, on, how)
