@@ -36,3 +36,7 @@ class HierarchyError(WarehouseError):
 
 class ConflictError(WarehouseError):
     """A natural key maps to two different descriptions."""
+
+
+class LoadStopped(WarehouseError):
+    """A load was stopped on purpose after one of its writes."""

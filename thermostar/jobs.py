@@ -7,6 +7,7 @@ they compose live in ``thermostar.operators``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermostar import vocab
 from thermostar.operators import checks, classify, quality, reports
@@ -284,3 +285,85 @@ def revised_annual_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revised_warming_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revised_warming_by_continent(_wide(spark, data_dir), _feed(spark, data_dir))
+
+
+# --- loads and sinks ---------------------------------------------------------
+
+from thermostar.errors import LoadStopped  # noqa: E402
+from thermostar.plans import warehouse as plans  # noqa: E402
+from thermostar.sinks.clustered import clustered_fact  # noqa: E402
+from thermostar.sinks.jdbc import export_staging  # noqa: E402
+from thermostar.sinks.store import WarehouseStore, new_version  # noqa: E402
+from thermostar.session import warehouse_root  # noqa: E402
+
+
+def _store(spark: SparkSession, label: str) -> WarehouseStore:
+    return WarehouseStore(spark, f"{warehouse_root(spark)}/thermostar/{label}")
+
+
+def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide file and lookups to a committed warehouse; the five row counts."""
+    return plans.full_load(spark, data_dir, _store(spark, "warehouse"))
+
+
+def warehouse_load_from_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the long rows of the wide file; the five row counts."""
+    long = wide_to_long(spark, data_dir)
+    return plans.load_from_long(long, _store(spark, "from_long"))
+
+
+def analytics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star, then recompute and publish the three reports."""
+    store = _store(spark, "warehouse")
+    plans.full_load(spark, data_dir, store).collect()
+    return plans.refresh_analytics(store)
+
+
+def stop_after(table_key: str):
+    """A write hook that stops a load right after ``table_key`` is written."""
+    def hook(key: str) -> None:
+        if key == table_key:
+            raise LoadStopped(f"load stopped after writing {key}")
+    return hook
+
+
+def warehouse_reload_after_stop(spark: SparkSession, data_dir: str, stop_at: str = "fact") -> DataFrame:
+    """Run the full load, stop it right after the fact is written, and run
+    it again on the same inputs.  The rerun needs no cleanup and publishes
+    exactly the tables of an uninterrupted run."""
+    store = _store(spark, f"reload-{new_version()}")
+    try:
+        plans.full_load(spark, data_dir, store, after_write=stop_after(stop_at))
+    except LoadStopped:
+        pass
+    return plans.full_load(spark, data_dir, store)
+
+
+def write_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse and list every written table with its row count."""
+    store = _store(spark, "warehouse")
+    plans.full_load(spark, data_dir, store).collect()
+    return plans.written_table_counts(store)
+
+
+def write_clustered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the fact partitioned by year and sorted by keys; rows per year
+    as read back."""
+    star = _star(spark, data_dir)
+    store = _store(spark, "clustered")
+    version = new_version()
+    written = store.write(version, "core.fact_temperature", clustered_fact(star.fact), partition_by=["year"])
+    store.commit([written])
+    back = spark.read.parquet(written.path)
+    return back.groupBy("year").agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.col("year").cast("int"), "row_count")
+
+
+def write_jdbc_export(spark: SparkSession, data_dir: str, url: str | None = None,
+                      table: str = "STAGING_RAW_TEMPERATURE", batch_size: int = 1000,
+                      num_partitions: int = 4) -> DataFrame:
+    """Export staging rows to a database table in batches; the table as
+    read back.  Without a URL an embedded in-memory Derby database is used,
+    which only the local JVM can see."""
+    url = url or "jdbc:derby:memory:thermostar;create=true"
+    return export_staging(staging_rows(spark, data_dir), url, table, batch_size, num_partitions)

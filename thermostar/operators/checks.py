@@ -147,6 +147,8 @@ def _grain_duplicates(star: Star) -> int:
     So the count is computed from repeated series of the wide rows and the
     dimension multiplicities, with no shuffle of the fact itself.
     """
+    if star.header is None:
+        return _dup_keys(star.fact, ["area_key", "period_key", "metric_key", "year"])
     base = star.base
     n_years = len(star.header.valid_year_columns())
     if n_years == 0:

@@ -9,7 +9,7 @@ pass see the same placement even if tasks are retried on other executors.
 """
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,3 +43,22 @@ def with_dense_ids(df: DataFrame, order_cols: list, id_col: str, partitions: int
     out = ranged.join(F.broadcast(shifts), "_part", "inner")
     out = out.withColumn(id_col, (F.col("_pos") + F.col("_shift") + 1).cast(id_type))
     return out.drop("_part", "_pos", "_shift")
+
+
+def with_dense_ids_sized(df: DataFrame, order_cols: list, id_col: str, row_limit: int = 200_000,
+                         id_type: str = "int") -> tuple[DataFrame, int]:
+    """Dense ids for a table expected to be small, such as a dimension.
+
+    The rows are counted first.  Up to ``row_limit`` rows, one window over
+    the whole table ranks them (a bounded single task); above it the
+    distributed pass of ``with_dense_ids`` is used.  ``order_cols`` must
+    cover every column so the ranking is deterministic if a cached block
+    is lost and recomputed.  Returns the cached result and its row count.
+    """
+    source = df.persist()
+    rows = source.count()
+    if rows <= row_limit:
+        ranked = source.withColumn(id_col, F.row_number().over(Window.orderBy(*order_cols)).cast(id_type))
+    else:
+        ranked = with_dense_ids(source, order_cols, id_col, id_type=id_type)
+    return ranked.persist(), rows

@@ -19,6 +19,7 @@ from thermostar.functions import (
     period_type_of,
     quarter_of,
 )
+from thermostar.operators.spread import spread_for_expansion
 from thermostar.sources.header import WideHeader, inspect_header
 
 ID_TYPES = {
@@ -58,7 +59,7 @@ def unpivot_years(wide: DataFrame, header: WideHeader | None = None) -> DataFram
     """One row per wide row and year column (all years), before any year
     filter or classification.  Rows with a missing value are kept."""
     header = header or inspect_header(wide)
-    typed = wide.select(*_typed_ids(), *[F.col(c) for c in header.year_columns])
+    typed = spread_for_expansion(wide.select(*_typed_ids(), *[F.col(c) for c in header.year_columns]))
     ids = [vocab.LONG_NAMES.get(c, c) for c in ID_TYPES]
     melted = _melt(typed, ids, header.year_columns)
     return melted.withColumn("value", cell_value("cell")).select(*UNPIVOT_COLUMNS)
@@ -90,10 +91,7 @@ def long_rows(wide: DataFrame, header: WideHeader | None = None, strict_periods:
     header = header or inspect_header(wide)
     year_columns = header.valid_year_columns() if years is None else years
     ids = [vocab.LONG_NAMES.get(c, c) for c in ID_TYPES] + ["area_type", "period_type", "month_number", "quarter"]
-    labelled = wide.select(
-        *_typed_ids(),
-        *[F.col(c) for c in year_columns],
-    )
+    labelled = spread_for_expansion(wide.select(*_typed_ids(), *[F.col(c) for c in year_columns]))
     labelled = (
         labelled.withColumn("area_type", area_type_of("area_name"))
         .withColumn("period_type", period_type_of("period_name", strict=strict_periods))

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from thermostar.errors import ConflictError, HierarchyError, UnknownPeriodError
 from thermostar.functions import cell_decimal4, parent_name_of
-from thermostar.operators.ids import with_dense_ids
+from thermostar.operators.ids import with_dense_ids, with_dense_ids_sized
 from thermostar.operators.joins import join_small
 from thermostar.operators.reshape import classified_wide, long_rows
+from thermostar.operators.spread import spread_for_expansion
 from thermostar.sources.header import WideHeader, inspect_header
 
 STAGING_ORDER = ["year", "area_code", "m49_code", "months_code", "element_code"]
@@ -39,10 +40,6 @@ STAR_COLUMNS = [
     "metric_code", "metric_name", "year", "value",
 ]
 
-# Small dimensions are ranked over few partitions.
-_DIM_PARTITIONS = 4
-
-
 def require_known_periods(classified: DataFrame, limit: int = 20) -> None:
     """Fail, with an explicit action, when a period name is unknown.
 
@@ -56,10 +53,20 @@ def require_known_periods(classified: DataFrame, limit: int = 20) -> None:
         raise UnknownPeriodError("unknown period names: " + names)
 
 
-def _raise_conflicts(df: DataFrame, key: str, what: str) -> None:
-    dup = df.groupBy(key).count().where("count > 1").limit(5).collect()
-    if dup:
-        raise ConflictError(f"{what}: " + ", ".join(repr(r[key]) for r in dup))
+def _raise_conflicts(df: DataFrame, rules: dict) -> None:
+    """Fail when a key maps to two rows.  ``rules`` maps a key column to the
+    columns that must be unique per key value; all rules are evaluated in
+    one pass over the (small, cached) dimension."""
+    checks = []
+    for key, described in rules.items():
+        per_key = df.groupBy(key).agg(F.count_distinct(F.struct(*described)).alias("_n"))
+        checks.append(per_key.where("_n > 1").select(F.lit(key).alias("_rule"), F.col(key).cast("string").alias("_key")))
+    bad = checks[0]
+    for c in checks[1:]:
+        bad = bad.unionByName(c)
+    found = bad.limit(5).collect()
+    if found:
+        raise ConflictError("conflicting descriptions: " + ", ".join(f"{r['_rule']}={r['_key']!r}" for r in found))
 
 
 def _dimension_source(wide: DataFrame, header: WideHeader, classified: DataFrame | None) -> DataFrame:
@@ -76,10 +83,9 @@ def build_dim_area(cw: DataFrame, strict: bool = True) -> DataFrame:
     the continent-typed row named by the vocabulary for its unstripped name.
     """
     raw = cw.select("area_code", "m49_code", "area_name", "area_type").distinct()
-    keyed = with_dense_ids(raw, ["area_code", "m49_code", "area_name", "area_type"], "area_key",
-                           partitions=_DIM_PARTITIONS, id_type="int")
+    keyed, _ = with_dense_ids_sized(raw, ["area_code", "m49_code", "area_name", "area_type"], "area_key")
     if strict:
-        _raise_conflicts(keyed, "m49_code", "m49 code with two names or types")
+        _raise_conflicts(keyed, {"m49_code": ["area_code", "area_name", "area_type"]})
     worlds = keyed.where(F.col("area_type") == "world").select("area_key").limit(2).collect()
     if len(worlds) > 1:
         raise HierarchyError("two areas are typed world")
@@ -104,11 +110,11 @@ def build_dim_time_period(cw: DataFrame, strict: bool = True) -> DataFrame:
     """Distinct periods (NULLs compare equal) keyed 1..n by period_code."""
     raw = cw.select(F.col("months_code").alias("period_code"), "period_name", "period_type",
                     "month_number", "quarter").distinct()
+    keyed, _ = with_dense_ids_sized(raw, ["period_code", "period_name", "period_type", "month_number", "quarter"],
+                                    "period_key")
+    require_known_periods(keyed)
     if strict:
-        _raise_conflicts(raw, "period_code", "period code with two names")
-        _raise_conflicts(raw.select("period_code", "period_name").distinct(), "period_name",
-                         "period name with two codes")
-    keyed = with_dense_ids(raw, ["period_code", "period_name"], "period_key", partitions=1, id_type="int")
+        _raise_conflicts(keyed, {"period_code": ["period_name"], "period_name": ["period_code"]})
     return keyed.select(*DIM_PERIOD_COLUMNS)
 
 
@@ -116,21 +122,20 @@ def build_dim_metric(cw: DataFrame, strict: bool = True) -> DataFrame:
     """Distinct elements keyed 1..n by metric_code."""
     raw = cw.select(F.col("element_code").alias("metric_code"), F.col("element_name").alias("metric_name"),
                     "unit").distinct()
+    keyed, _ = with_dense_ids_sized(raw, ["metric_code", "metric_name", "unit"], "metric_key")
     if strict:
-        _raise_conflicts(raw, "metric_code", "metric code with two names or units")
-        _raise_conflicts(raw.select("metric_code", "metric_name").distinct(), "metric_name",
-                         "metric name with two codes")
-    keyed = with_dense_ids(raw, ["metric_code", "metric_name", "unit"], "metric_key", partitions=1, id_type="int")
+        _raise_conflicts(keyed, {"metric_code": ["metric_name", "unit"], "metric_name": ["metric_code"]})
     return keyed.select(*DIM_METRIC_COLUMNS)
 
 
 def staged_rows(wide: DataFrame, header: WideHeader) -> DataFrame:
     """Long rows with the rounded staging value and dense ids (checkpointed).
 
-    Keeps every long column plus ``value4`` (decimal(10,4)) and ``cell``.
+    Keeps every long column plus ``value4``, the cell text rounded to
+    decimal(10,4) (NULL when missing or when it does not fit).
     """
     long = long_rows(wide, header, strict_periods=False, keep_cell=True)
-    long = long.withColumn("value4", cell_decimal4("cell"))
+    long = long.withColumn("value4", cell_decimal4("cell")).drop("cell")
     return with_dense_ids(long, STAGING_ORDER, "id")
 
 
@@ -140,10 +145,11 @@ def staging_from(base: DataFrame) -> DataFrame:
 
 @dataclass
 class Star:
-    """Every table of one load, as DataFrames."""
+    """Every table of one load, as DataFrames.  ``header`` is None when the
+    star was built from long rows rather than from a wide file."""
 
-    header: WideHeader
-    base: DataFrame            # checkpointed long rows with id, value4 and cell
+    header: WideHeader | None
+    base: DataFrame            # checkpointed long rows with id and value4
     staging: DataFrame
     dim_area: DataFrame
     dim_time_period: DataFrame
@@ -185,9 +191,8 @@ def build_star(wide: DataFrame, strict: bool = True, header: WideHeader | None =
     """
     header = header or inspect_header(wide)
     cw = _dimension_source(wide, header, None)
-    require_known_periods(cw)
-    dim_area = build_dim_area(cw, strict)
     dim_time_period = build_dim_time_period(cw, strict)
+    dim_area = build_dim_area(cw, strict)
     dim_metric = build_dim_metric(cw, strict)
     base = staged_rows(wide, header)
     staging = staging_from(base)
@@ -210,3 +215,37 @@ def star_rows(fact: DataFrame, dim_area: DataFrame, dim_time_period: DataFrame,
                       "period_key")
     rows = join_small(rows, dim_metric.select("metric_key", "metric_code", "metric_name"), "metric_key")
     return rows.select(*STAR_COLUMNS)
+
+
+LONG_INPUT_COLUMNS = [
+    "area_code", "m49_code", "area_name", "months_code", "period_name", "element_code", "element_name",
+    "unit", "value", "year", "area_type", "period_type", "month_number", "quarter",
+]
+
+
+def build_star_from_long(long: DataFrame, strict: bool = True) -> Star:
+    """Build the star from already reshaped, classified long rows.
+
+    The staging value is the double rounded to 4 places, ties away from
+    zero (Spark's decimal cast reads the double's shortest decimal text, so
+    1.00185 gives 1.0019).  Repeated rows are kept, so the integrity checks
+    see them and reject the load.
+    """
+    missing = [c for c in LONG_INPUT_COLUMNS if c not in long.columns]
+    if missing:
+        raise ConflictError("long rows lack columns: " + ", ".join(missing))
+    dim_time_period = build_dim_time_period(long, strict)
+    dim_area = build_dim_area(long, strict)
+    dim_metric = build_dim_metric(long, strict)
+    staged = spread_for_expansion(long.select(*LONG_INPUT_COLUMNS))
+    staged = staged.withColumn("value4", F.col("value").try_cast("decimal(10,4)"))
+    base = with_dense_ids(staged, STAGING_ORDER, "id")
+    reuse = strict or (
+        _keys_one_to_one(dim_area, "m49_code")
+        and _keys_one_to_one(dim_time_period, "period_code")
+        and _keys_one_to_one(dim_metric, "metric_code")
+        and base.where(F.col("m49_code").isNull() | F.col("months_code").isNull()
+                       | F.col("element_code").isNull()).limit(1).count() == 0
+    )
+    fact = build_fact(base, dim_area, dim_time_period, dim_metric, reuse)
+    return Star(None, base, staging_from(base), dim_area, dim_time_period, dim_metric, fact)

@@ -1,12 +1,35 @@
-"""The warehouse load as one Spark application."""
+"""The warehouse load as one Spark application.
+
+Order of work:
+
+1. read the inputs (one error names every missing one);
+2. build staging, dimensions and fact as DataFrames;
+3. run every integrity check and reject the load on any violation -
+   before the first write, so a rejected load changes nothing;
+4. write staging, dimensions and the fact into a new version of the
+   store, then compute the reports from the fact and dimensions read back
+   from those files (the lineage of the reports starts at the stored fact);
+5. commit: one appended manifest makes all eight tables visible at once.
+
+A stop anywhere before step 5 leaves the previous commit in force, and a
+rerun writes a fresh version, so restarting needs no cleanup.
+"""
 from __future__ import annotations
 
 from functools import reduce
+from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermostar.operators.star import Star
+from thermostar.errors import IntegrityError
+from thermostar.operators import reports
+from thermostar.operators.checks import integrity_report, violations_of
+from thermostar.operators.star import Star, build_star, build_star_from_long, star_rows
+from thermostar.session import warehouse_root
+from thermostar.sinks.clustered import clustered_fact
+from thermostar.sinks.store import WarehouseStore, Written, new_version
+from thermostar.sources.tables import extract_sources, source_counts
 
 STAT_LABELS = [
     ("Staging", "staging"),
@@ -16,12 +39,144 @@ STAT_LABELS = [
     ("Facts", "fact"),
 ]
 
+TABLE_NAMES = {
+    "staging": "staging.raw_temperature",
+    "dim_area": "core.dim_area",
+    "dim_time_period": "core.dim_time_period",
+    "dim_metric": "core.dim_metric",
+    "fact": "core.fact_temperature",
+    "annual_by_country": "analytics.annual_by_country",
+    "seasonal_patterns": "analytics.seasonal_patterns",
+    "warming_by_continent": "analytics.warming_by_continent",
+}
+REPORTS = ["annual_by_country", "seasonal_patterns", "warming_by_continent"]
+
+AfterWrite = Callable[[str], None]
+
+
+def default_store(spark: SparkSession, name: str = "thermostar") -> WarehouseStore:
+    """The store under the session's warehouse directory."""
+    return WarehouseStore(spark, f"{warehouse_root(spark)}/{name}")
+
 
 def table_counts(star: Star) -> DataFrame:
     """Row counts labelled Staging, Areas, Time Periods, Metrics, Facts."""
     frames = {"staging": star.staging, "dim_area": star.dim_area, "dim_time_period": star.dim_time_period,
               "dim_metric": star.dim_metric, "fact": star.fact}
+    return _labelled_counts(frames)
+
+
+def _labelled_counts(frames: dict) -> DataFrame:
     parts = [frames[key].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(label).alias("table_name"),
                                                                          "row_count")
              for label, key in STAT_LABELS]
     return reduce(DataFrame.unionByName, parts)
+
+
+def validate(star: Star) -> DataFrame:
+    """Run every integrity check; raise IntegrityError on any violation."""
+    report = integrity_report(star)
+    bad = violations_of(report)
+    if bad:
+        raise IntegrityError(bad)
+    return report
+
+
+def _notify(after_write: AfterWrite | None, key: str) -> None:
+    if after_write is not None:
+        after_write(key)
+
+
+def write_reports(store: WarehouseStore, version: str, fact: DataFrame, dim_area: DataFrame,
+                  dim_time_period: DataFrame, dim_metric: DataFrame,
+                  after_write: AfterWrite | None = None) -> list:
+    """Compute the three reports from a star and write them sorted in
+    reading order."""
+    rows = star_rows(fact, dim_area, dim_time_period, dim_metric)
+    built = {
+        "annual_by_country": reports.annual_by_country(rows),
+        "seasonal_patterns": reports.seasonal_patterns(rows),
+        "warming_by_continent": reports.warming_by_continent(rows),
+    }
+    written = []
+    for key in REPORTS:
+        written.append(store.write(version, TABLE_NAMES[key], reports.sorted_for_reading(built[key], key)))
+        _notify(after_write, key)
+    return written
+
+
+def write_star(store: WarehouseStore, version: str, star: Star, after_write: AfterWrite | None = None) -> dict:
+    """Write staging, dimensions and the clustered fact of a version."""
+    written = {}
+    plan = [
+        ("staging", star.staging, None),
+        ("dim_area", star.dim_area, None),
+        ("dim_time_period", star.dim_time_period, None),
+        ("dim_metric", star.dim_metric, None),
+        ("fact", clustered_fact(star.fact), ["year"]),
+    ]
+    for key, df, parts in plan:
+        written[key] = store.write(version, TABLE_NAMES[key], df, partition_by=parts)
+        _notify(after_write, key)
+    return written
+
+
+def load_star(star: Star, store: WarehouseStore, after_write: AfterWrite | None = None) -> DataFrame:
+    """Validate, write and commit one load; returns the five row counts of
+    the written tables, read back."""
+    spark = star.staging.sparkSession
+    validate(star)
+    version = new_version()
+    written = write_star(store, version, star, after_write)
+    back = {k: spark.read.parquet(w.path) for k, w in written.items()}
+    report_written = write_reports(store, version, back["fact"], back["dim_area"], back["dim_time_period"],
+                                   back["dim_metric"], after_write)
+    store.commit(list(written.values()) + report_written)
+    return _labelled_counts(back)
+
+
+def full_load(spark: SparkSession, data_dir: str, store: WarehouseStore | None = None,
+              after_write: AfterWrite | None = None) -> DataFrame:
+    """Wide file and both lookups to a validated, committed warehouse.
+
+    The lookups must exist and are counted, never joined.
+    """
+    store = store or default_store(spark)
+    sources = extract_sources(spark, data_dir)
+    source_counts(sources).collect()
+    star = build_star(sources["main"], strict=False)
+    return load_star(star, store, after_write)
+
+
+def load_from_long(long: DataFrame, store: WarehouseStore | None = None,
+                   after_write: AfterWrite | None = None) -> DataFrame:
+    """Load already reshaped long rows (the output of ``wide_to_long``)."""
+    store = store or default_store(long.sparkSession)
+    return load_star(build_star_from_long(long, strict=False), store, after_write)
+
+
+def refresh_analytics(store: WarehouseStore) -> DataFrame:
+    """Recompute the three reports from the committed star and publish them
+    together in one commit; returns their row counts, read back."""
+    spark = store.spark
+    tables = {k: store.read(TABLE_NAMES[k]) for k in ["fact", "dim_area", "dim_time_period", "dim_metric"]}
+    version = new_version()
+    written = write_reports(store, version, tables["fact"], tables["dim_area"], tables["dim_time_period"],
+                            tables["dim_metric"])
+    store.commit(written)
+    parts = [spark.read.parquet(w.path).agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(key).alias("report"), "row_count") for key, w in zip(REPORTS, written)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def written_table_counts(store: WarehouseStore) -> DataFrame:
+    """(namespace, table_name, row_count) of every committed table, read back."""
+    spark = store.spark
+    manifest = store.manifest()
+    parts = []
+    for key in TABLE_NAMES.values():
+        w = manifest[key]
+        ns, table = key.split(".", 1)
+        parts.append(spark.read.parquet(w.path).agg(F.count(F.lit(1)).alias("row_count"))
+                     .select(F.lit(ns).alias("namespace"), F.lit(table).alias("table_name"), "row_count"))
+    return reduce(DataFrame.unionByName, parts)
