@@ -367,3 +367,61 @@ def write_jdbc_export(spark: SparkSession, data_dir: str, url: str | None = None
     which only the local JVM can see."""
     url = url or "jdbc:derby:memory:thermostar;create=true"
     return export_staging(staging_rows(spark, data_dir), url, table, batch_size, num_partitions)
+
+
+# --- revision feed (stream) ----------------------------------------------------
+
+from thermostar.operators.star import extend_dim_area  # noqa: E402
+from thermostar.streaming import revisions as revision_streams  # noqa: E402
+
+
+def apply_revision_stream(spark: SparkSession, data_dir: str, root: str, which=revision_streams.QUERIES) -> None:
+    """Run the revision streams over the feed files of ``data_dir`` into
+    ``root`` (outputs and checkpoints); resumes where a previous run on the
+    same root stopped."""
+    revision_streams.run_revision_streams(spark, data_dir, f"{root}/out", f"{root}/checkpoints", which)
+
+
+def _stream_root(spark: SparkSession) -> str:
+    return f"{warehouse_root(spark)}/thermostar/revision-stream-{new_version()}"
+
+
+def revision_stream_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Apply the feed, read as a stream, to the fact of the wide file.
+
+    Publishes the merged fact, the area dimension extended with new areas
+    and the quarantine of rejected rows as one commit, and returns the
+    merged fact as read back.
+    """
+    root = root or _stream_root(spark)
+    apply_revision_stream(spark, data_dir, root)
+    wide = _wide(spark, data_dir)
+    header = inspect_header(wide)
+    winners = revision_streams.stream_winners(spark, f"{root}/out", list(header.year_columns))
+    if winners is None:
+        merged = revisions.merged_series(wide, _feed(spark, data_dir).limit(0))
+    else:
+        merged = revisions.merge_with_winners(wide, winners)
+    fact = revisions.revision_stream_merge(wide, merged=merged)
+    areas = merged.select("area_code", "m49_code", F.col("area").alias("area_name"))
+    dim = extend_dim_area(_star(spark, data_dir).dim_area, areas)
+    store = WarehouseStore(spark, f"{root}/tables")
+    version = new_version()
+    written = [store.write(version, "core.fact_temperature_revised", fact),
+               store.write(version, "core.dim_area", dim)]
+    quarantine = revision_streams.stream_quarantine(spark, f"{root}/out")
+    if quarantine is not None:
+        written.append(store.write(version, "staging.revision_quarantine", quarantine))
+    store.commit(written)
+    return spark.read.parquet(written[0].path)
+
+
+def revisions_per_day(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Final per-day arrival counts of the feed, as the running stream count
+    ends up."""
+    root = root or _stream_root(spark)
+    apply_revision_stream(spark, data_dir, root, which=("daily",))
+    out = revision_streams.stream_daily_counts(spark, f"{root}/out")
+    if out is None:
+        return revisions.revisions_per_day(_feed(spark, data_dir).limit(0))
+    return out

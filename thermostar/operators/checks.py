@@ -44,13 +44,29 @@ def _tables(star: Star) -> dict:
     }
 
 
+def _rule_rows(table: str, df: DataFrame, rules: dict) -> DataFrame:
+    """Named count expressions evaluated in one aggregate over ``df``, as
+    (table_name, rule, violations) rows."""
+    exprs = [F.coalesce(expr, F.lit(0)).cast("bigint").alias(f"c{i}") for i, expr in enumerate(rules.values())]
+    pairs = [F.struct(F.lit(rule).alias("rule"), F.col(f"c{i}").alias("violations")) for i, rule in enumerate(rules)]
+    one = df.agg(*exprs).select(F.explode(F.array(*pairs)).alias("_r"))
+    return one.select(F.lit(table).alias("table_name"), F.col("_r.rule").alias("rule"),
+                      F.col("_r.violations").alias("violations"))
+
+
+def _collect_rows(parts: list) -> list:
+    """Run several small rule frames as one job and return their tuples."""
+    if not parts:
+        return []
+    union = reduce(DataFrame.unionByName, parts)
+    return [(r["table_name"], r["rule"], int(r["violations"])) for r in union.collect()]
+
+
 def _counts_to_rows(spark: SparkSession, table: str, df: DataFrame, rules: dict) -> list:
     """Evaluate named count expressions in one aggregate; return row tuples."""
     if not rules:
         return []
-    exprs = [F.coalesce(expr, F.lit(0)).cast("bigint").alias(f"c{i}") for i, expr in enumerate(rules.values())]
-    values = df.agg(*exprs).collect()[0]
-    return [(table, rule, int(values[f"c{i}"])) for i, rule in enumerate(rules)]
+    return _collect_rows([_rule_rows(table, df, rules)])
 
 
 def _frame(spark: SparkSession, rows: list) -> DataFrame:
@@ -96,8 +112,7 @@ def _width_rules() -> dict:
 def _rows_for(star: Star, kinds: set) -> list:
     """Evaluate the scan-only rules of ``kinds`` (not_null, domain, width),
     one aggregate per table."""
-    spark = star.staging.sparkSession
-    out = []
+    parts = []
     tables = _tables(star)
     for table, df in tables.items():
         rules = {}
@@ -112,8 +127,9 @@ def _rows_for(star: Star, kinds: set) -> list:
             src = star.base
             if "width" in kinds:
                 rules.update(_width_rules())
-        out.extend(_counts_to_rows(spark, table, src, rules))
-    return out
+        if rules:
+            parts.append(_rule_rows(table, src, rules))
+    return _collect_rows(parts)
 
 
 def check_not_null(star: Star) -> DataFrame:
@@ -133,10 +149,17 @@ def check_widths(star: Star) -> DataFrame:
     return _frame(spark, _counts_to_rows(spark, "staging", star.base, _width_rules()))
 
 
-def _dup_keys(df: DataFrame, keys: list) -> "F.Column":
+def _dup_keys(df: DataFrame, keys: list) -> int:
     return df.groupBy(*keys).count().where("count > 1").count()
 
 
+def _dup_rule(table: str, rule: str, df: DataFrame, keys: list) -> DataFrame:
+    """(table, rule, number of key values occurring more than once)."""
+    dups = df.groupBy(*keys).count().where("count > 1")
+    return dups.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
+        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
+
+
 def _grain_duplicates(star: Star) -> int:
     """Distinct (area_key, period_key, metric_key, year) values occurring
     more than once in the fact.
@@ -172,22 +195,21 @@ def _grain_duplicates(star: Star) -> int:
 def check_unique(star: Star) -> DataFrame:
     """Key values occurring more than once, including the fact grain."""
     spark = star.staging.sparkSession
-    id_dups = _dup_keys(star.staging, ["id"])
-    fact_id_dups = _dup_keys(star.fact, ["fact_id"])
-    rows = [
-        ("staging", "id", id_dups),
-        ("dim_area", "area_key", _dup_keys(star.dim_area, ["area_key"])),
-        ("dim_area", "m49_code", _dup_keys(star.dim_area, ["m49_code"])),
-        ("dim_time_period", "period_key", _dup_keys(star.dim_time_period, ["period_key"])),
-        ("dim_time_period", "period_code", _dup_keys(star.dim_time_period, ["period_code"])),
-        ("dim_time_period", "period_name", _dup_keys(star.dim_time_period, ["period_name"])),
-        ("dim_metric", "metric_key", _dup_keys(star.dim_metric, ["metric_key"])),
-        ("dim_metric", "metric_code", _dup_keys(star.dim_metric, ["metric_code"])),
-        ("dim_metric", "metric_name", _dup_keys(star.dim_metric, ["metric_name"])),
-        ("fact", "fact_id", fact_id_dups),
-        ("fact", "grain", _grain_duplicates(star)),
+    parts = [
+        _dup_rule("staging", "id", star.staging, ["id"]),
+        _dup_rule("dim_area", "area_key", star.dim_area, ["area_key"]),
+        _dup_rule("dim_area", "m49_code", star.dim_area, ["m49_code"]),
+        _dup_rule("dim_time_period", "period_key", star.dim_time_period, ["period_key"]),
+        _dup_rule("dim_time_period", "period_code", star.dim_time_period, ["period_code"]),
+        _dup_rule("dim_time_period", "period_name", star.dim_time_period, ["period_name"]),
+        _dup_rule("dim_metric", "metric_key", star.dim_metric, ["metric_key"]),
+        _dup_rule("dim_metric", "metric_code", star.dim_metric, ["metric_code"]),
+        _dup_rule("dim_metric", "metric_name", star.dim_metric, ["metric_name"]),
+        _dup_rule("fact", "fact_id", star.fact, ["fact_id"]),
     ]
-    return _frame(spark, [(t, r, int(n)) for t, r, n in rows])
+    rows = _collect_rows(parts)
+    rows.append(("fact", "grain", _grain_duplicates(star)))
+    return _frame(spark, rows)
 
 
 def check_references(star: Star) -> DataFrame:
@@ -204,15 +226,16 @@ def check_references(star: Star) -> DataFrame:
                        "period_key", "left")
     probe = join_small(probe, star.dim_metric.select("metric_key").distinct().withColumn("_m", F.lit(True)),
                        "metric_key", "left")
-    rows = _counts_to_rows(spark, "fact", probe, {
+    fact_rules = _rule_rows("fact", probe, {
         "area_key": F.count_if(F.col("area_key").isNotNull() & F.col("_a").isNull()),
         "period_key": F.count_if(F.col("period_key").isNotNull() & F.col("_p").isNull()),
         "metric_key": F.count_if(F.col("metric_key").isNotNull() & F.col("_m").isNull()),
     })
     parents = star.dim_area.select(F.col("parent_area_key").alias("area_key")).where(F.col("area_key").isNotNull())
-    orphans = join_small(parents, star.dim_area.select("area_key"), "area_key", "left_anti").count()
-    rows.append(("dim_area", "parent_area_key", int(orphans)))
-    return _frame(spark, rows)
+    orphans = join_small(parents, star.dim_area.select("area_key"), "area_key", "left_anti")
+    parent_rule = orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
+        F.lit("dim_area").alias("table_name"), F.lit("parent_area_key").alias("rule"), "violations")
+    return _frame(spark, _collect_rows([fact_rules, parent_rule]))
 
 
 def integrity_report(star: Star) -> DataFrame:

@@ -20,7 +20,9 @@ def with_dense_ids(df: DataFrame, order_cols: list, id_col: str, partitions: int
                    id_type: str = "bigint") -> DataFrame:
     """Add ``id_col`` = 1..n following ``order_cols`` (ascending, nulls first).
 
-    The result is checkpointed (lineage cut), so it is cheap to reuse.
+    The ranged rows are checkpointed (lineage cut) and the result is kept
+    in memory and on disk, since a load scans it several times; a lost
+    block is recomputed from the checkpoint, never from the source.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -42,7 +44,7 @@ def with_dense_ids(df: DataFrame, order_cols: list, id_col: str, partitions: int
     # One row per partition: a proven bound, so broadcasting is safe.
     out = ranged.join(F.broadcast(shifts), "_part", "inner")
     out = out.withColumn(id_col, (F.col("_pos") + F.col("_shift") + 1).cast(id_type))
-    return out.drop("_part", "_pos", "_shift")
+    return out.drop("_part", "_pos", "_shift").persist()
 
 
 def with_dense_ids_sized(df: DataFrame, order_cols: list, id_col: str, row_limit: int = 200_000,

@@ -86,6 +86,11 @@ def build_dim_area(cw: DataFrame, strict: bool = True) -> DataFrame:
     keyed, _ = with_dense_ids_sized(raw, ["area_code", "m49_code", "area_name", "area_type"], "area_key")
     if strict:
         _raise_conflicts(keyed, {"m49_code": ["area_code", "area_name", "area_type"]})
+    return link_parents(keyed)
+
+
+def link_parents(keyed: DataFrame) -> DataFrame:
+    """Set parent_area_key on keyed areas (see ``build_dim_area``)."""
     worlds = keyed.where(F.col("area_type") == "world").select("area_key").limit(2).collect()
     if len(worlds) > 1:
         raise HierarchyError("two areas are typed world")
@@ -249,3 +254,21 @@ def build_star_from_long(long: DataFrame, strict: bool = True) -> Star:
     )
     fact = build_fact(base, dim_area, dim_time_period, dim_metric, reuse)
     return Star(None, base, staging_from(base), dim_area, dim_time_period, dim_metric, fact)
+
+
+def extend_dim_area(dim_area: DataFrame, areas: DataFrame) -> DataFrame:
+    """Add areas (area_code, m49_code, area_name) whose m49_code is not yet
+    in the dimension.  Existing keys never change; new areas get the keys
+    after the current maximum, in (area_code, m49_code) order, and every
+    parent link is recomputed over the extended set."""
+    from thermostar.functions import area_type_of
+
+    known = dim_area.select("m49_code")
+    fresh = (areas.select("area_code", "m49_code", "area_name").distinct()
+             .join(known, "m49_code", "left_anti")
+             .withColumn("area_type", area_type_of("area_name")))
+    top = dim_area.agg(F.max("area_key")).collect()[0][0] or 0
+    ranked, _ = with_dense_ids_sized(fresh, ["area_code", "m49_code", "area_name", "area_type"], "_rank")
+    added = ranked.withColumn("area_key", (F.col("_rank") + F.lit(top)).cast("int")).drop("_rank")
+    cols = ["area_key", "area_code", "m49_code", "area_name", "area_type"]
+    return link_parents(dim_area.select(*cols).unionByName(added.select(*cols)))
