@@ -425,3 +425,10 @@ def revisions_per_day(spark: SparkSession, data_dir: str, root: str | None = Non
     if out is None:
         return revisions.revisions_per_day(_feed(spark, data_dir).limit(0))
     return out
+
+
+def country_warming_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries grouped by similar seasonal warming profiles (k-means, k=4)."""
+    from thermostar.operators.clusters import country_warming_clusters as clusters
+    star = _star(spark, data_dir)
+    return clusters(star.star_rows(), star.dim_time_period)
