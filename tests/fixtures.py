@@ -1,6 +1,7 @@
 """Small wide inputs built by the tests.  All codes, names and values are
 made up for the tests."""
 import os
+import uuid
 
 HEADER = ("Area Code,Area Code (M49),Area,Months Code,Months,Element Code,Element,Unit,"
           "Y1879,Y2000,Y2001")
@@ -17,8 +18,8 @@ GOLDEN_ROWS = [
 ]
 
 
-def write_csv(folder: str, rows, header: str = HEADER, name: str = "wide.csv") -> str:
-    path = os.path.join(folder, name)
+def write_csv(folder: str, rows, header: str = HEADER, name: str | None = None) -> str:
+    path = os.path.join(folder, name or f"wide-{uuid.uuid4().hex}.csv")
     with open(path, "w", encoding="utf-8") as fh:
         fh.write(header + "\n")
         for row in rows:
