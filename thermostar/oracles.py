@@ -1,12 +1,32 @@
-"""Collects the reference SQL of the jobs whose results are exactly defined.
+"""Reference SQL of the jobs whose results are exactly defined.
 
 Each statement is DuckDB SQL over views named after the input tables
 (temperature_wide, temperature_revisions, area_codes, element_codes).  The
-statements live beside the operators they describe; this module only
-gathers them by job name.
+statements live in ``operators/sql`` beside the operators they describe:
+``star_tables.sql`` holds the common table expressions (long rows,
+dimensions, fact, star rows) and every other file the final query of one
+job, named after it.  Tests run them to check the Spark jobs.
 """
 from __future__ import annotations
 
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "operators" / "sql"
+PRELUDES = {"star_tables.sql", "revision_tables.sql"}
+
+
+def _prelude() -> str:
+    parts = [(SQL_DIR / name).read_text(encoding="utf-8").strip().rstrip(",") for name in sorted(PRELUDES)
+             if (SQL_DIR / name).exists()]
+    return "WITH " + ",\n".join(parts) + "\n"
+
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    """Job name -> complete DuckDB statement."""
+    prelude = _prelude()
+    out = {}
+    for path in sorted(SQL_DIR.glob("*.sql")):
+        if path.name in PRELUDES:
+            continue
+        out[path.stem] = prelude + path.read_text(encoding="utf-8")
+    return out
