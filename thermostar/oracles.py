@@ -12,11 +12,12 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "operators" / "sql"
-PRELUDES = {"star_tables.sql", "revision_tables.sql"}
+# Common table expressions, in dependency order.
+PRELUDES = ["star_tables.sql", "revision_tables.sql"]
 
 
 def _prelude() -> str:
-    parts = [(SQL_DIR / name).read_text(encoding="utf-8").strip().rstrip(",") for name in sorted(PRELUDES)
+    parts = [(SQL_DIR / name).read_text(encoding="utf-8").strip().rstrip(",") for name in PRELUDES
              if (SQL_DIR / name).exists()]
     return "WITH " + ",\n".join(parts) + "\n"
 
