@@ -29,9 +29,9 @@ accepted_arrivals AS (
     SELECT DISTINCT m49_code, months_code, element_code, batch_id, issued_at, received_at FROM accepted
 ),
 winners AS (
-    SELECT * EXCLUDE (rn) FROM (
+    SELECT * EXCLUDE (rn, received_at) FROM (
         SELECT *, row_number() OVER (PARTITION BY m49_code, months_code, element_code
-                                     ORDER BY issued_at DESC, batch_id DESC) AS rn
+                                     ORDER BY issued_at DESC, batch_id DESC, received_at DESC) AS rn
         FROM accepted)
     WHERE rn = 1
 ),
@@ -57,7 +57,7 @@ merged AS (
 revised_names AS (
     SELECT coalesce(f.area, o.area) AS area_name, coalesce(f.m49_code, o.m49_code) AS m49_code
     FROM (SELECT m49_code, max(area) AS area FROM temperature_wide GROUP BY m49_code) o
-    FULL OUTER JOIN (SELECT m49_code, arg_max(area, (issued_at, batch_id)) AS area FROM accepted GROUP BY m49_code) f
+    FULL OUTER JOIN (SELECT m49_code, arg_max(area, (issued_at, batch_id, received_at)) AS area FROM accepted GROUP BY m49_code) f
       ON f.m49_code = o.m49_code
 ),
 revised_star AS (

@@ -63,7 +63,8 @@ def winner_updates(feed: DataFrame) -> DataFrame:
     header = feed_header(feed)
     carried = ["area_code", "area", "months", "element", "unit", *header.year_columns]
     accepted = _tagged(feed).where(F.col("reason").isNull())
-    return accepted.groupBy(*SERIES).agg(F.max(F.struct("issued_at", "batch_id", *carried)).alias("w"))
+    return accepted.groupBy(*SERIES).agg(
+        F.max(F.struct("issued_at", "batch_id", "received_at", *carried)).alias("w"))
 
 
 def daily_updates(feed: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def stream_winners(spark: SparkSession, root: str, header_columns: list) -> Data
     if raw is None:
         return None
     best = raw.groupBy(*SERIES).agg(F.max("w").alias("w"))
-    fields = [f.name for f in raw.schema["w"].dataType.fields]
+    fields = [f.name for f in raw.schema["w"].dataType.fields if f.name != "received_at"]
     return best.select(*SERIES, *[F.col(f"w.{c}").alias(c) for c in fields])
 
 
