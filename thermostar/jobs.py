@@ -27,7 +27,9 @@ def _star(spark: SparkSession, data_dir: str, strict: bool = True) -> Star:
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).star_rows()
+    """Star rows for read-only analyses (see ``long_star_rows``)."""
+    from thermostar.operators.star import long_star_rows
+    return long_star_rows(_wide(spark, data_dir))
 
 
 # --- sources -------------------------------------------------------------
@@ -118,7 +120,7 @@ def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rows(spark, data_dir)
+    return _star(spark, data_dir).star_rows()
 
 
 def load_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,8 +227,16 @@ def rolling_ten_year_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_cycle_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = _star(spark, data_dir)
-    return series.seasonal_cycle_by_country(star.star_rows(), star.dim_time_period, 1991, 2020)
+    rows = _rows(spark, data_dir)
+    return series.seasonal_cycle_by_country(rows, _season_quarters(rows), 1991, 2020)
+
+
+def _season_quarters(rows: DataFrame) -> DataFrame:
+    """(period_code, period_type, quarter) of the periods present; at most
+    one row per known period name, so it is small."""
+    from thermostar.functions import quarter_of
+    return rows.select("period_code", "period_name", "period_type").distinct().select(
+        "period_code", "period_type", quarter_of("period_name").cast("int").alias("quarter"))
 
 
 def coverage_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,5 +440,5 @@ def revisions_per_day(spark: SparkSession, data_dir: str, root: str | None = Non
 def country_warming_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries grouped by similar seasonal warming profiles (k-means, k=4)."""
     from thermostar.operators.clusters import country_warming_clusters as clusters
-    star = _star(spark, data_dir)
-    return clusters(star.star_rows(), star.dim_time_period)
+    rows = _rows(spark, data_dir)
+    return clusters(rows, _season_quarters(rows))

@@ -81,17 +81,19 @@ def classified_wide(wide: DataFrame, strict_periods: bool = True, strict_areas:
 
 
 def long_rows(wide: DataFrame, header: WideHeader | None = None, strict_periods: bool = True,
-              keep_cell: bool = False, years: dict | None = None) -> DataFrame:
+              keep_cell: bool = False, years: dict | None = None, carry: tuple = ()) -> DataFrame:
     """The classified long rows for the valid years (1880-2200).
 
     ``keep_cell`` keeps the raw text of each cell in a column ``cell`` for
     decimal rounding and precision checks.  ``years`` overrides the set of
-    year columns (name -> year).
+    year columns (name -> year).  ``carry`` names extra wide columns copied
+    to every long row.
     """
     header = header or inspect_header(wide)
     year_columns = header.valid_year_columns() if years is None else years
     ids = [vocab.LONG_NAMES.get(c, c) for c in ID_TYPES] + ["area_type", "period_type", "month_number", "quarter"]
-    labelled = spread_for_expansion(wide.select(*_typed_ids(), *[F.col(c) for c in year_columns]))
+    ids += list(carry)
+    labelled = spread_for_expansion(wide.select(*_typed_ids(), *carry, *[F.col(c) for c in year_columns]))
     labelled = (
         labelled.withColumn("area_type", area_type_of("area_name"))
         .withColumn("period_type", period_type_of("period_name", strict=strict_periods))
@@ -103,7 +105,7 @@ def long_rows(wide: DataFrame, header: WideHeader | None = None, strict_periods:
         return empty.withColumn("value", F.lit(None).cast("double")).withColumn("year", F.lit(None).cast("int")) \
             .withColumn("cell", F.lit(None).cast("string")).select(*LONG_COLUMNS, *(["cell"] if keep_cell else []))
     melted = _melt(labelled, ids, year_columns).withColumn("value", cell_value("cell"))
-    out = LONG_COLUMNS + (["cell"] if keep_cell else [])
+    out = LONG_COLUMNS + (["cell"] if keep_cell else []) + list(carry)
     return melted.select(*out)
 
 

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermostar.errors import ConflictError, HierarchyError, UnknownPeriodError
-from thermostar.functions import cell_decimal4, parent_name_of
-from thermostar.operators.ids import with_dense_ids, with_dense_ids_sized
+from thermostar.functions import cell_decimal4, literal_map, parent_name_of
+from thermostar.operators.ids import dense_ranked, stored, with_dense_ids, with_dense_ids_sized
 from thermostar.operators.joins import join_small
 from thermostar.operators.reshape import classified_wide, long_rows
 from thermostar.operators.spread import spread_for_expansion
@@ -133,15 +133,31 @@ def build_dim_metric(cw: DataFrame, strict: bool = True) -> DataFrame:
     return keyed.select(*DIM_METRIC_COLUMNS)
 
 
+WIDE_ORDER = ["area_code", "m49_code", "months_code", "element_code", "area", "months", "element", "unit"]
+
+
 def staged_rows(wide: DataFrame, header: WideHeader) -> DataFrame:
-    """Long rows with the rounded staging value and dense ids (checkpointed).
+    """Long rows with the rounded staging value and dense ids.
 
     Keeps every long column plus ``value4``, the cell text rounded to
     decimal(10,4) (NULL when missing or when it does not fit).
+
+    The long rows are a full grid: every wide row yields exactly one row
+    per valid year column, and staging ids run year by year.  So with W
+    wide rows and r the dense rank of a wide row by (area_code, m49_code,
+    months_code, element_code), the id of its row for the k-th valid year
+    (0-based) is k * W + r.  Only the wide rows are ranked (one distributed
+    pass over 1/64 of the data, see ``dense_ranked``); the long rows are a
+    narrow projection of them and are never shuffled.  They are stored once
+    under the checkpoint directory, since checks, staging and fact all scan
+    them.
     """
-    long = long_rows(wide, header, strict_periods=False, keep_cell=True)
-    long = long.withColumn("value4", cell_decimal4("cell")).drop("cell")
-    return with_dense_ids(long, STAGING_ORDER, "id")
+    years = sorted(header.valid_year_columns().values())
+    ranked, width = dense_ranked(wide, WIDE_ORDER, "_wide_rank")
+    long = long_rows(ranked, header, strict_periods=False, keep_cell=True, carry=("_wide_rank",))
+    index = F.try_element_at(literal_map({y: i for i, y in enumerate(years)}), F.col("year"))
+    long = long.withColumn("id", (index.cast("bigint") * F.lit(width) + F.col("_wide_rank")).cast("bigint"))
+    return stored(long.withColumn("value4", cell_decimal4("cell")).drop("cell", "_wide_rank"), "long-rows")
 
 
 def staging_from(base: DataFrame) -> DataFrame:
@@ -154,7 +170,7 @@ class Star:
     star was built from long rows rather than from a wide file."""
 
     header: WideHeader | None
-    base: DataFrame            # checkpointed long rows with id and value4
+    base: DataFrame            # long rows with id and value4
     staging: DataFrame
     dim_area: DataFrame
     dim_time_period: DataFrame
@@ -272,3 +288,53 @@ def extend_dim_area(dim_area: DataFrame, areas: DataFrame) -> DataFrame:
     added = ranked.withColumn("area_key", (F.col("_rank") + F.lit(top)).cast("int")).drop("_rank")
     cols = ["area_key", "area_code", "m49_code", "area_name", "area_type"]
     return link_parents(dim_area.select(*cols).unionByName(added.select(*cols)))
+
+
+def require_star_keys(cw: DataFrame) -> None:
+    """The conditions under which dimensions are one row per natural key,
+    checked in one aggregate over the classified wide identifiers: unknown
+    periods, an m49 code with two descriptions, a period code with two names
+    or a name with two codes, a metric code with two descriptions or a name
+    with two codes, and two world-typed areas."""
+    require_known_periods(cw.select("period_name", "period_type").distinct())
+    checks = {
+        "m49 code with two names or types": cw.groupBy("m49_code").agg(
+            F.count_distinct(F.struct("area_code", "area_name", "area_type")).alias("_n")),
+        "period code with two names": cw.groupBy("months_code").agg(
+            F.count_distinct(F.struct("period_name")).alias("_n")),
+        "period name with two codes": cw.groupBy("period_name").agg(
+            F.count_distinct(F.struct("months_code")).alias("_n")),
+        "metric code with two names or units": cw.groupBy("element_code").agg(
+            F.count_distinct(F.struct("element_name", "unit")).alias("_n")),
+        "metric name with two codes": cw.groupBy("element_name").agg(
+            F.count_distinct(F.struct("element_code")).alias("_n")),
+        "two areas are typed world": cw.where(F.col("area_type") == "world").agg(
+            F.count_distinct(F.struct("area_code", "m49_code", "area_name")).alias("_n")),
+    }
+    parts = [df.where("_n > 1").select(F.lit(what).alias("_what")).limit(1) for what, df in checks.items()]
+    found = parts[0]
+    for p in parts[1:]:
+        found = found.unionByName(p)
+    problems = sorted({r["_what"] for r in found.collect()})
+    if "two areas are typed world" in problems:
+        raise HierarchyError("two areas are typed world")
+    if problems:
+        raise ConflictError("conflicting descriptions: " + "; ".join(problems))
+
+
+def long_star_rows(wide: DataFrame, header: WideHeader | None = None) -> DataFrame:
+    """Star rows computed from the long rows, without building keys.
+
+    Joining the fact to dimensions that hold one row per natural key gives
+    back each long row's own descriptions, so once ``require_star_keys``
+    holds, the star rows are the long rows with the stored (rounded) value.
+    This skips the id ranking and three joins for read-only analyses; the
+    warehouse load still builds and stores the keyed star.
+    """
+    header = header or inspect_header(wide)
+    require_star_keys(_dimension_source(wide, header, None))
+    long = long_rows(wide, header, strict_periods=False, keep_cell=True)
+    return long.select(
+        "m49_code", "area_name", "area_type", F.col("months_code").alias("period_code"), "period_name",
+        "period_type", F.col("element_code").alias("metric_code"), F.col("element_name").alias("metric_name"),
+        "year", cell_decimal4("cell").alias("value"))
