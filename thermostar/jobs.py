@@ -10,13 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermostar import vocab
-from thermostar.operators import checks, classify, quality, reports
+from thermostar.errors import LoadStopped
+from thermostar.operators import checks, classify, quality, reports, revisions, series
 from thermostar.operators.reshape import unpivot_years as _unpivot_years
 from thermostar.operators.reshape import wide_to_long as _wide_to_long
-from thermostar.operators.star import STAGING_COLUMNS, Star, build_star, staged_rows, staging_from
+from thermostar.operators.star import (
+    STAGING_COLUMNS,
+    Star,
+    build_star,
+    extend_dim_area,
+    staged_rows,
+    staging_from,
+)
+from thermostar.plans import warehouse as plans
+from thermostar.session import warehouse_root
+from thermostar.sinks.clustered import clustered_fact
+from thermostar.sinks.jdbc import export_staging
+from thermostar.sinks.store import WarehouseStore, new_version
 from thermostar.sources.header import inspect_header
-from thermostar.sources.tables import WIDE, extract_sources, read_table, source_counts
-
+from thermostar.sources.tables import REVISIONS, WIDE, extract_sources, read_table, source_counts
+from thermostar.streaming import revisions as revision_streams
 
 def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, WIDE)
@@ -181,8 +194,6 @@ def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- series analytics ------------------------------------------------------
 
-from thermostar.operators import revisions, series  # noqa: E402
-from thermostar.sources.tables import REVISIONS  # noqa: E402
 
 WORLD_M49 = "'0000001"
 CONTINENT_M49 = ["'0000001", "'0000011", "'0000012", "'0000013", "'0000014", "'0000015"]
@@ -299,12 +310,6 @@ def revised_warming_by_continent(spark: SparkSession, data_dir: str) -> DataFram
 
 # --- loads and sinks ---------------------------------------------------------
 
-from thermostar.errors import LoadStopped  # noqa: E402
-from thermostar.plans import warehouse as plans  # noqa: E402
-from thermostar.sinks.clustered import clustered_fact  # noqa: E402
-from thermostar.sinks.jdbc import export_staging  # noqa: E402
-from thermostar.sinks.store import WarehouseStore, new_version  # noqa: E402
-from thermostar.session import warehouse_root  # noqa: E402
 
 
 def _store(spark: SparkSession, label: str) -> WarehouseStore:
@@ -381,8 +386,6 @@ def write_jdbc_export(spark: SparkSession, data_dir: str, url: str | None = None
 
 # --- revision feed (stream) ----------------------------------------------------
 
-from thermostar.operators.star import extend_dim_area  # noqa: E402
-from thermostar.streaming import revisions as revision_streams  # noqa: E402
 
 
 def apply_revision_stream(spark: SparkSession, data_dir: str, root: str, which=revision_streams.QUERIES) -> None:

@@ -205,9 +205,14 @@ def check_unique(star: Star) -> DataFrame:
         _dup_rule("dim_metric", "metric_key", star.dim_metric, ["metric_key"]),
         _dup_rule("dim_metric", "metric_code", star.dim_metric, ["metric_code"]),
         _dup_rule("dim_metric", "metric_name", star.dim_metric, ["metric_name"]),
-        _dup_rule("fact", "fact_id", star.fact, ["fact_id"]),
     ]
+    if not star.fact_ids_from_staging:
+        parts.append(_dup_rule("fact", "fact_id", star.fact, ["fact_id"]))
     rows = _collect_rows(parts)
+    if star.fact_ids_from_staging:
+        # The fact holds the staging rows one to one with fact_id = id, so
+        # its id duplicates are exactly those of staging.
+        rows.append(("fact", "fact_id", next(n for t, r, n in rows if (t, r) == ("staging", "id"))))
     rows.append(("fact", "grain", _grain_duplicates(star)))
     return _frame(spark, rows)
 

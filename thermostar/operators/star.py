@@ -176,6 +176,7 @@ class Star:
     dim_time_period: DataFrame
     dim_metric: DataFrame
     fact: DataFrame
+    fact_ids_from_staging: bool = False   # fact rows are staging rows 1:1, fact_id = id
 
     def star_rows(self) -> DataFrame:
         return star_rows(self.fact, self.dim_area, self.dim_time_period, self.dim_metric)
@@ -225,7 +226,7 @@ def build_star(wide: DataFrame, strict: bool = True, header: WideHeader | None =
                        | F.col("element_code").isNull()).limit(1).count() == 0
     )
     fact = build_fact(base, dim_area, dim_time_period, dim_metric, reuse)
-    return Star(header, base, staging, dim_area, dim_time_period, dim_metric, fact)
+    return Star(header, base, staging, dim_area, dim_time_period, dim_metric, fact, reuse)
 
 
 def star_rows(fact: DataFrame, dim_area: DataFrame, dim_time_period: DataFrame, dim_metric: DataFrame) -> DataFrame:
@@ -269,7 +270,7 @@ def build_star_from_long(long: DataFrame, strict: bool = True) -> Star:
                        | F.col("element_code").isNull()).limit(1).count() == 0
     )
     fact = build_fact(base, dim_area, dim_time_period, dim_metric, reuse)
-    return Star(None, base, staging_from(base), dim_area, dim_time_period, dim_metric, fact)
+    return Star(None, base, staging_from(base), dim_area, dim_time_period, dim_metric, fact, reuse)
 
 
 def extend_dim_area(dim_area: DataFrame, areas: DataFrame) -> DataFrame:
