@@ -116,16 +116,21 @@ def staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging_from(staged_rows(wide, header)).select(*STAGING_COLUMNS)
 
 
+def _dims(spark: SparkSession, data_dir: str):
+    from thermostar.operators.star import build_dimensions
+    return build_dimensions(_wide(spark, data_dir))
+
+
 def dim_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).dim_area
+    return _dims(spark, data_dir)[0]
 
 
 def dim_time_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).dim_time_period
+    return _dims(spark, data_dir)[1]
 
 
 def dim_metric(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).dim_metric
+    return _dims(spark, data_dir)[2]
 
 
 def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,11 +268,11 @@ def approx_reporting_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.list_areas(_star(spark, data_dir).dim_area)
+    return series.list_areas(dim_area(spark, data_dir))
 
 
 def area_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.area_ancestry(_star(spark, data_dir).dim_area)
+    return series.area_ancestry(dim_area(spark, data_dir))
 
 
 def warming_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,7 +422,7 @@ def revision_stream_merge(spark: SparkSession, data_dir: str, root: str | None =
         merged = revisions.merge_with_winners(wide, winners)
     fact = revisions.revision_stream_merge(wide, merged=merged)
     areas = merged.select("area_code", "m49_code", F.col("area").alias("area_name"))
-    dim = extend_dim_area(_star(spark, data_dir).dim_area, areas)
+    dim = extend_dim_area(dim_area(spark, data_dir), areas)
     store = WarehouseStore(spark, f"{root}/tables")
     version = new_version()
     written = [store.write(version, "core.fact_temperature_revised", fact),

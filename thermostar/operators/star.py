@@ -339,3 +339,12 @@ def long_star_rows(wide: DataFrame, header: WideHeader | None = None) -> DataFra
         "m49_code", "area_name", "area_type", F.col("months_code").alias("period_code"), "period_name",
         "period_type", F.col("element_code").alias("metric_code"), F.col("element_name").alias("metric_name"),
         "year", cell_decimal4("cell").alias("value"))
+
+
+def build_dimensions(wide: DataFrame, strict: bool = True, header: WideHeader | None = None):
+    """The three dimensions alone, without staging or fact rows:
+    (dim_area, dim_time_period, dim_metric)."""
+    header = header or inspect_header(wide)
+    cw = _dimension_source(wide, header, None)
+    dim_time_period = build_dim_time_period(cw, strict)
+    return build_dim_area(cw, strict), dim_time_period, build_dim_metric(cw, strict)
