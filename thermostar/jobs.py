@@ -372,7 +372,8 @@ def write_clustered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     star = _star(spark, data_dir)
     store = _store(spark, "clustered")
     version = new_version()
-    written = store.write(version, "core.fact_temperature", clustered_fact(star.fact), partition_by=["year"])
+    written = store.write(version, "core.fact_temperature", clustered_fact(star.fact, ranged=True),
+                          partition_by=["year"])
     store.commit([written])
     back = spark.read.parquet(written.path)
     return back.groupBy("year").agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -113,7 +113,7 @@ def write_star(store: WarehouseStore, version: str, star: Star, after_write: Aft
         ("dim_area", star.dim_area, None),
         ("dim_time_period", star.dim_time_period, None),
         ("dim_metric", star.dim_metric, None),
-        ("fact", clustered_fact(star.fact), ["year"]),
+        ("fact", clustered_fact(star.fact, ranged=True), ["year"]),
     ]
     for key, df, parts in plan:
         written[key] = store.write(version, TABLE_NAMES[key], df, partition_by=parts)
