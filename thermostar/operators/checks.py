@@ -192,11 +192,28 @@ def _grain_duplicates(star: Star) -> int:
     return int(total or 0) * n_years
 
 
+def _staging_id_rule(star: Star) -> DataFrame:
+    """Duplicate staging ids.
+
+    Built from a wide file, id = k * W + r for the k-th valid year and the
+    dense rank r of the wide row, a one-to-one map from (k, r); every wide
+    row has a row for each of the K years.  So an id repeats exactly when a
+    rank repeats, once per year: the count is taken on the W ranks instead
+    of shuffling every long row's id.
+    """
+    if star.wide_ranks is None or star.header is None:
+        return _dup_rule("staging", "id", star.staging, ["id"])
+    years = len(star.header.valid_year_columns())
+    dups = star.wide_ranks.groupBy("_wide_rank").count().where("count > 1")
+    return dups.agg((F.count(F.lit(1)) * F.lit(years)).cast("bigint").alias("violations")).select(
+        F.lit("staging").alias("table_name"), F.lit("id").alias("rule"), "violations")
+
+
 def check_unique(star: Star) -> DataFrame:
     """Key values occurring more than once, including the fact grain."""
     spark = star.staging.sparkSession
     parts = [
-        _dup_rule("staging", "id", star.staging, ["id"]),
+        _staging_id_rule(star),
         _dup_rule("dim_area", "area_key", star.dim_area, ["area_key"]),
         _dup_rule("dim_area", "m49_code", star.dim_area, ["m49_code"]),
         _dup_rule("dim_time_period", "period_key", star.dim_time_period, ["period_key"]),

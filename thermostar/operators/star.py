@@ -137,6 +137,10 @@ WIDE_ORDER = ["area_code", "m49_code", "months_code", "element_code", "area", "m
 
 
 def staged_rows(wide: DataFrame, header: WideHeader) -> DataFrame:
+    return staged_rows_with_ranks(wide, header)[0]
+
+
+def staged_rows_with_ranks(wide: DataFrame, header: WideHeader) -> tuple[DataFrame, DataFrame]:
     """Long rows with the rounded staging value and dense ids.
 
     Keeps every long column plus ``value4``, the cell text rounded to
@@ -154,10 +158,12 @@ def staged_rows(wide: DataFrame, header: WideHeader) -> DataFrame:
     """
     years = sorted(header.valid_year_columns().values())
     ranked, width = dense_ranked(wide, WIDE_ORDER, "_wide_rank")
+    ranks = ranked.select("_wide_rank")
     long = long_rows(ranked, header, strict_periods=False, keep_cell=True, carry=("_wide_rank",))
     index = F.try_element_at(literal_map({y: i for i, y in enumerate(years)}), F.col("year"))
     long = long.withColumn("id", (index.cast("bigint") * F.lit(width) + F.col("_wide_rank")).cast("bigint"))
-    return stored(long.withColumn("value4", cell_decimal4("cell")).drop("cell", "_wide_rank"), "long-rows")
+    rows = stored(long.withColumn("value4", cell_decimal4("cell")).drop("cell", "_wide_rank"), "long-rows")
+    return rows, ranks
 
 
 def staging_from(base: DataFrame) -> DataFrame:
@@ -177,6 +183,7 @@ class Star:
     dim_metric: DataFrame
     fact: DataFrame
     fact_ids_from_staging: bool = False   # fact rows are staging rows 1:1, fact_id = id
+    wide_ranks: DataFrame | None = None   # ranks r behind staging ids k * W + r, when ids are arithmetic
 
     def star_rows(self) -> DataFrame:
         return star_rows(self.fact, self.dim_area, self.dim_time_period, self.dim_metric)
@@ -216,7 +223,7 @@ def build_star(wide: DataFrame, strict: bool = True, header: WideHeader | None =
     dim_time_period = build_dim_time_period(cw, strict)
     dim_area = build_dim_area(cw, strict)
     dim_metric = build_dim_metric(cw, strict)
-    base = staged_rows(wide, header)
+    base, ranks = staged_rows_with_ranks(wide, header)
     staging = staging_from(base)
     reuse = strict or (
         _keys_one_to_one(dim_area, "m49_code")
@@ -226,7 +233,7 @@ def build_star(wide: DataFrame, strict: bool = True, header: WideHeader | None =
                        | F.col("element_code").isNull()).limit(1).count() == 0
     )
     fact = build_fact(base, dim_area, dim_time_period, dim_metric, reuse)
-    return Star(header, base, staging, dim_area, dim_time_period, dim_metric, fact, reuse)
+    return Star(header, base, staging, dim_area, dim_time_period, dim_metric, fact, reuse, ranks)
 
 
 def star_rows(fact: DataFrame, dim_area: DataFrame, dim_time_period: DataFrame, dim_metric: DataFrame) -> DataFrame:
