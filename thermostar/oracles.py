@@ -22,12 +22,21 @@ def _prelude() -> str:
     return "WITH " + ",\n".join(parts) + "\n"
 
 
+# Jobs whose result is the union of other jobs' results.
+UNIONS = {
+    "integrity_report": ["check_not_null", "check_widths", "check_domains", "check_unique", "check_references"],
+}
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> complete DuckDB statement."""
     prelude = _prelude()
-    out = {}
+    bodies = {}
     for path in sorted(SQL_DIR.glob("*.sql")):
         if path.name in PRELUDES:
             continue
-        out[path.stem] = prelude + path.read_text(encoding="utf-8")
+        bodies[path.stem] = path.read_text(encoding="utf-8")
+    out = {name: prelude + body for name, body in bodies.items()}
+    for name, parts in UNIONS.items():
+        out[name] = prelude + "\nUNION ALL\n".join(f"SELECT * FROM (\n{bodies[p]}\n)" for p in parts)
     return out
