@@ -184,3 +184,14 @@ def test_checks_find_bad_month_and_orphan_key(spark, scratch_dir):
     assert refs[("fact", "area_key")] == 1
     assert sum(domains.values()) == 1
     assert sum(refs.values()) == 1
+
+
+def test_key_free_star_rows_fail_like_the_star(spark, scratch_dir):
+    from thermostar.operators.star import long_star_rows
+
+    repeated = GOLDEN_ROWS + ["12,'903,Africa,30,Meteorological year,1,Temperature change,°C,,1.5,"]
+    with pytest.raises(HierarchyError):
+        long_star_rows(golden_wide(spark, scratch_dir, repeated))
+    without_subregion = [r for r in repeated if "Eastern Africa" not in r]
+    # 8 wide rows, each with the 2 valid years.
+    assert long_star_rows(golden_wide(spark, scratch_dir, without_subregion)).count() == 16

@@ -299,11 +299,12 @@ def extend_dim_area(dim_area: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def require_star_keys(cw: DataFrame) -> None:
-    """The conditions under which dimensions are one row per natural key,
-    checked in one aggregate over the classified wide identifiers: unknown
-    periods, an m49 code with two descriptions, a period code with two names
-    or a name with two codes, a metric code with two descriptions or a name
-    with two codes, and two world-typed areas."""
+    """The conditions under which the star can be built with dimensions of
+    one row per natural key, checked in one job over the classified wide
+    identifiers: unknown periods, an m49 code with two descriptions, a
+    period code with two names or a name with two codes, a metric code with
+    two descriptions or a name with two codes, two world-typed areas, and a
+    subregion whose continent name matches two continent rows."""
     require_known_periods(cw.select("period_name", "period_type").distinct())
     checks = {
         "m49 code with two names or types": cw.groupBy("m49_code").agg(
@@ -318,14 +319,21 @@ def require_star_keys(cw: DataFrame) -> None:
             F.count_distinct(F.struct("element_code")).alias("_n")),
         "two areas are typed world": cw.where(F.col("area_type") == "world").agg(
             F.count_distinct(F.struct("area_code", "m49_code", "area_name")).alias("_n")),
+        "continent name matches two rows": cw.where(F.col("area_type") == "continent")
+        .groupBy(F.col("area_name").alias("_parent_name"))
+        .agg(F.count_distinct(F.struct("area_code", "m49_code")).alias("_n"))
+        .join(cw.where(F.col("area_type") == "subregion")
+              .select(parent_name_of("area_name", "area_type").alias("_parent_name")).distinct(),
+              "_parent_name", "left_semi"),
     }
     parts = [df.where("_n > 1").select(F.lit(what).alias("_what")).limit(1) for what, df in checks.items()]
     found = parts[0]
     for p in parts[1:]:
         found = found.unionByName(p)
     problems = sorted({r["_what"] for r in found.collect()})
-    if "two areas are typed world" in problems:
-        raise HierarchyError("two areas are typed world")
+    for hierarchy in ("two areas are typed world", "continent name matches two rows"):
+        if hierarchy in problems:
+            raise HierarchyError(hierarchy)
     if problems:
         raise ConflictError("conflicting descriptions: " + "; ".join(problems))
 
