@@ -2,8 +2,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermostar.llm.quality_rules import quality_rules
+from thermostar.llm.simhash import near_duplicate_groups
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -15,3 +17,10 @@ def documents_by_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     judged = quality_rules(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          "kept", "score")
+
+
+def near_duplicates_by_simhash(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    groups = near_duplicate_groups(table(spark, sf_dir, "documents"), width=3)
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")

@@ -6,11 +6,9 @@ way, so texts are handled as bytes and never decoded.
 """
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct_words", "n_lines",
@@ -60,24 +58,19 @@ def count_text(text: bytes | None) -> tuple[int, ...]:
             int(seen[65:91].sum()), int(seen[48:58].sum()), int(seen[33]), int(seen[124]), int(seen[46]))
 
 
-def text_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id and the ``COUNTS`` of its whole text."""
-    id_type = docs.schema[id_col].dataType.simpleString()
+def _count(texts: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame(np.array([count_text(t) for t in texts], np.int64).reshape(-1, len(COUNTS)), columns=COUNTS)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [count_text(t.as_py()) for t in batch.column(1)]
-            columns = np.array(rows, np.int64).reshape(-1, len(COUNTS)).T
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], [id_col, *COUNTS])
 
-    schema = ", ".join([f"`{id_col}` {id_type}", *(f"{c} bigint" for c in COUNTS)])
-    return docs.select(F.col(id_col), F.col(text_col).cast("binary")).mapInArrow(count, schema)
+def counts_of(text: Column) -> Column:
+    """A struct with the ``COUNTS`` of each whole text."""
+    return F.pandas_udf(_count, ", ".join(f"{c} bigint" for c in COUNTS))(text.cast("binary"))
 
 
-def ratios() -> dict[str, Column]:
-    """Features in comparable units, as expressions over ``COUNTS``."""
+def ratios(counts: Column) -> dict[str, Column]:
+    """Features in comparable units, as expressions over a struct of ``COUNTS``."""
     def per(count: str, base: str) -> Column:
-        return F.col(count) / F.greatest(F.col(base), F.lit(1))
+        return counts[count] / F.greatest(counts[base], F.lit(1))
 
     return {
         "symbol_share": per("n_symbols", "word_chars"),
@@ -90,5 +83,9 @@ def ratios() -> dict[str, Column]:
         "pipe_share": per("n_pipes", "n_words"),
         "stop_share": per("n_stops", "n_words"),
         "word_length": per("word_chars", "n_words"),
-        "log_words": F.log1p(F.col("n_words").cast("double")),
+        "log_words": F.log1p(counts["n_words"].cast("double")),
     }
+
+
+RATIOS = ["symbol_share", "repeat_share", "duplicate_line_share", "distinct_share", "upper_share", "digit_share",
+          "exclaim_share", "pipe_share", "stop_share", "word_length", "log_words"]
