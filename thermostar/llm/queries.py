@@ -4,6 +4,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermostar.llm.mixing import mix_sources
 from thermostar.llm.quality_rules import quality_rules
 from thermostar.llm.simhash import near_duplicate_groups
 
@@ -24,3 +25,9 @@ def near_duplicates_by_simhash(spark: SparkSession, sf_dir: str) -> DataFrame:
     groups = near_duplicate_groups(table(spark, sf_dir, "documents"), width=3)
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words that a mix by weights 5, 2, 1 takes of every document."""
+    mixed = mix_sources(table(spark, sf_dir, "documents"), weights=(5, 2, 1))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
