@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermostar.llm.mixing import mix_sources
+from thermostar.llm.packing import pack_documents
 from thermostar.llm.quality_rules import quality_rules
 from thermostar.llm.simhash import near_duplicate_groups
 
@@ -31,3 +32,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that a mix by weights 5, 2, 1 takes of every document."""
     mixed = mix_sources(table(spark, sf_dir, "documents"), weights=(5, 2, 1))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 1,024 tokens."""
+    return pack_documents(table(spark, sf_dir, "documents"), capacity=1024)
