@@ -4,6 +4,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermostar.llm.line_dedup import drop_repeated_lines
 from thermostar.llm.mixing import mix_sources
 from thermostar.llm.packing import pack_documents
 from thermostar.llm.quality_rules import quality_rules
@@ -37,3 +38,9 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 1,024 tokens."""
     return pack_documents(table(spark, sf_dir, "documents"), capacity=1024)
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier one, and the numbers of those lines."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return drop_repeated_lines(docs, numbers_col="dropped_lines")
