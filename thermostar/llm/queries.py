@@ -8,6 +8,7 @@ from thermostar.llm.line_dedup import drop_repeated_lines
 from thermostar.llm.mixing import mix_sources
 from thermostar.llm.packing import pack_documents
 from thermostar.llm.quality_rules import quality_rules
+from thermostar.llm.rule_classifier import classify_quality
 from thermostar.llm.simhash import near_duplicate_groups
 
 
@@ -44,3 +45,11 @@ def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFr
     """Every document's text without the lines that repeat an earlier one, and the numbers of those lines."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
     return drop_repeated_lines(docs, numbers_col="dropped_lines")
+
+
+def documents_by_quality_score(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document; every fourth label is held out to measure accuracy."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = table(spark, sf_dir, "labels").where(~held_out)
+    scored = classify_quality(table(spark, sf_dir, "documents"), labels, threshold=0.7)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
