@@ -9,6 +9,7 @@ from thermostar.llm.mixing import mix_sources
 from thermostar.llm.packing import pack_documents
 from thermostar.llm.quality_rules import quality_rules
 from thermostar.llm.rule_classifier import classify_quality
+from thermostar.llm.sharding import shard_by_bytes
 from thermostar.llm.simhash import near_duplicate_groups
 
 
@@ -53,3 +54,10 @@ def documents_by_quality_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = table(spark, sf_dir, "labels").where(~held_out)
     scored = classify_quality(table(spark, sf_dir, "documents"), labels, threshold=0.7)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def documents_in_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shard and place of every document, for 40 shards of near equal bytes."""
+    placed = shard_by_bytes(table(spark, sf_dir, "documents"), shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
