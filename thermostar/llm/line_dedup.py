@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from thermostar.llm.scratch import stored
+from thermostar.llm.scratch import free_name, stored
 
 LETTERS = "entiaors"
 BUCKETS = 1 << 20
@@ -139,9 +139,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, edits: int = 1, id
     Other columns are kept; with ``numbers_col``, the numbers of the dropped
     lines are added under that name.
     """
-    repeated = repeated_lines(docs, min_chars, edits, id_col, text_col).select(F.col("id").alias("_repeat_id"), F.col("numbers").alias("_repeats"))
-    joined = docs.join(repeated, F.col(id_col).eqNullSafe(F.col("_repeat_id")), "left")
-    text = F.when(F.col("_repeats").isNull(), F.col(text_col)).otherwise(
-        F.array_join(_without(F.split(F.col(text_col), "\n"), F.col("_repeats")), "\n"))
-    added = [F.coalesce("_repeats", F.array().cast("array<int>")).alias(numbers_col)] if numbers_col else []
+    repeat_id, repeats = free_name(docs, "repeat_id"), free_name(docs, "repeats")
+    repeated = repeated_lines(docs, min_chars, edits, id_col, text_col).select(F.col("id").alias(repeat_id), F.col("numbers").alias(repeats))
+    joined = docs.join(repeated, F.col(id_col).eqNullSafe(F.col(repeat_id)), "left")
+    text = F.when(F.col(repeats).isNull(), F.col(text_col)).otherwise(
+        F.array_join(_without(F.split(F.col(text_col), "\n"), F.col(repeats)), "\n"))
+    added = [F.coalesce(repeats, F.array().cast("array<int>")).alias(numbers_col)] if numbers_col else []
     return joined.select(*[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns], *added)

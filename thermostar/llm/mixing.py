@@ -22,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermostar.llm.scratch import stored
+from thermostar.llm.scratch import free_name, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_COPIES = 3
@@ -145,8 +145,9 @@ def repeat_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), cap:
 
     Rows that share an id are taken equally often, as the first of them is.
     """
+    mixed_id, times = free_name(docs, "mixed_id"), free_name(docs, "copies")
     copies = (mix_sources(docs, weights, cap, id_col, text_col, source_col)
-              .groupBy(F.col(id_col).alias("_mixed_id")).agg(F.min("copies").alias("_copies")))
-    taken = docs.join(copies, F.col(id_col).eqNullSafe(F.col("_mixed_id")))
-    return (taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies"))))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+              .groupBy(F.col(id_col).alias(mixed_id)).agg(F.min("copies").alias(times)))
+    taken = docs.join(copies, F.col(id_col).eqNullSafe(F.col(mixed_id)))
+    return (taken.select(*[F.col(f"`{c}`") for c in docs.columns], F.explode(F.array_repeat(F.lit(1), F.col(times))).alias(times))
+            .drop(times))

@@ -4,6 +4,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermostar.llm.licenses import license_notices
 from thermostar.llm.line_dedup import drop_repeated_lines
 from thermostar.llm.mixing import mix_sources
 from thermostar.llm.packing import pack_documents
@@ -61,3 +62,9 @@ def documents_in_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     placed = shard_by_bytes(table(spark, sf_dir, "documents"), shards=40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_with_license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licenses named in every document, with where and how completely each notice is quoted."""
+    found = license_notices(table(spark, sf_dir, "documents"))
+    return found.select("doc_id", F.array_distinct("notices.license").alias("licenses"), "notices")

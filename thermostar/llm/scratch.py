@@ -24,3 +24,11 @@ def task_count(df: DataFrame, rows: int, rows_per_task: int) -> int:
     """Number of partitions that keeps tasks near ``rows_per_task`` rows."""
     floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(floor, -(-rows // rows_per_task))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermostar.llm.components import connected_components
-from thermostar.llm.scratch import stored, task_count
+from thermostar.llm.scratch import free_name, stored, task_count
 
 SEED = 42
 BITS = 64
@@ -159,5 +159,6 @@ def drop_near_duplicates(docs: DataFrame, width: int = 3, id_col: str = "doc_id"
     stay, since they cannot be told apart.
     """
     groups = near_duplicate_groups(docs, width, id_col, text_col)
-    others = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_other_id"))
-    return docs.join(others, F.col(id_col) == F.col("_other_id"), "left_anti")
+    other = free_name(docs, "other_id")
+    others = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias(other))
+    return docs.join(others, F.col(id_col) == F.col(other), "left_anti")
