@@ -10,7 +10,8 @@ term alone.
 A fingerprint has many slots.  A hash assigns every term to one slot, and
 each slot draws among its own terms, so the whole costs one draw per term
 and not one per term and slot.  Equal slots, out of those that either
-document fills, estimate the similarity.
+document fills, estimate the similarity.  The estimate is slightly low, by
+one or two hundredths, where a slot has only a few terms of unequal weight.
 """
 from __future__ import annotations
 

@@ -21,22 +21,22 @@ WORD = re.compile(r"[0-9a-z]+(?:[.'-][0-9a-z]+)*")
 MIN_COVERAGE = 0.8
 STRETCH = 1.5
 
-#: Published license notices by SPDX identifier.
+#: Published license notices: SPDX identifier, the word that a short notice must not lack, and the text.
 TEMPLATES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+    ("MIT", "mit", "Released under the MIT License."),
+    ("MIT", "", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
         rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
         persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
         this permission notice shall be included in all copies or substantial portions of the Software."""),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+    ("Apache-2.0", "apache", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "apache", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
         with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
+    ("GPL-3.0", "gnu", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0", "gnu", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
         License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-NC-4.0", "cc", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-NC-4.0", "creative", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 ]
 
 
@@ -78,7 +78,7 @@ def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
-def scan(text: str | None, templates: list[tuple[str, list[str]]], least: float) -> list[tuple[str, float, int, int]]:
+def scan(text: str | None, templates: list[tuple[str, str, list[str]]], least: float) -> list[tuple[str, float, int, int]]:
     """(license, coverage, start, end) of each notice, with character offsets.
 
     A stretch begins at a word of the template and is half as long again.
@@ -90,7 +90,7 @@ def scan(text: str | None, templates: list[tuple[str, list[str]]], least: float)
     spans = [m.span() for m in WORD.finditer(lowered)]
     words = [lowered[a:b] for a, b in spans]
     present, found = set(words), []
-    for name, template in templates:
+    for name, key, template in templates:
         vocabulary, need = set(template), least * len(template)
         if sum(w in present for w in template) < need:
             continue
@@ -100,7 +100,7 @@ def scan(text: str | None, templates: list[tuple[str, list[str]]], least: float)
             start = hits[first]
             last = bisect_left(hits, start + reach)
             matches = align(template, words[start:start + reach]) if last - first >= need else []
-            if len(matches) >= need:
+            if len(matches) >= need and (not key or any(template[i] == key for i, _ in matches)):
                 begin, end = start + matches[0][1], start + matches[-1][1]
                 found.append((len(matches), name, len(matches) / len(template), begin, end))
                 first = bisect_left(hits, end + 1)
@@ -114,9 +114,9 @@ def scan(text: str | None, templates: list[tuple[str, list[str]]], least: float)
     return [(name, share, spans[a][0], spans[b][1]) for a, b, name, share in kept]
 
 
-def notices_in(text: Column, templates: list[tuple[str, str]] = TEMPLATES, least: float = MIN_COVERAGE) -> Column:
+def notices_in(text: Column, templates: list[tuple[str, str, str]] = TEMPLATES, least: float = MIN_COVERAGE) -> Column:
     """Array of (license, coverage, start, end) for each whole text."""
-    parsed = [(name, WORD.findall(body.lower())) for name, body in templates]
+    parsed = [(name, key, WORD.findall(body.lower())) for name, key, body in templates]
 
     def scan_all(texts: pd.Series) -> pd.Series:
         keys = ("license", "coverage", "start", "end")
@@ -125,7 +125,7 @@ def notices_in(text: Column, templates: list[tuple[str, str]] = TEMPLATES, least
     return F.pandas_udf(scan_all, "array<struct<license: string, coverage: double, start: int, end: int>>")(text)
 
 
-def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = MIN_COVERAGE,
+def license_notices(docs: DataFrame, templates: list[tuple[str, str, str]] = TEMPLATES, least: float = MIN_COVERAGE,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id and ``notices``, the license notices in its text.
 
