@@ -55,7 +55,7 @@ def test_rejected_load_keeps_previous_tables(spark, scratch_dir):
 
 
 def test_catalog_tables_and_clustered_fact(spark, scratch_dir):
-    store = WarehouseStore(spark, os.path.join(scratch_dir, "catalog"))
+    store = WarehouseStore(spark, os.path.join(scratch_dir, "catalog"), register=True)
     _load(spark, store, golden_wide(spark, scratch_dir)).collect()
     assert spark.table("core.fact_temperature").count() == 16
     comment = {r["info_name"]: r["info_value"] for r in spark.sql("DESCRIBE DATABASE EXTENDED analytics").collect()}

@@ -1,4 +1,5 @@
 """One change at a time to the golden fixture."""
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -177,7 +178,7 @@ def test_checks_find_bad_month_and_orphan_key(spark, scratch_dir):
     bad_period = star.dim_time_period.withColumn(
         "month_number", F.when(F.col("period_code") == 1, F.lit(13)).otherwise(F.col("month_number")))
     bad_fact = star.fact.withColumn("area_key", F.when(F.col("fact_id") == 1, F.lit(99)).otherwise(F.col("area_key")))
-    broken = type(star)(star.header, star.base, star.staging, star.dim_area, bad_period, star.dim_metric, bad_fact)
+    broken = replace(star, dim_time_period=bad_period, fact=bad_fact, keyed=None)
     domains = {(r["table_name"], r["rule"]): r["violations"] for r in checks.check_domains(broken).collect()}
     refs = {(r["table_name"], r["rule"]): r["violations"] for r in checks.check_references(broken).collect()}
     assert domains[("dim_time_period", "month_number")] == 1

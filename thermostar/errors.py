@@ -40,3 +40,7 @@ class ConflictError(WarehouseError):
 
 class LoadStopped(WarehouseError):
     """A load was stopped on purpose after one of its writes."""
+
+
+class CatalogConflictError(WarehouseError):
+    """A catalog table that another owner has registered is in the way."""

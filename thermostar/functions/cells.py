@@ -35,14 +35,18 @@ def cell_value(col, strict: bool = True) -> Column:
     return F.when(cell_is_missing(c), F.lit(None).cast("double")).otherwise(number)
 
 
-def cell_decimal4(col) -> Column:
+def cell_decimal4(col, strict: bool = False) -> Column:
     """The decimal text of the cell rounded to 4 places, ties away from zero.
 
     Rounding the text (not the double) keeps 1.00185 -> 1.0019.  NULL when
-    missing or when the rounded number does not fit decimal(10,4).
+    missing.  A cell that is not a number, or does not fit decimal(10,4)
+    after rounding, fails the query when ``strict``; otherwise it is NULL.
     """
     c = _c(col)
-    return F.when(cell_is_missing(c), F.lit(None).cast("decimal(10,4)")).otherwise(c.try_cast("decimal(10,4)"))
+    number = c.try_cast("decimal(10,4)")
+    if strict:
+        number = F.when(number.isNull(), F.raise_error(F.concat(F.lit("year cell does not fit decimal(10,4): "), c))).otherwise(number)
+    return F.when(cell_is_missing(c), F.lit(None).cast("decimal(10,4)")).otherwise(number)
 
 
 def cell_fits_decimal4(col) -> Column:

@@ -6,29 +6,34 @@ they compose live in ``thermostar.operators``.
 """
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermostar import vocab
 from thermostar.errors import LoadStopped
-from thermostar.operators import checks, classify, quality, reports, revisions, series
+from thermostar.functions import period_type_of, quarter_of
+from thermostar.operators import checks, classify, clusters, quality, reports, revisions, series
+from thermostar.operators.reshape import classified_wide
 from thermostar.operators.reshape import unpivot_years as _unpivot_years
 from thermostar.operators.reshape import wide_to_long as _wide_to_long
 from thermostar.operators.star import (
-    STAGING_COLUMNS,
     Star,
+    build_dimensions,
     build_star,
     extend_dim_area,
-    staged_rows,
-    staging_from,
+    long_star_rows,
+    rank_wide,
+    require_known_periods,
+    staging_of,
 )
 from thermostar.plans import warehouse as plans
 from thermostar.session import warehouse_root
-from thermostar.sinks.clustered import clustered_fact
 from thermostar.sinks.jdbc import export_staging
 from thermostar.sinks.store import WarehouseStore, new_version
 from thermostar.sources.header import inspect_header
-from thermostar.sources.tables import REVISIONS, WIDE, extract_sources, read_table, source_counts
+from thermostar.sources.tables import GROUPS, NEXT_YEAR, REVISIONS, WIDE, extract_sources, read_table, source_counts
 from thermostar.streaming import revisions as revision_streams
 
 def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +46,6 @@ def _star(spark: SparkSession, data_dir: str, strict: bool = True) -> Star:
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star rows for read-only analyses (see ``long_star_rows``)."""
-    from thermostar.operators.star import long_star_rows
     return long_star_rows(_wide(spark, data_dir))
 
 
@@ -63,8 +67,6 @@ def unpivot_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classified long rows for the valid years, missing values kept."""
     wide = _wide(spark, data_dir)
-    from thermostar.operators.reshape import classified_wide
-    from thermostar.operators.star import require_known_periods
     require_known_periods(classified_wide(wide, strict_periods=False))
     return _wide_to_long(wide)
 
@@ -109,15 +111,11 @@ def staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long rows conformed to staging: typed columns, 4-decimal values and
     dense ids in (year, area_code, m49_code, months_code, element_code) order."""
     wide = _wide(spark, data_dir)
-    header = inspect_header(wide)
-    from thermostar.operators.reshape import classified_wide
-    from thermostar.operators.star import require_known_periods
     require_known_periods(classified_wide(wide, strict_periods=False))
-    return staging_from(staged_rows(wide, header)).select(*STAGING_COLUMNS)
+    return staging_of(rank_wide(wide, inspect_header(wide)))
 
 
 def _dims(spark: SparkSession, data_dir: str):
-    from thermostar.operators.star import build_dimensions
     return build_dimensions(_wide(spark, data_dir))
 
 
@@ -244,15 +242,24 @@ def rolling_ten_year_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_cycle_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _rows(spark, data_dir)
-    return series.seasonal_cycle_by_country(rows, _season_quarters(rows), 1991, 2020)
+    return series.seasonal_cycle_by_country(rows, _season_quarters(_wide(spark, data_dir)), 1991, 2020)
+
+
+def _season_quarters(wide: DataFrame) -> DataFrame:
+    """(period_code, period_type, quarter) of the periods present, read from
+    the wide rows; one row per known period name."""
+    periods = wide.select(F.col("months_code").cast("int").alias("period_code"), "months").distinct()
+    return periods.select("period_code", period_type_of("months").alias("period_type"), quarter_of("months").cast("int").alias("quarter"))
 
 
-def _season_quarters(rows: DataFrame) -> DataFrame:
-    """(period_code, period_type, quarter) of the periods present; at most
-    one row per known period name, so it is small."""
-    from thermostar.functions import quarter_of
-    return rows.select("period_code", "period_name", "period_type").distinct().select(
-        "period_code", "period_type", quarter_of("period_name").cast("int").alias("quarter"))
+def area_rank_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries ranked within their subregion by mean annual change, per decade."""
+    return series.area_rank_by_decade(_rows(spark, data_dir), dim_area(spark, data_dir), read_table(spark, data_dir, GROUPS))
+
+
+def group_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published annual change of every area group beside the mean of its members."""
+    return series.group_reconciliation(_rows(spark, data_dir), read_table(spark, data_dir, GROUPS))
 
 
 def coverage_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,7 +313,14 @@ def revision_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revised_annual_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revisions.revised_annual_by_country(_wide(spark, data_dir), _feed(spark, data_dir))
+    """The country report after all revisions, stored as a table of its own."""
+    return _published(spark, "revised", "analytics.annual_by_country_revised",
+                      revisions.revised_annual_by_country(_wide(spark, data_dir), _feed(spark, data_dir)))
+
+
+def value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value each series and year ever had and when it was valid, stored as a table."""
+    return _published(spark, "history", "core.value_history", revisions.value_history(_wide(spark, data_dir), _feed(spark, data_dir)))
 
 
 def revised_warming_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,7 +332,15 @@ def revised_warming_by_continent(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _store(spark: SparkSession, label: str) -> WarehouseStore:
-    return WarehouseStore(spark, f"{warehouse_root(spark)}/thermostar/{label}")
+    """A store of its own per purpose; only the main warehouse fills the catalog."""
+    return WarehouseStore(spark, f"{warehouse_root(spark)}/thermostar/{label}", register=label == "warehouse")
+
+
+def _published(spark: SparkSession, label: str, table: str, rows: DataFrame) -> DataFrame:
+    """Store ``rows`` as a committed table and read it back."""
+    store = _store(spark, label)
+    store.commit([store.write(new_version(), table, rows)])
+    return store.read(table)
 
 
 def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,7 +357,7 @@ def warehouse_load_from_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def analytics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star, then recompute and publish the three reports."""
     store = _store(spark, "warehouse")
-    plans.full_load(spark, data_dir, store).collect()
+    plans.load_star(_star(spark, data_dir, strict=False), store)
     return plans.refresh_analytics(store)
 
 
@@ -362,22 +384,22 @@ def warehouse_reload_after_stop(spark: SparkSession, data_dir: str, stop_at: str
 def write_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse and list every written table with its row count."""
     store = _store(spark, "warehouse")
-    plans.full_load(spark, data_dir, store).collect()
+    plans.load_star(_star(spark, data_dir, strict=False), store)
     return plans.written_table_counts(store)
 
 
+def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the wide file, then add the next year's file to it; the facts added."""
+    store = _store(spark, f"incremental-{new_version()}")
+    plans.load_star(_star(spark, data_dir, strict=False), store)
+    return plans.add_year(read_table(spark, data_dir, NEXT_YEAR), store)
+
+
 def write_clustered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the fact partitioned by year and sorted by keys; rows per year
-    as read back."""
-    star = _star(spark, data_dir)
-    store = _store(spark, "clustered")
-    version = new_version()
-    written = store.write(version, "core.fact_temperature", clustered_fact(star.fact, ranged=True),
-                          partition_by=["year"])
-    store.commit([written])
-    back = spark.read.parquet(written.path)
-    return back.groupBy("year").agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.col("year").cast("int"), "row_count")
+    """Write the fact partitioned by year and sorted by keys, and the sorted
+    reports; rows per year as read back."""
+    back = plans.write_clustered(_star(spark, data_dir), _store(spark, "clustered"))
+    return back.groupBy("year").agg(F.count(F.lit(1)).alias("row_count")).select(F.col("year").cast("int"), "row_count")
 
 
 def write_jdbc_export(spark: SparkSession, data_dir: str, url: str | None = None,
@@ -401,8 +423,9 @@ def apply_revision_stream(spark: SparkSession, data_dir: str, root: str, which=r
     revision_streams.run_revision_streams(spark, data_dir, f"{root}/out", f"{root}/checkpoints", which)
 
 
-def _stream_root(spark: SparkSession) -> str:
-    return f"{warehouse_root(spark)}/thermostar/revision-stream-{new_version()}"
+def _stream_root(spark: SparkSession, data_dir: str) -> str:
+    """One folder per feed, so that a run goes on where the last one stopped."""
+    return f"{warehouse_root(spark)}/thermostar/revision-stream-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
 
 
 def revision_stream_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -412,7 +435,7 @@ def revision_stream_merge(spark: SparkSession, data_dir: str, root: str | None =
     and the quarantine of rejected rows as one commit, and returns the
     merged fact as read back.
     """
-    root = root or _stream_root(spark)
+    root = root or _stream_root(spark, data_dir)
     apply_revision_stream(spark, data_dir, root)
     wide = _wide(spark, data_dir)
     header = inspect_header(wide)
@@ -422,8 +445,7 @@ def revision_stream_merge(spark: SparkSession, data_dir: str, root: str | None =
     else:
         merged = revisions.merge_with_winners(wide, winners)
     fact = revisions.revision_stream_merge(wide, merged=merged)
-    areas = merged.select("area_code", "m49_code", F.col("area").alias("area_name"))
-    dim = extend_dim_area(dim_area(spark, data_dir), areas)
+    dim = extend_dim_area(dim_area(spark, data_dir), revisions.new_areas(merged))
     store = WarehouseStore(spark, f"{root}/tables")
     version = new_version()
     written = [store.write(version, "core.fact_temperature_revised", fact),
@@ -438,7 +460,7 @@ def revision_stream_merge(spark: SparkSession, data_dir: str, root: str | None =
 def revisions_per_day(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Final per-day arrival counts of the feed, as the running stream count
     ends up."""
-    root = root or _stream_root(spark)
+    root = root or _stream_root(spark, data_dir)
     apply_revision_stream(spark, data_dir, root, which=("daily",))
     out = revision_streams.stream_daily_counts(spark, f"{root}/out")
     if out is None:
@@ -448,6 +470,4 @@ def revisions_per_day(spark: SparkSession, data_dir: str, root: str | None = Non
 
 def country_warming_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries grouped by similar seasonal warming profiles (k-means, k=4)."""
-    from thermostar.operators.clusters import country_warming_clusters as clusters
-    rows = _rows(spark, data_dir)
-    return clusters(rows, _season_quarters(rows))
+    return clusters.country_warming_clusters(_rows(spark, data_dir), _season_quarters(_wide(spark, data_dir)))

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thermostar import vocab
-from thermostar.operators.joins import join_small
-from thermostar.operators.star import Star
+from thermostar.functions import cell_fits_decimal4
+from thermostar.operators.star import SERIES, Star
 
 CHECK_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType(), False),
@@ -62,13 +62,6 @@ def _collect_rows(parts: list) -> list:
     return [(r["table_name"], r["rule"], int(r["violations"])) for r in union.collect()]
 
 
-def _counts_to_rows(spark: SparkSession, table: str, df: DataFrame, rules: dict) -> list:
-    """Evaluate named count expressions in one aggregate; return row tuples."""
-    if not rules:
-        return []
-    return _collect_rows([_rule_rows(table, df, rules)])
-
-
 def _frame(spark: SparkSession, rows: list) -> DataFrame:
     return spark.createDataFrame(rows, CHECK_SCHEMA)
 
@@ -77,11 +70,11 @@ def _not_null_rules(table: str) -> dict:
     return {f"not_null:{c}": F.count_if(F.col(c).isNull()) for c in REQUIRED[table]}
 
 
-def _outside(col: str, allowed) -> "F.Column":
+def _outside(col: str, allowed) -> Column:
     return F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(list(allowed)))
 
 
-def _not_between(col: str, lo: int, hi: int) -> "F.Column":
+def _not_between(col: str, lo: int, hi: int) -> Column:
     return F.count_if(F.col(col).isNotNull() & ~F.col(col).between(lo, hi))
 
 
@@ -99,36 +92,38 @@ def _domain_rules(table: str) -> dict:
     return {}
 
 
-def _width_rules() -> dict:
-    rules = {}
-    for col, width in vocab.STAGING_WIDTHS.items():
-        rules[f"width:{col}"] = F.count_if(F.length(F.rtrim(F.col(col))) > width)
-    value = F.col("value")
-    rules["value_precision"] = F.count_if(
-        value.isNotNull() & (F.isnan(value) | (F.abs(value) == F.lit(float("inf"))) | F.col("value4").isNull()))
-    return rules
+def _width_rules(bad_values: Column) -> dict:
+    rules = {f"width:{col}": F.count_if(F.length(F.rtrim(F.col(col))) > width) for col, width in vocab.STAGING_WIDTHS.items()}
+    return rules | {"value_precision": bad_values}
 
 
 def _rows_for(star: Star, kinds: set) -> list:
     """Evaluate the scan-only rules of ``kinds`` (not_null, domain, width),
-    one aggregate per table."""
+    one aggregate per table.
+
+    Staging and fact rows of a wide file repeat each wide row once per valid
+    year, so their rules are counted on the wide rows and multiplied.  Ids
+    and years exist for every such row and lie in range by construction.
+    """
     parts = []
-    tables = _tables(star)
-    for table, df in tables.items():
-        rules = {}
-        if "not_null" in kinds:
-            rules.update(_not_null_rules(table))
-        if "domain" in kinds:
-            rules.update(_domain_rules(table))
-        src = df
-        if table == "staging":
-            # The checkpointed long rows carry every staging column plus the
-            # unrounded value and its rounded decimal, so one scan serves all.
-            src = star.base
-            if "width" in kinds:
-                rules.update(_width_rules())
+    for table, df in _tables(star).items():
+        rules = _not_null_rules(table) if "not_null" in kinds else {}
+        rules |= _domain_rules(table) if "domain" in kinds else {}
+        wide = {"staging": star.ranked and star.ranked.rows, "fact": star.keyed}.get(table)
+        if wide is not None:
+            years = list(star.ranked.years)
+            rules = {rule: count * F.lit(len(years)) if rule.partition(":")[2] in wide.columns else F.lit(0) for rule, count in rules.items()}
+            if table == "staging" and "width" in kinds:
+                bad = F.size(F.filter(F.array(*[F.col(c) for c in years]).cast("array<string>"), lambda c: ~cell_fits_decimal4(c)))
+                widths = _width_rules(F.sum(bad))
+                rules |= {rule: count if rule == "value_precision" else count * F.lit(len(years)) for rule, count in widths.items()}
+            parts += [_rule_rows(table, wide, rules)] if rules else []
+            continue
+        if table == "staging" and "width" in kinds:
+            df = star.unrounded
+            rules |= _width_rules(F.count_if(F.col("given").isNotNull() & F.col("value").isNull()))
         if rules:
-            parts.append(_rule_rows(table, src, rules))
+            parts.append(_rule_rows(table, df, rules))
     return _collect_rows(parts)
 
 
@@ -145,8 +140,8 @@ def check_domains(star: Star) -> DataFrame:
 def check_widths(star: Star) -> DataFrame:
     """Texts longer than their staging width (trailing spaces ignored) and
     values that are not finite or do not fit decimal(10,4) after rounding."""
-    spark = star.staging.sparkSession
-    return _frame(spark, _counts_to_rows(spark, "staging", star.base, _width_rules()))
+    rows = _rows_for(star, {"width"})
+    return _frame(star.staging.sparkSession, [r for r in rows if r[0] == "staging"])
 
 
 def _dup_keys(df: DataFrame, keys: list) -> int:
@@ -165,55 +160,39 @@ def _grain_duplicates(star: Star) -> int:
     more than once in the fact.
 
     Two long rows share a grain value only when they come from the same
-    series (m49_code, months_code, element_code) and year, and each long
-    row of a series fans out to one fact row per matching dimension row.
-    So the count is computed from repeated series of the wide rows and the
-    dimension multiplicities, with no shuffle of the fact itself.
+    series and year, and each long row of a series fans out to one fact row
+    per matching dimension row.  So the count is computed from the repeated
+    series and the dimension multiplicities, with no shuffle of the fact.
     """
-    if star.header is None:
+    if star.repeated is None:
         return _dup_keys(star.fact, ["area_key", "period_key", "metric_key", "year"])
-    base = star.base
-    n_years = len(star.header.valid_year_columns())
-    if n_years == 0:
-        return 0
-    series = ["m49_code", "months_code", "element_code"]
-    repeated = (base.where(F.col("year") == F.lit(min(star.header.valid_year_columns().values())))
-                .where(F.col("m49_code").isNotNull() & F.col("months_code").isNotNull()
-                       & F.col("element_code").isNotNull())
-                .groupBy(*series).count().where("count > 1").drop("count"))
-    k_area = star.dim_area.groupBy("m49_code").agg(F.count(F.lit(1)).alias("k_a"))
-    k_period = star.dim_time_period.groupBy(F.col("period_code").alias("months_code")).agg(
-        F.count(F.lit(1)).alias("k_p"))
-    k_metric = star.dim_metric.groupBy(F.col("metric_code").alias("element_code")).agg(
-        F.count(F.lit(1)).alias("k_m"))
-    joined = join_small(join_small(join_small(repeated, k_area, "m49_code"), k_period, "months_code"),
-                        k_metric, "element_code")
-    total = joined.agg(F.sum(F.col("k_a") * F.col("k_p") * F.col("k_m"))).collect()[0][0]
-    return int(total or 0) * n_years
-
-
-def _staging_id_rule(star: Star) -> DataFrame:
-    """Duplicate staging ids.
-
-    Built from a wide file, id = k * W + r for the k-th valid year and the
-    dense rank r of the wide row, a one-to-one map from (k, r); every wide
-    row has a row for each of the K years.  So an id repeats exactly when a
-    rank repeats, once per year: the count is taken on the W ranks instead
-    of shuffling every long row's id.
+    matches = star.repeated.select(*SERIES)
+    for dim, code, key in ((star.dim_area, "m49_code", "m49_code"), (star.dim_time_period, "period_code", "months_code"),
+                           (star.dim_metric, "metric_code", "element_code")):
+        matches = matches.join(dim.select(F.col(code).alias(key)), key)
+    return matches.count() * len(star.ranked.years)
+
+
+def _id_rule(star: Star, table: str) -> DataFrame:
+    """Duplicate row ids.
+
+    Built from a wide file, an id is a one-to-one function of the year and
+    the rank of the wide row, so an id repeats exactly when a rank does, once
+    per year: the count is taken on the ranks instead of every long row.
     """
-    if star.wide_ranks is None or star.header is None:
-        return _dup_rule("staging", "id", star.staging, ["id"])
-    years = len(star.header.valid_year_columns())
-    dups = star.wide_ranks.groupBy("_wide_rank").count().where("count > 1")
-    return dups.agg((F.count(F.lit(1)) * F.lit(years)).cast("bigint").alias("violations")).select(
-        F.lit("staging").alias("table_name"), F.lit("id").alias("rule"), "violations")
+    rows, id_col = {"staging": (star.ranked and star.ranked.rows, "id"), "fact": (star.keyed, "fact_id")}[table]
+    if rows is None:
+        return _dup_rule(table, id_col, _tables(star)[table], [id_col])
+    counted = _dup_rule(table, id_col, rows, ["_wide_rank"])
+    return counted.withColumn("violations", F.col("violations") * F.lit(len(star.ranked.years)))
 
 
 def check_unique(star: Star) -> DataFrame:
     """Key values occurring more than once, including the fact grain."""
     spark = star.staging.sparkSession
     parts = [
-        _staging_id_rule(star),
+        _id_rule(star, "staging"),
+        _id_rule(star, "fact"),
         _dup_rule("dim_area", "area_key", star.dim_area, ["area_key"]),
         _dup_rule("dim_area", "m49_code", star.dim_area, ["m49_code"]),
         _dup_rule("dim_time_period", "period_key", star.dim_time_period, ["period_key"]),
@@ -223,13 +202,7 @@ def check_unique(star: Star) -> DataFrame:
         _dup_rule("dim_metric", "metric_code", star.dim_metric, ["metric_code"]),
         _dup_rule("dim_metric", "metric_name", star.dim_metric, ["metric_name"]),
     ]
-    if not star.fact_ids_from_staging:
-        parts.append(_dup_rule("fact", "fact_id", star.fact, ["fact_id"]))
     rows = _collect_rows(parts)
-    if star.fact_ids_from_staging:
-        # The fact holds the staging rows one to one with fact_id = id, so
-        # its id duplicates are exactly those of staging.
-        rows.append(("fact", "fact_id", next(n for t, r, n in rows if (t, r) == ("staging", "id"))))
     rows.append(("fact", "grain", _grain_duplicates(star)))
     return _frame(spark, rows)
 
@@ -238,26 +211,21 @@ def check_references(star: Star) -> DataFrame:
     """Non-null foreign keys with no matching dimension row.
 
     The fact's three keys are resolved in one scan with left joins against
-    the (size-checked, broadcast) key sets of the dimensions.
+    the key sets of the dimensions; a fact built from a wide file repeats
+    each wide row's keys once per year, so the wide rows stand in for it.
     """
-    spark = star.staging.sparkSession
-    probe = star.fact.select("area_key", "period_key", "metric_key")
-    probe = join_small(probe, star.dim_area.select("area_key").distinct().withColumn("_a", F.lit(True)),
-                       "area_key", "left")
-    probe = join_small(probe, star.dim_time_period.select("period_key").distinct().withColumn("_p", F.lit(True)),
-                       "period_key", "left")
-    probe = join_small(probe, star.dim_metric.select("metric_key").distinct().withColumn("_m", F.lit(True)),
-                       "metric_key", "left")
+    probe, times = (star.fact, 1) if star.keyed is None else (star.keyed, len(star.ranked.years))
+    keys = {"area_key": star.dim_area, "period_key": star.dim_time_period, "metric_key": star.dim_metric}
+    probe = probe.select(*keys)
+    for key, dim in keys.items():
+        probe = probe.join(dim.select(key).distinct().withColumn(f"_{key}", F.lit(True)), key, "left")
     fact_rules = _rule_rows("fact", probe, {
-        "area_key": F.count_if(F.col("area_key").isNotNull() & F.col("_a").isNull()),
-        "period_key": F.count_if(F.col("period_key").isNotNull() & F.col("_p").isNull()),
-        "metric_key": F.count_if(F.col("metric_key").isNotNull() & F.col("_m").isNull()),
-    })
+        key: F.count_if(F.col(key).isNotNull() & F.col(f"_{key}").isNull()) * F.lit(times) for key in keys})
     parents = star.dim_area.select(F.col("parent_area_key").alias("area_key")).where(F.col("area_key").isNotNull())
-    orphans = join_small(parents, star.dim_area.select("area_key"), "area_key", "left_anti")
+    orphans = parents.join(star.dim_area.select("area_key"), "area_key", "left_anti")
     parent_rule = orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
         F.lit("dim_area").alias("table_name"), F.lit("parent_area_key").alias("rule"), "violations")
-    return _frame(spark, _collect_rows([fact_rules, parent_rule]))
+    return _frame(star.staging.sparkSession, _collect_rows([fact_rules, parent_rule]))
 
 
 def integrity_report(star: Star) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermostar import vocab
+from thermostar.operators.ids import stored
 
 SEASON_COLUMNS = ["djf_change", "mam_change", "jja_change", "son_change"]
 
@@ -41,7 +42,7 @@ def seasonal_profiles(rows: DataFrame, dim_time_period: DataFrame) -> DataFrame:
 def country_warming_clusters(rows: DataFrame, dim_time_period: DataFrame, k: int = 4, seed: int = 42,
                              max_iter: int = 50) -> DataFrame:
     """Cluster id (0..k-1) of every country's seasonal warming profile."""
-    profiles = seasonal_profiles(rows, dim_time_period).persist()
+    profiles = stored(seasonal_profiles(rows, dim_time_period), "profiles")
     complete = profiles.where(F.col("n_values").isNotNull())
     assembled = VectorAssembler(inputCols=SEASON_COLUMNS, outputCol="_features").transform(complete)
     n_profiles = complete.count()

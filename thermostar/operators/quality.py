@@ -24,12 +24,10 @@ def _is_extreme(value, element) -> "F.Column":
     )
 
 
-def _count_cells(predicates) -> "F.Column":
-    """Number of true predicates in a row (0 when there are none)."""
-    total = F.lit(0).cast("bigint")
-    for p in predicates:
-        total = total + F.when(p, 1).otherwise(0)
-    return total
+def _count_cells(columns: list, test) -> "F.Column":
+    """Number of the given cells of a row that pass ``test``."""
+    cells = F.array(*[F.col(c) for c in columns]).cast("array<string>")
+    return F.size(F.filter(cells, test)).cast("bigint")
 
 
 def extreme_values(long: DataFrame) -> DataFrame:
@@ -62,8 +60,8 @@ def quality_profile(wide: DataFrame) -> DataFrame:
     n_all, n_bad = len(all_cols), len(header.bad_year_columns())
     element = F.col("element")
     per_row = wide.select(
-        _count_cells([cell_is_missing(c) for c in all_cols]).alias("_missing"),
-        _count_cells([_is_extreme(cell_value(c), element) for c in valid]).alias("_extreme"),
+        _count_cells(all_cols, cell_is_missing).alias("_missing"),
+        _count_cells(valid, lambda c: _is_extreme(cell_value(c), element)).alias("_extreme"),
     )
     totals = per_row.agg(
         F.count(F.lit(1)).alias("_rows"),

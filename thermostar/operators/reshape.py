@@ -45,12 +45,28 @@ LONG_COLUMNS = [
 ]
 
 
+def typed_identifiers(wide: DataFrame, more: list | None = None) -> DataFrame:
+    """The identifier columns with the types and names of the long rows, and
+    the columns of ``more`` as they are."""
+    return wide.select(*_typed_ids(), *[F.col(c) for c in more or []])
+
+
+def labelled(rows: DataFrame, strict_periods: bool = False, strict_areas: bool = False) -> DataFrame:
+    """``rows`` with the area type, period type, month number and quarter."""
+    return (rows.withColumn("area_type", area_type_of("area_name", strict=strict_areas))
+            .withColumn("period_type", period_type_of("period_name", strict=strict_periods))
+            .withColumn("month_number", month_number_of("period_name").cast("int"))
+            .withColumn("quarter", quarter_of("period_name").cast("int")))
+
+
 def _typed_ids():
     return [F.col(c).cast(t).alias(vocab.LONG_NAMES.get(c, c)) for c, t in ID_TYPES.items()]
 
 
-def _melt(df: DataFrame, ids: list, year_columns: dict) -> DataFrame:
-    """Unpivot the given year columns into (year, cell); nulls are kept."""
+def year_rows(df: DataFrame, ids: list, year_columns: dict) -> DataFrame:
+    """``ids`` with a row (year, cell) per given year column; nulls are kept."""
+    if not year_columns:
+        return df.select(*ids, F.lit(None).cast("int").alias("year"), F.lit(None).cast("string").alias("cell")).where(F.lit(False))
     melted = df.unpivot(ids, list(year_columns), "_ycol", "cell")
     return melted.withColumn("year", F.substring("_ycol", 2, 12).cast("int")).drop("_ycol")
 
@@ -59,54 +75,29 @@ def unpivot_years(wide: DataFrame, header: WideHeader | None = None) -> DataFram
     """One row per wide row and year column (all years), before any year
     filter or classification.  Rows with a missing value are kept."""
     header = header or inspect_header(wide)
-    typed = spread_for_expansion(wide.select(*_typed_ids(), *[F.col(c) for c in header.year_columns]))
+    typed = spread_for_expansion(typed_identifiers(wide, list(header.year_columns)))
     ids = [vocab.LONG_NAMES.get(c, c) for c in ID_TYPES]
-    melted = _melt(typed, ids, header.year_columns)
+    melted = year_rows(typed, ids, header.year_columns)
     return melted.withColumn("value", cell_value("cell")).select(*UNPIVOT_COLUMNS)
 
 
 def classified_wide(wide: DataFrame, strict_periods: bool = True, strict_areas: bool = False) -> DataFrame:
-    """Wide rows with typed identifiers, long names and the four labels.
-
-    Only identifier columns are kept; join the year cells back with
-    ``long_rows`` when they are needed.
-    """
-    return (
-        wide.select(*_typed_ids())
-        .withColumn("area_type", area_type_of("area_name", strict=strict_areas))
-        .withColumn("period_type", period_type_of("period_name", strict=strict_periods))
-        .withColumn("month_number", month_number_of("period_name").cast("int"))
-        .withColumn("quarter", quarter_of("period_name").cast("int"))
-    )
+    """Wide rows with typed identifiers, long names and the four labels."""
+    return labelled(typed_identifiers(wide), strict_periods, strict_areas)
 
 
 def long_rows(wide: DataFrame, header: WideHeader | None = None, strict_periods: bool = True,
-              keep_cell: bool = False, years: dict | None = None, carry: tuple = ()) -> DataFrame:
+              keep_cell: bool = False) -> DataFrame:
     """The classified long rows for the valid years (1880-2200).
 
     ``keep_cell`` keeps the raw text of each cell in a column ``cell`` for
-    decimal rounding and precision checks.  ``years`` overrides the set of
-    year columns (name -> year).  ``carry`` names extra wide columns copied
-    to every long row.
+    decimal rounding.
     """
-    header = header or inspect_header(wide)
-    year_columns = header.valid_year_columns() if years is None else years
+    years = (header or inspect_header(wide)).valid_year_columns()
+    rows = labelled(spread_for_expansion(typed_identifiers(wide, list(years))), strict_periods)
     ids = [vocab.LONG_NAMES.get(c, c) for c in ID_TYPES] + ["area_type", "period_type", "month_number", "quarter"]
-    ids += list(carry)
-    labelled = spread_for_expansion(wide.select(*_typed_ids(), *carry, *[F.col(c) for c in year_columns]))
-    labelled = (
-        labelled.withColumn("area_type", area_type_of("area_name"))
-        .withColumn("period_type", period_type_of("period_name", strict=strict_periods))
-        .withColumn("month_number", month_number_of("period_name").cast("int"))
-        .withColumn("quarter", quarter_of("period_name").cast("int"))
-    )
-    if not year_columns:
-        empty = labelled.select(*ids).where(F.lit(False))
-        return empty.withColumn("value", F.lit(None).cast("double")).withColumn("year", F.lit(None).cast("int")) \
-            .withColumn("cell", F.lit(None).cast("string")).select(*LONG_COLUMNS, *(["cell"] if keep_cell else []))
-    melted = _melt(labelled, ids, year_columns).withColumn("value", cell_value("cell"))
-    out = LONG_COLUMNS + (["cell"] if keep_cell else []) + list(carry)
-    return melted.select(*out)
+    melted = year_rows(rows, ids, years).withColumn("value", cell_value("cell"))
+    return melted.select(*LONG_COLUMNS, *(["cell"] if keep_cell else []))
 
 
 def wide_to_long(wide: DataFrame) -> DataFrame:

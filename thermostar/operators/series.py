@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from thermostar import vocab
 from thermostar.errors import HierarchyError
-from thermostar.operators.joins import join_small
 
 
 def annual_change_rows(rows: DataFrame) -> DataFrame:
@@ -144,7 +143,7 @@ def seasonal_cycle_by_country(rows: DataFrame, dim_time_period: DataFrame, first
     means = seasons.groupBy("m49_code", "period_code", F.col("period_name").alias("season")).agg(
         F.avg(F.col("value").cast("double")).alias("mean_change"), F.count(F.lit(1)).alias("n_values"))
     quarters = dim_time_period.select("period_code", "quarter")
-    out = join_small(means, quarters, "period_code", "left")
+    out = means.join(quarters, "period_code", "left")
     return out.select("m49_code", "period_code", "season", "quarter", "mean_change", "n_values")
 
 
@@ -181,7 +180,7 @@ def list_areas(dim_area: DataFrame) -> DataFrame:
     """Every area with its type and its parent's code and name."""
     parents = dim_area.select(F.col("area_key").alias("parent_area_key"),
                               F.col("m49_code").alias("parent_m49_code"), F.col("area_name").alias("parent_name"))
-    out = join_small(dim_area, parents, "parent_area_key", "left")
+    out = dim_area.join(parents, "parent_area_key", "left")
     return out.select("m49_code", "area_code", "area_name", "area_type", "parent_m49_code", "parent_name")
 
 
@@ -205,7 +204,7 @@ def area_ancestry(dim_area: DataFrame, max_depth: int | None = None) -> DataFram
         if rounds >= limit:
             raise HierarchyError("parent links form a cycle")
         up = links.select(F.col("_anc").alias("_next"), F.col("_next").alias("_after"), "_anc_name", "_anc_m49")
-        stepped = join_small(state, up, "_next", "left")
+        stepped = state.join(up, "_next", "left")
         moving = F.col("_anc_name").isNotNull()
         state = stepped.select(
             "area_key", "m49_code",
@@ -240,3 +239,36 @@ def warming_forecast(rows: DataFrame, horizon: int = 10, min_years: int = 2) ->
         "m49_code", "area_name", F.col("year").cast("int"),
         (F.col("intercept") + F.col("slope") * F.col("year")).alias("forecast_change"),
         (F.col("slope") * 10.0).alias("trend_per_decade"), "n_years")
+
+
+def area_rank_by_decade(rows: DataFrame, areas: DataFrame, members: DataFrame) -> DataFrame:
+    """Countries of each subregion ranked by their mean annual change per decade.
+
+    ``members`` has an m49_code per group_m49_code.  A decade has at most ten
+    annual values, so means are compared exactly as sums over a common
+    number of values, 2520.
+    """
+    known = areas.select("m49_code", "area_name", "area_type")
+    subregions = known.where("area_type = 'subregion'").select(F.col("m49_code").alias("group_m49_code"), F.col("area_name").alias("subregion"))
+    belongs = members.select("group_m49_code", "m49_code").distinct().join(subregions, "group_m49_code")
+    values = _country_annual(rows).where(F.col("value").isNotNull())
+    means = values.groupBy("m49_code", (F.floor(F.col("year") / 10) * 10).cast("int").alias("decade")).agg(
+        F.avg(F.col("value").cast("double")).alias("mean_change"),
+        (F.sum("value") * (F.lit(2520) / F.count(F.lit(1))).cast("int")).alias("_exact"))
+    order = Window.partitionBy("group_m49_code", "decade").orderBy(F.desc("_exact"))
+    return (means.join(belongs, "m49_code").join(known.select("m49_code", "area_name"), "m49_code")
+            .select(F.col("group_m49_code").alias("subregion_m49_code"), "subregion", "decade", F.rank().over(order).cast("int").alias("rank"),
+                    "m49_code", "area_name", "mean_change"))
+
+
+def group_reconciliation(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Each group's published annual change beside the mean of its members' values."""
+    annual = annual_change_rows(rows)
+    values = annual.where(F.col("value").isNotNull()).select("m49_code", "year", F.col("value").cast("double").alias("_value"))
+    means = (members.select("group_m49_code", "m49_code").distinct().join(values, "m49_code").groupBy("group_m49_code", "year")
+             .agg(F.avg("_value").alias("member_mean"), F.count("_value").alias("n_values")))
+    groups = members.select("group_m49_code").distinct()
+    published = annual.withColumnRenamed("m49_code", "group_m49_code").join(groups, "group_m49_code", "left_semi")
+    return published.join(means, ["group_m49_code", "year"], "left").select(
+        "group_m49_code", F.col("area_name").alias("group_name"), "year", F.col("value").alias("published_change"), "member_mean",
+        F.coalesce("n_values", F.lit(0)).cast("bigint").alias("n_values"))

@@ -28,11 +28,16 @@ accepted AS (
 accepted_arrivals AS (
     SELECT DISTINCT m49_code, months_code, element_code, batch_id, issued_at, received_at FROM accepted
 ),
+accepted_values AS (
+    SELECT *, list_transform([*COLUMNS('^Y(18[89]|19|20|21|2200)')],
+        lambda c: coalesce(TRY_CAST(c AS DECIMAL(10, 4)), -1000000)) AS ordered_values
+    FROM accepted
+),
 winners AS (
-    SELECT * EXCLUDE (rn, received_at) FROM (
+    SELECT * EXCLUDE (rn, received_at, ordered_values) FROM (
         SELECT *, row_number() OVER (PARTITION BY m49_code, months_code, element_code
-                                     ORDER BY issued_at DESC, batch_id DESC, received_at DESC) AS rn
-        FROM accepted)
+                                     ORDER BY issued_at DESC, batch_id DESC, received_at DESC, ordered_values DESC) AS rn
+        FROM accepted_values)
     WHERE rn = 1
 ),
 winner_cells AS (

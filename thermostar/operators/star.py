@@ -13,16 +13,15 @@ is therefore the staging id, and the fact needs no second ranking pass.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermostar.errors import ConflictError, HierarchyError, UnknownPeriodError
-from thermostar.functions import cell_decimal4, literal_map, parent_name_of
-from thermostar.operators.ids import dense_ranked, stored, with_dense_ids, with_dense_ids_sized
-from thermostar.operators.joins import join_small
-from thermostar.operators.reshape import classified_wide, long_rows
-from thermostar.operators.spread import spread_for_expansion
+from thermostar.functions import area_type_of, cell_decimal4, literal_map, parent_name_of
+from thermostar.operators.ids import dense_ranked, stored, with_dense_ids
+from thermostar.operators.reshape import labelled, long_rows, typed_identifiers, year_rows
 from thermostar.sources.header import WideHeader, inspect_header
 
 STAGING_ORDER = ["year", "area_code", "m49_code", "months_code", "element_code"]
@@ -40,6 +39,12 @@ STAR_COLUMNS = [
     "metric_code", "metric_name", "year", "value",
 ]
 
+AREA = ["area_code", "m49_code", "area_name"]
+PERIOD = ["months_code", "period_name"]
+METRIC = ["element_code", "element_name", "unit"]
+SERIES = ["m49_code", "months_code", "element_code"]
+
+
 def require_known_periods(classified: DataFrame, limit: int = 20) -> None:
     """Fail, with an explicit action, when a period name is unknown.
 
@@ -53,197 +58,237 @@ def require_known_periods(classified: DataFrame, limit: int = 20) -> None:
         raise UnknownPeriodError("unknown period names: " + names)
 
 
-def _raise_conflicts(df: DataFrame, rules: dict) -> None:
-    """Fail when a key maps to two rows.  ``rules`` maps a key column to the
-    columns that must be unique per key value; all rules are evaluated in
-    one pass over the (small, cached) dimension."""
-    checks = []
-    for key, described in rules.items():
-        per_key = df.groupBy(key).agg(F.count_distinct(F.struct(*described)).alias("_n"))
-        checks.append(per_key.where("_n > 1").select(F.lit(key).alias("_rule"), F.col(key).cast("string").alias("_key")))
-    bad = checks[0]
-    for c in checks[1:]:
-        bad = bad.unionByName(c)
-    found = bad.limit(5).collect()
-    if found:
-        raise ConflictError("conflicting descriptions: " + ", ".join(f"{r['_rule']}={r['_key']!r}" for r in found))
+@dataclass
+class Descriptions:
+    """The distinct areas, periods and metrics of the input, each with the
+    number of rows it describes, and the series that occur more than once."""
+
+    areas: DataFrame
+    periods: DataFrame
+    metrics: DataFrame
+    repeated: DataFrame
+
+
+def describe(rows: DataFrame, per_series: int = 1) -> Descriptions:
+    """Collect the descriptions in one scan of the identifier columns.
+
+    Grouping sets count all four kinds of key together.  Series that occur
+    at most ``per_series`` times are dropped, so the stored result has a row
+    per area, period and metric, and one per repeated series.
+    """
+    columns = list(dict.fromkeys([*AREA, *PERIOD, *METRIC]))
+    sets = {"area": AREA, "period": PERIOD, "metric": METRIC, "series": SERIES}
+    marks = {kind: sum(1 << i for i, c in enumerate(reversed(columns)) if c not in keys) for kind, keys in sets.items()}
+    counted = (rows.groupingSets([[F.col(c) for c in keys] for keys in sets.values()], *[F.col(c) for c in columns])
+               .agg(F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("n_rows"))
+               .where((F.col("_set") != marks["series"]) | (F.col("n_rows") > per_series)))
+    found = stored(labelled(counted), "descriptions")
+
+    def kind(name: str, extra: list) -> DataFrame:
+        return found.where(F.col("_set") == marks[name]).select(*sets[name], *extra, "n_rows")
+
+    return Descriptions(kind("area", ["area_type"]), kind("period", ["period_type", "month_number", "quarter"]),
+                        kind("metric", []), kind("series", []))
+
+
+def _identifiers(wide: DataFrame, header: WideHeader) -> DataFrame:
+    """Identifiers of the rows that a load would keep: none without a valid year."""
+    return typed_identifiers(wide).where(F.lit(bool(header.valid_year_columns())))
+
+
+def _twice(rows: DataFrame, key: str, what: str) -> DataFrame:
+    """The values of ``key`` that have two descriptions, as (what, value)."""
+    return (rows.groupBy(key).count().where("count > 1")
+            .select(F.lit(what).alias("what"), F.col(key).cast("string").alias("value")))
+
+
+def key_problems(found: Descriptions) -> list:
+    """Codes and names that do not identify one description, and missing
+    codes, as (what, value); at most ten.  Without any, each dimension has
+    one row per natural key and every fact finds exactly one of each."""
+    named = found.periods.select("period_name", "months_code"), found.metrics.select("element_name", "element_code").distinct()
+    parts = [
+        _twice(found.areas, "m49_code", "m49 code with two descriptions"),
+        _twice(found.periods, "months_code", "period code with two names"),
+        _twice(named[0], "period_name", "period name with two codes"),
+        _twice(found.metrics, "element_code", "metric code with two descriptions"),
+        _twice(named[1], "element_name", "metric name with two codes"),
+    ]
+    for rows, key in ((found.areas, "m49_code"), (found.periods, "months_code"), (found.metrics, "element_code")):
+        parts.append(rows.where(F.col(key).isNull()).select(F.lit(f"missing {key}").alias("what"), F.lit(None).cast("string").alias("value")))
+    return reduce(DataFrame.unionByName, parts).limit(10).collect()
+
+
+def require_consistent(found: Descriptions, series: bool = True) -> None:
+    """Fail on an unknown period, on a code or name with two descriptions,
+    on an ambiguous hierarchy and, with ``series``, on a repeated series."""
+    require_known_periods(found.periods)
+    require_hierarchy(found.areas)
+    problems = [(r["what"], r["value"]) for r in key_problems(found) if not r["what"].startswith("missing")]
+    if series:
+        problems += [("repeated series", " / ".join(str(r[c]) for c in SERIES)) for r in found.repeated.limit(5).collect()]
+    if problems:
+        raise ConflictError("conflicting rows: " + "; ".join(f"{what} {value!r}" for what, value in problems))
 
 
-def _dimension_source(wide: DataFrame, header: WideHeader, classified: DataFrame | None) -> DataFrame:
-    cw = classified if classified is not None else classified_wide(wide, strict_periods=False)
-    if not header.valid_year_columns():
-        cw = cw.where(F.lit(False))
-    return cw
+def require_hierarchy(areas: DataFrame) -> None:
+    """Fail on two world-typed areas, or two continents of a name that a
+    subregion refers to."""
+    worlds = areas.where(F.col("area_type") == "world").select(F.lit("two areas are typed world").alias("what"))
+    named = (areas.where(F.col("area_type") == "continent").groupBy(F.col("area_name").alias("_parent")).count().where("count > 1")
+             .join(areas.where(F.col("area_type") == "subregion").select(parent_name_of("area_name", "area_type").alias("_parent")),
+                   "_parent", "left_semi").select(F.concat(F.lit("continent name matches two rows: "), "_parent").alias("what")))
+    found = [r["what"] for r in worlds.limit(2).unionByName(named.limit(5)).collect()]
+    if len([w for w in found if w.startswith("two")]) > 1 or any(w.startswith("continent") for w in found):
+        raise HierarchyError(found[-1])
 
 
-def build_dim_area(cw: DataFrame, strict: bool = True) -> DataFrame:
+def build_dim_area(areas: DataFrame) -> DataFrame:
     """Distinct areas with dense keys (by area_code, m49_code) and parents.
 
     A continent points at the single world-typed row; a subregion points at
     the continent-typed row named by the vocabulary for its unstripped name.
     """
-    raw = cw.select("area_code", "m49_code", "area_name", "area_type").distinct()
-    keyed, _ = with_dense_ids_sized(raw, ["area_code", "m49_code", "area_name", "area_type"], "area_key")
-    if strict:
-        _raise_conflicts(keyed, {"m49_code": ["area_code", "area_name", "area_type"]})
-    return link_parents(keyed)
+    order = ["area_code", "m49_code", "area_name", "area_type"]
+    keyed = with_dense_ids(areas.select(*order).distinct(), order, "area_key", id_type="int")
+    require_hierarchy(keyed)
+    return stored(link_parents(keyed), "dim-area")
 
 
 def link_parents(keyed: DataFrame) -> DataFrame:
     """Set parent_area_key on keyed areas (see ``build_dim_area``)."""
-    worlds = keyed.where(F.col("area_type") == "world").select("area_key").limit(2).collect()
-    if len(worlds) > 1:
-        raise HierarchyError("two areas are typed world")
-    world_key = worlds[0]["area_key"] if worlds else None
-    continents = keyed.where(F.col("area_type") == "continent").select(
-        F.col("area_name").alias("_parent_name"), F.col("area_key").alias("_parent_key"))
-    wanted = keyed.where(F.col("area_type") == "subregion").select(
-        parent_name_of("area_name", "area_type").alias("_parent_name")).where(F.col("_parent_name").isNotNull())
-    ambiguous = (continents.groupBy("_parent_name").count().where("count > 1")
-                 .join(wanted.distinct(), "_parent_name", "left_semi").limit(5).collect())
-    if ambiguous:
-        raise HierarchyError("continent name matches two rows: " + ", ".join(r["_parent_name"] for r in ambiguous))
-    with_name = keyed.withColumn(
-        "_parent_name", F.when(F.col("area_type") == "subregion", parent_name_of("area_name", "area_type")))
-    linked = join_small(with_name, continents, "_parent_name", "left")
-    parent = (F.when(F.col("area_type") == "continent", F.lit(world_key).cast("int"))
-              .when(F.col("area_type") == "subregion", F.col("_parent_key")))
-    return linked.withColumn("parent_area_key", parent.cast("int")).select(*DIM_AREA_COLUMNS)
-
-
-def build_dim_time_period(cw: DataFrame, strict: bool = True) -> DataFrame:
+    of_type = F.col("area_type")
+    parents = keyed.where(of_type.isin("world", "continent")).select(
+        F.when(of_type == "world", "").otherwise(F.col("area_name")).alias("_parent_name"), F.col("area_key").alias("parent_area_key"))
+    wanted = F.when(of_type == "continent", "").when(of_type == "subregion", parent_name_of("area_name", "area_type"))
+    # Two continents of one name are allowed as long as no subregion refers to it.
+    return (keyed.drop("parent_area_key").withColumn("_parent_name", wanted).join(parents, "_parent_name", "left")
+            .select(*DIM_AREA_COLUMNS))
+
+
+def _ranked_vocabulary(rows: DataFrame, order: list, key: str) -> DataFrame:
+    """Keys 1..n for periods or metrics.  Their names come from a fixed
+    vocabulary, so one task can rank them."""
+    return stored(rows.select(*order).distinct().withColumn(key, F.row_number().over(Window.orderBy(*order))), key)
+
+
+def build_dim_time_period(periods: DataFrame) -> DataFrame:
     """Distinct periods (NULLs compare equal) keyed 1..n by period_code."""
-    raw = cw.select(F.col("months_code").alias("period_code"), "period_name", "period_type",
-                    "month_number", "quarter").distinct()
-    keyed, _ = with_dense_ids_sized(raw, ["period_code", "period_name", "period_type", "month_number", "quarter"],
-                                    "period_key")
-    require_known_periods(keyed)
-    if strict:
-        _raise_conflicts(keyed, {"period_code": ["period_name"], "period_name": ["period_code"]})
+    order = ["period_code", "period_name", "period_type", "month_number", "quarter"]
+    require_known_periods(periods)
+    keyed = _ranked_vocabulary(periods.withColumnRenamed("months_code", "period_code"), order, "period_key")
     return keyed.select(*DIM_PERIOD_COLUMNS)
 
 
-def build_dim_metric(cw: DataFrame, strict: bool = True) -> DataFrame:
+def build_dim_metric(metrics: DataFrame) -> DataFrame:
     """Distinct elements keyed 1..n by metric_code."""
-    raw = cw.select(F.col("element_code").alias("metric_code"), F.col("element_name").alias("metric_name"),
-                    "unit").distinct()
-    keyed, _ = with_dense_ids_sized(raw, ["metric_code", "metric_name", "unit"], "metric_key")
-    if strict:
-        _raise_conflicts(keyed, {"metric_code": ["metric_name", "unit"], "metric_name": ["metric_code"]})
-    return keyed.select(*DIM_METRIC_COLUMNS)
+    named = metrics.select(F.col("element_code").alias("metric_code"), F.col("element_name").alias("metric_name"), "unit")
+    return _ranked_vocabulary(named, ["metric_code", "metric_name", "unit"], "metric_key").select(*DIM_METRIC_COLUMNS)
 
 
-WIDE_ORDER = ["area_code", "m49_code", "months_code", "element_code", "area", "months", "element", "unit"]
+WIDE_ORDER = ["area_code", "m49_code", "months_code", "element_code", "area_name", "period_name", "element_name", "unit"]
 
 
-def staged_rows(wide: DataFrame, header: WideHeader) -> DataFrame:
-    return staged_rows_with_ranks(wide, header)[0]
+@dataclass
+class RankedWide:
+    """Wide rows with long names and a dense rank, from which the ids of all
+    their long rows follow.
+
+    Every wide row yields exactly one long row per valid year, and ids run
+    year by year.  So with ``width`` wide rows, the row of rank r has the id
+    k * width + r in the k-th valid year.  Only the wide rows are ranked and
+    stored; long rows are a projection of them and are never shuffled.
+    """
 
+    rows: DataFrame
+    width: int
+    years: dict
 
-def staged_rows_with_ranks(wide: DataFrame, header: WideHeader) -> tuple[DataFrame, DataFrame]:
-    """Long rows with the rounded staging value and dense ids.
+    def in_years(self, columns: list, value: str, id_col: str, rows: DataFrame | None = None, strict: bool = True) -> DataFrame:
+        """``columns`` with one row per valid year: the id, the year and the value at 4 decimals."""
+        order = {y: i for i, y in enumerate(sorted(self.years.values()))} or {0: 0}
+        index = F.try_element_at(literal_map(order), F.col("year"))
+        long = year_rows(rows if rows is not None else self.rows, [*columns, "_wide_rank"], self.years)
+        return (long.withColumn(id_col, (index.cast("bigint") * F.lit(self.width) + F.col("_wide_rank")).cast("bigint"))
+                .withColumn(value, cell_decimal4("cell", strict)).drop("cell", "_wide_rank"))
 
-    Keeps every long column plus ``value4``, the cell text rounded to
-    decimal(10,4) (NULL when missing or when it does not fit).
 
-    The long rows are a full grid: every wide row yields exactly one row
-    per valid year column, and staging ids run year by year.  So with W
-    wide rows and r the dense rank of a wide row by (area_code, m49_code,
-    months_code, element_code), the id of its row for the k-th valid year
-    (0-based) is k * W + r.  Only the wide rows are ranked (one distributed
-    pass over 1/64 of the data, see ``dense_ranked``); the long rows are a
-    narrow projection of them and are never shuffled.  They are stored once
-    under the checkpoint directory, since checks, staging and fact all scan
-    them.
-    """
-    years = sorted(header.valid_year_columns().values())
-    ranked, width = dense_ranked(wide, WIDE_ORDER, "_wide_rank")
-    ranks = ranked.select("_wide_rank")
-    long = long_rows(ranked, header, strict_periods=False, keep_cell=True, carry=("_wide_rank",))
-    index = F.try_element_at(literal_map({y: i for i, y in enumerate(years)}), F.col("year"))
-    long = long.withColumn("id", (index.cast("bigint") * F.lit(width) + F.col("_wide_rank")).cast("bigint"))
-    rows = stored(long.withColumn("value4", cell_decimal4("cell")).drop("cell", "_wide_rank"), "long-rows")
-    return rows, ranks
+def rank_wide(wide: DataFrame, header: WideHeader) -> RankedWide:
+    years = header.valid_year_columns()
+    typed = typed_identifiers(wide, list(years))
+    return RankedWide(*dense_ranked(typed, WIDE_ORDER, "_wide_rank"), years)
+
 
+def staging_of(ranked: RankedWide, strict: bool = True) -> DataFrame:
+    """The staging rows.  With ``strict`` a cell that is neither missing nor
+    a number that fits fails the query; otherwise it becomes NULL."""
+    described = [c for c in STAGING_COLUMNS if c not in ("id", "year", "value")]
+    return ranked.in_years(described, "value", "id", strict=strict).select(*STAGING_COLUMNS)
 
-def staging_from(base: DataFrame) -> DataFrame:
-    return base.select(*[F.col("value4").alias("value") if c == "value" else F.col(c) for c in STAGING_COLUMNS])
+
+def with_keys(rows: DataFrame, dim_area: DataFrame, dim_time_period: DataFrame, dim_metric: DataFrame) -> DataFrame:
+    """``rows`` with the surrogate keys of their area, period and metric."""
+    return (rows.join(dim_area.select("m49_code", "area_key"), "m49_code")
+            .join(dim_time_period.select(F.col("period_code").alias("months_code"), "period_key"), "months_code")
+            .join(dim_metric.select(F.col("metric_code").alias("element_code"), "metric_key"), "element_code"))
 
 
 @dataclass
 class Star:
-    """Every table of one load, as DataFrames.  ``header`` is None when the
-    star was built from long rows rather than from a wide file."""
+    """Every table of one load, as DataFrames.
+
+    A star built from a wide file also keeps the ranked wide rows, with and
+    without keys, and the repeated series.  Most checks count on these, at
+    1/64 of the long rows.
+    """
 
     header: WideHeader | None
-    base: DataFrame            # long rows with id and value4
     staging: DataFrame
     dim_area: DataFrame
     dim_time_period: DataFrame
     dim_metric: DataFrame
     fact: DataFrame
-    fact_ids_from_staging: bool = False   # fact rows are staging rows 1:1, fact_id = id
-    wide_ranks: DataFrame | None = None   # ranks r behind staging ids k * W + r, when ids are arithmetic
+    ranked: RankedWide | None = None
+    keyed: DataFrame | None = None        # wide rows with keys; None when a dimension repeats a natural key
+    repeated: DataFrame | None = None     # series on more than one wide row
+    unrounded: DataFrame | None = None    # staging rows from long rows, with the value before rounding as ``given``
 
     def star_rows(self) -> DataFrame:
         return star_rows(self.fact, self.dim_area, self.dim_time_period, self.dim_metric)
 
 
-def _keys_one_to_one(dim: DataFrame, key: str) -> bool:
-    return not dim.groupBy(key).count().where("count > 1").limit(1).collect()
-
-
-def build_fact(base: DataFrame, dim_area: DataFrame, dim_time_period: DataFrame, dim_metric: DataFrame,
-               reuse_ids: bool) -> DataFrame:
-    """Swap natural keys for surrogate keys; NULL values are kept."""
-    area_keys = dim_area.select("m49_code", "area_key")
-    period_keys = dim_time_period.select(F.col("period_code").alias("months_code"), "period_key")
-    metric_keys = dim_metric.select(F.col("metric_code").alias("element_code"), "metric_key")
-    joined = join_small(base.select("id", "m49_code", "months_code", "element_code", "year", "value4"),
-                        area_keys, "m49_code")
-    joined = join_small(joined, period_keys, "months_code")
-    joined = join_small(joined, metric_keys, "element_code")
-    joined = joined.withColumnRenamed("value4", "value")
-    if reuse_ids:
-        return joined.withColumn("fact_id", F.col("id")).select(*FACT_COLUMNS)
-    ranked = with_dense_ids(joined.drop("id"), ["year", "area_key", "period_key", "metric_key"], "fact_id")
-    return ranked.select(*FACT_COLUMNS)
-
-
 def build_star(wide: DataFrame, strict: bool = True, header: WideHeader | None = None) -> Star:
     """Build staging, dimensions and fact from a wide frame.
 
-    ``strict`` raises on conflicting descriptions (one m49 code with two
-    names, one period code with two names ...).  Without it the tables are
+    ``strict`` fails on a repeated series, on conflicting descriptions (one
+    m49 code with two names, one period code with two names ...) and, when
+    rows are read, on a cell that does not fit.  Without it the tables are
     built as a load would write them, so integrity checks can count the
-    problems instead.  Unknown period names always fail.
+    problems instead.  Unknown period names and an ambiguous hierarchy
+    always fail.
     """
     header = header or inspect_header(wide)
-    cw = _dimension_source(wide, header, None)
-    dim_time_period = build_dim_time_period(cw, strict)
-    dim_area = build_dim_area(cw, strict)
-    dim_metric = build_dim_metric(cw, strict)
-    base, ranks = staged_rows_with_ranks(wide, header)
-    staging = staging_from(base)
-    reuse = strict or (
-        _keys_one_to_one(dim_area, "m49_code")
-        and _keys_one_to_one(dim_time_period, "period_code")
-        and _keys_one_to_one(dim_metric, "metric_code")
-        and base.where(F.col("m49_code").isNull() | F.col("months_code").isNull()
-                       | F.col("element_code").isNull()).limit(1).count() == 0
-    )
-    fact = build_fact(base, dim_area, dim_time_period, dim_metric, reuse)
-    return Star(header, base, staging, dim_area, dim_time_period, dim_metric, fact, reuse, ranks)
+    found = describe(_identifiers(wide, header))
+    if strict:
+        require_consistent(found)
+    dim_time_period = build_dim_time_period(found.periods)
+    dim_area, dim_metric = build_dim_area(found.areas), build_dim_metric(found.metrics)
+    ranked = rank_wide(wide, header)
+    keyed = with_keys(ranked.rows, dim_area, dim_time_period, dim_metric)
+    keys = ["area_key", "period_key", "metric_key"]
+    one_to_one = not key_problems(found)
+    fact = ranked.in_years(keys, "value", "fact_id", keyed, strict)
+    if not one_to_one:
+        fact = with_dense_ids(fact.drop("fact_id"), ["year", *keys, "value"], "fact_id")
+    return Star(header, staging_of(ranked, strict), dim_area, dim_time_period, dim_metric, fact.select(*FACT_COLUMNS),
+                ranked, keyed if one_to_one else None, found.repeated)
 
 
 def star_rows(fact: DataFrame, dim_area: DataFrame, dim_time_period: DataFrame, dim_metric: DataFrame) -> DataFrame:
-    """Every fact joined to its three dimensions (dimensions broadcast
-    behind a size check); NULL values are kept."""
-    rows = join_small(fact, dim_area.select("area_key", "m49_code", "area_name", "area_type"), "area_key")
-    rows = join_small(rows, dim_time_period.select("period_key", "period_code", "period_name", "period_type"),
-                      "period_key")
-    rows = join_small(rows, dim_metric.select("metric_key", "metric_code", "metric_name"), "metric_key")
-    return rows.select(*STAR_COLUMNS)
+    """Every fact joined to its three dimensions; NULL values are kept."""
+    return (fact.join(dim_area.select("area_key", "m49_code", "area_name", "area_type"), "area_key")
+            .join(dim_time_period.select("period_key", "period_code", "period_name", "period_type"), "period_key")
+            .join(dim_metric.select("metric_key", "metric_code", "metric_name"), "metric_key").select(*STAR_COLUMNS))
 
 
 LONG_INPUT_COLUMNS = [
@@ -252,32 +297,27 @@ LONG_INPUT_COLUMNS = [
 ]
 
 
-def build_star_from_long(long: DataFrame, strict: bool = True) -> Star:
+def build_star_from_long(long: DataFrame) -> Star:
     """Build the star from already reshaped, classified long rows.
 
     The staging value is the double rounded to 4 places, ties away from
     zero (Spark's decimal cast reads the double's shortest decimal text, so
-    1.00185 gives 1.0019).  Repeated rows are kept, so the integrity checks
-    see them and reject the load.
+    1.00185 gives 1.0019).  Repeated rows and values that do not fit are
+    kept, so the integrity checks see them and reject the load.
     """
     missing = [c for c in LONG_INPUT_COLUMNS if c not in long.columns]
     if missing:
         raise ConflictError("long rows lack columns: " + ", ".join(missing))
-    dim_time_period = build_dim_time_period(long, strict)
-    dim_area = build_dim_area(long, strict)
-    dim_metric = build_dim_metric(long, strict)
-    staged = spread_for_expansion(long.select(*LONG_INPUT_COLUMNS))
-    staged = staged.withColumn("value4", F.col("value").try_cast("decimal(10,4)"))
-    base = with_dense_ids(staged, STAGING_ORDER, "id")
-    reuse = strict or (
-        _keys_one_to_one(dim_area, "m49_code")
-        and _keys_one_to_one(dim_time_period, "period_code")
-        and _keys_one_to_one(dim_metric, "metric_code")
-        and base.where(F.col("m49_code").isNull() | F.col("months_code").isNull()
-                       | F.col("element_code").isNull()).limit(1).count() == 0
-    )
-    fact = build_fact(base, dim_area, dim_time_period, dim_metric, reuse)
-    return Star(None, base, staging_from(base), dim_area, dim_time_period, dim_metric, fact, reuse)
+    found = describe(long.select(*dict.fromkeys([*AREA, *PERIOD, *METRIC])))
+    dim_time_period = build_dim_time_period(found.periods)
+    dim_area, dim_metric = build_dim_area(found.areas), build_dim_metric(found.metrics)
+    unrounded = (with_dense_ids(long.select(*LONG_INPUT_COLUMNS), STAGING_ORDER, "id").withColumnRenamed("value", "given")
+                 .withColumn("value", F.col("given").try_cast("decimal(10,4)")))
+    staging = unrounded.select(*STAGING_COLUMNS)
+    fact = with_keys(staging, dim_area, dim_time_period, dim_metric).withColumnRenamed("id", "fact_id")
+    if key_problems(found):
+        fact = with_dense_ids(fact.drop("fact_id"), ["year", "area_key", "period_key", "metric_key", "value"], "fact_id")
+    return Star(None, staging, dim_area, dim_time_period, dim_metric, fact.select(*FACT_COLUMNS), unrounded=unrounded)
 
 
 def extend_dim_area(dim_area: DataFrame, areas: DataFrame) -> DataFrame:
@@ -285,81 +325,38 @@ def extend_dim_area(dim_area: DataFrame, areas: DataFrame) -> DataFrame:
     in the dimension.  Existing keys never change; new areas get the keys
     after the current maximum, in (area_code, m49_code) order, and every
     parent link is recomputed over the extended set."""
-    from thermostar.functions import area_type_of
-
-    known = dim_area.select("m49_code")
-    fresh = (areas.select("area_code", "m49_code", "area_name").distinct()
-             .join(known, "m49_code", "left_anti")
+    fresh = (areas.select(*AREA).distinct().join(dim_area.select("m49_code"), "m49_code", "left_anti")
              .withColumn("area_type", area_type_of("area_name")))
-    top = dim_area.agg(F.max("area_key")).collect()[0][0] or 0
-    ranked, _ = with_dense_ids_sized(fresh, ["area_code", "m49_code", "area_name", "area_type"], "_rank")
-    added = ranked.withColumn("area_key", (F.col("_rank") + F.lit(top)).cast("int")).drop("_rank")
-    cols = ["area_key", "area_code", "m49_code", "area_name", "area_type"]
-    return link_parents(dim_area.select(*cols).unionByName(added.select(*cols)))
-
-
-def require_star_keys(cw: DataFrame) -> None:
-    """The conditions under which the star can be built with dimensions of
-    one row per natural key, checked in one job over the classified wide
-    identifiers: unknown periods, an m49 code with two descriptions, a
-    period code with two names or a name with two codes, a metric code with
-    two descriptions or a name with two codes, two world-typed areas, and a
-    subregion whose continent name matches two continent rows."""
-    require_known_periods(cw.select("period_name", "period_type").distinct())
-    checks = {
-        "m49 code with two names or types": cw.groupBy("m49_code").agg(
-            F.count_distinct(F.struct("area_code", "area_name", "area_type")).alias("_n")),
-        "period code with two names": cw.groupBy("months_code").agg(
-            F.count_distinct(F.struct("period_name")).alias("_n")),
-        "period name with two codes": cw.groupBy("period_name").agg(
-            F.count_distinct(F.struct("months_code")).alias("_n")),
-        "metric code with two names or units": cw.groupBy("element_code").agg(
-            F.count_distinct(F.struct("element_name", "unit")).alias("_n")),
-        "metric name with two codes": cw.groupBy("element_name").agg(
-            F.count_distinct(F.struct("element_code")).alias("_n")),
-        "two areas are typed world": cw.where(F.col("area_type") == "world").agg(
-            F.count_distinct(F.struct("area_code", "m49_code", "area_name")).alias("_n")),
-        "continent name matches two rows": cw.where(F.col("area_type") == "continent")
-        .groupBy(F.col("area_name").alias("_parent_name"))
-        .agg(F.count_distinct(F.struct("area_code", "m49_code")).alias("_n"))
-        .join(cw.where(F.col("area_type") == "subregion")
-              .select(parent_name_of("area_name", "area_type").alias("_parent_name")).distinct(),
-              "_parent_name", "left_semi"),
-    }
-    parts = [df.where("_n > 1").select(F.lit(what).alias("_what")).limit(1) for what, df in checks.items()]
-    found = parts[0]
-    for p in parts[1:]:
-        found = found.unionByName(p)
-    problems = sorted({r["_what"] for r in found.collect()})
-    for hierarchy in ("two areas are typed world", "continent name matches two rows"):
-        if hierarchy in problems:
-            raise HierarchyError(hierarchy)
-    if problems:
-        raise ConflictError("conflicting descriptions: " + "; ".join(problems))
+    top = dim_area.agg(F.max("area_key")).first()[0] or 0
+    order = [*AREA, "area_type"]
+    added = with_dense_ids(fresh.select(*order), order, "area_key").withColumn("area_key", (F.col("area_key") + top).cast("int"))
+    every = dim_area.drop("parent_area_key").unionByName(added)
+    require_hierarchy(every)
+    return link_parents(every)
 
 
 def long_star_rows(wide: DataFrame, header: WideHeader | None = None) -> DataFrame:
     """Star rows computed from the long rows, without building keys.
 
     Joining the fact to dimensions that hold one row per natural key gives
-    back each long row's own descriptions, so once ``require_star_keys``
-    holds, the star rows are the long rows with the stored (rounded) value.
-    This skips the id ranking and three joins for read-only analyses; the
-    warehouse load still builds and stores the keyed star.
+    back each long row's own descriptions, so once the descriptions are
+    known to be consistent, the star rows are the long rows with the stored
+    (rounded) value.  This skips the id ranking and three joins for
+    read-only analyses; the warehouse load still builds and stores the keyed
+    star.  A cell that does not fit fails the query that reads it.
     """
     header = header or inspect_header(wide)
-    require_star_keys(_dimension_source(wide, header, None))
+    require_consistent(describe(_identifiers(wide, header)))
     long = long_rows(wide, header, strict_periods=False, keep_cell=True)
     return long.select(
         "m49_code", "area_name", "area_type", F.col("months_code").alias("period_code"), "period_name",
         "period_type", F.col("element_code").alias("metric_code"), F.col("element_name").alias("metric_name"),
-        "year", cell_decimal4("cell").alias("value"))
+        "year", cell_decimal4("cell", strict=True).alias("value"))
 
 
-def build_dimensions(wide: DataFrame, strict: bool = True, header: WideHeader | None = None):
+def build_dimensions(wide: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three dimensions alone, without staging or fact rows:
     (dim_area, dim_time_period, dim_metric)."""
-    header = header or inspect_header(wide)
-    cw = _dimension_source(wide, header, None)
-    dim_time_period = build_dim_time_period(cw, strict)
-    return build_dim_area(cw, strict), dim_time_period, build_dim_metric(cw, strict)
+    found = describe(_identifiers(wide, inspect_header(wide)))
+    require_consistent(found, series=False)
+    return build_dim_area(found.areas), build_dim_time_period(found.periods), build_dim_metric(found.metrics)

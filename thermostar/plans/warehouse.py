@@ -19,16 +19,26 @@ from __future__ import annotations
 from functools import reduce
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermostar.errors import IntegrityError
+from thermostar.errors import ConflictError, IntegrityError
 from thermostar.operators import reports
 from thermostar.operators.checks import integrity_report, violations_of
-from thermostar.operators.star import Star, build_star, build_star_from_long, star_rows
+from thermostar.operators.ids import with_dense_ids
+from thermostar.operators.star import (
+    FACT_COLUMNS,
+    Star,
+    build_star,
+    build_star_from_long,
+    extend_dim_area,
+    star_rows,
+    with_keys,
+)
 from thermostar.session import warehouse_root
 from thermostar.sinks.clustered import clustered_fact
 from thermostar.sinks.store import WarehouseStore, Written, new_version
+from thermostar.sources.header import inspect_header
 from thermostar.sources.tables import extract_sources, source_counts
 
 STAT_LABELS = [
@@ -143,23 +153,28 @@ def full_load(spark: SparkSession, data_dir: str, store: WarehouseStore | None =
     """
     store = store or default_store(spark)
     sources = extract_sources(spark, data_dir)
+    return load_sources(sources, store, after_write)
+
+
+def load_sources(sources: dict, store: WarehouseStore, after_write: AfterWrite | None = None) -> DataFrame:
+    """Load the main table of ``sources``; the lookups beside it are counted."""
     source_counts(sources).collect()
-    star = build_star(sources["main"], strict=False)
-    return load_star(star, store, after_write)
+    return load_star(build_star(sources["main"], strict=False), store, after_write)
 
 
 def load_from_long(long: DataFrame, store: WarehouseStore | None = None,
                    after_write: AfterWrite | None = None) -> DataFrame:
     """Load already reshaped long rows (the output of ``wide_to_long``)."""
     store = store or default_store(long.sparkSession)
-    return load_star(build_star_from_long(long, strict=False), store, after_write)
+    return load_star(build_star_from_long(long), store, after_write)
 
 
 def refresh_analytics(store: WarehouseStore) -> DataFrame:
     """Recompute the three reports from the committed star and publish them
     together in one commit; returns their row counts, read back."""
     spark = store.spark
-    tables = {k: store.read(TABLE_NAMES[k]) for k in ["fact", "dim_area", "dim_time_period", "dim_metric"]}
+    committed = store.snapshot()
+    tables = {k: committed[TABLE_NAMES[k]] for k in ["fact", "dim_area", "dim_time_period", "dim_metric"]}
     version = new_version()
     written = write_reports(store, version, tables["fact"], tables["dim_area"], tables["dim_time_period"],
                             tables["dim_metric"])
@@ -171,12 +186,70 @@ def refresh_analytics(store: WarehouseStore) -> DataFrame:
 
 def written_table_counts(store: WarehouseStore) -> DataFrame:
     """(namespace, table_name, row_count) of every committed table, read back."""
-    spark = store.spark
-    manifest = store.manifest()
-    parts = []
-    for key in TABLE_NAMES.values():
-        w = manifest[key]
-        ns, table = key.split(".", 1)
-        parts.append(spark.read.parquet(w.path).agg(F.count(F.lit(1)).alias("row_count"))
+    committed, parts = store.snapshot(), []
+    for name in TABLE_NAMES.values():
+        ns, table = name.split(".", 1)
+        parts.append(committed[name].agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(ns).alias("namespace"), F.lit(table).alias("table_name"), "row_count"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def write_clustered(star: Star, store: WarehouseStore) -> DataFrame:
+    """Store the fact by year and area, and the reports in reading order;
+    returns the fact as read back."""
+    version = new_version()
+    fact = store.write(version, TABLE_NAMES["fact"], clustered_fact(star.fact, ranged=True), partition_by=["year"])
+    back = store.spark.read.parquet(fact.path)
+    store.commit([fact, *write_reports(store, version, back, star.dim_area, star.dim_time_period, star.dim_metric)])
+    return back
+
+
+def add_year(wide: DataFrame, store: WarehouseStore) -> DataFrame:
+    """Add a wide file of new years to a loaded warehouse; returns the facts added.
+
+    Stored dimension rows keep their keys and stored facts stay as they are:
+    the new facts become further parts of the fact and staging tables.  The
+    load changes nothing if a series and year is repeated or already stored,
+    if a code comes with other attributes than those stored, or for any
+    reason that a full load fails.
+    """
+    header, committed = inspect_header(wide), store.snapshot()
+    old = {k: committed[TABLE_NAMES[k]] for k in ("staging", "dim_area", "dim_time_period", "dim_metric", "fact")}
+    star = build_star(wide, strict=False, header=header)
+    validate(star)
+    dim_area = extend_dim_area(old["dim_area"], star.dim_area)
+    dim_time_period = _extended(old["dim_time_period"], star.dim_time_period, "period_key", "period_code")
+    dim_metric = _extended(old["dim_metric"], star.dim_metric, "metric_key", "metric_code")
+    for new, kept in ((star.dim_area, dim_area), (star.dim_time_period, dim_time_period), (star.dim_metric, dim_metric)):
+        described = [c for c in new.columns if not c.endswith("_key")]
+        other = new.select(*described).exceptAll(kept.select(*described)).limit(5).collect()
+        if other:
+            raise ConflictError("codes with other attributes than those loaded: " + "; ".join(map(str, other)))
+    keys = ["area_key", "period_key", "metric_key"]
+    rows = with_keys(star.staging, dim_area, dim_time_period, dim_metric).select("year", *keys, "value")
+    stored_years = old["fact"].where(F.col("year").isin(list(header.valid_year_columns().values())))
+    again = rows.join(stored_years, ["year", *keys], "left_semi").limit(5).collect()
+    if again:
+        raise ConflictError("series and years that are already loaded: " + "; ".join(map(str, again)))
+    first = {k: old[k].agg(F.max(c)).first()[0] or 0 for k, c in (("fact", "fact_id"), ("staging", "id"))}
+    facts = with_dense_ids(rows, ["year", *keys], "fact_id").withColumn("fact_id", F.col("fact_id") + first["fact"])
+    staging = star.staging.withColumn("id", F.col("id") + first["staging"])
+    version = new_version()
+    added = [store.write(version, TABLE_NAMES["staging"], staging),
+             store.write(version, TABLE_NAMES["fact"], clustered_fact(facts.select(*FACT_COLUMNS), ranged=True), partition_by=["year"])]
+    written = [store.write(version, TABLE_NAMES[k], df) for k, df in
+               (("dim_area", dim_area), ("dim_time_period", dim_time_period), ("dim_metric", dim_metric))]
+    new_facts = store.spark.read.parquet(added[1].path)
+    every = old["fact"].unionByName(new_facts)
+    dims = [store.spark.read.parquet(w.path) for w in written]
+    store.commit([*written, *write_reports(store, version, every, *dims)], added)
+    return new_facts.select(*FACT_COLUMNS)
+
+
+def _extended(dim: DataFrame, fresh: DataFrame, key: str, code: str) -> DataFrame:
+    """``dim`` with the rows of ``fresh`` whose code it lacks, keyed after its largest key."""
+    top = dim.agg(F.max(key)).first()[0] or 0
+    new = fresh.join(dim.select(code), code, "left_anti")
+    # A key's place among the new ones; periods and metrics are few.
+    place = F.row_number().over(Window.orderBy(key)) + F.lit(top)
+    return dim.unionByName(new.withColumn(key, place.cast("int")).select(*dim.columns))

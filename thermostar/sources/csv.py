@@ -7,6 +7,7 @@ keeps its leading zeros and apostrophe.
 """
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,25 +59,28 @@ def read_wide_csv(spark: SparkSession, path: str, multiline: bool = False) -> Da
     return raw.select(*cols)
 
 
-def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_lookup_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read a lookup CSV as text, trimming header names but not values."""
-    raw = _read(spark, path, False)
+    raw = _read(spark, path, multiline)
     return raw.toDF(*[c.strip() for c in raw.columns])
 
 
-def extract_csv_sources(spark: SparkSession, main_path: str, area_codes_path: str, element_codes_path: str):
-    """Read the three CSV inputs; one error names every missing file."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    missing = []
-    for label, p in (("main", main_path), ("area_codes", area_codes_path), ("element_codes", element_codes_path)):
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        if not hp.getFileSystem(conf).exists(hp):
-            missing.append(f"{label} ({p})")
+def extract_csv_sources(spark: SparkSession, main_path: str, area_codes_path: str, element_codes_path: str) -> dict[str, DataFrame]:
+    """Read the three CSV inputs; one error names every missing file.
+
+    Quoted fields may hold line breaks, so a file is read by one task; split
+    a very large file into several.
+    """
+    readers = {"main": (read_wide_csv, main_path), "area_codes": (read_lookup_csv, area_codes_path),
+               "element_codes": (read_lookup_csv, element_codes_path)}
+    frames, missing = {}, []
+    for label, (read, path) in readers.items():
+        try:
+            frames[label] = read(spark, path, multiline=True)
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise
+            missing.append(f"{label} ({path})")
     if missing:
         raise MissingInputError(missing)
-    return {
-        "main": read_wide_csv(spark, main_path),
-        "area_codes": read_lookup_csv(spark, area_codes_path),
-        "element_codes": read_lookup_csv(spark, element_codes_path),
-    }
+    return frames

@@ -17,6 +17,8 @@ WIDE = "temperature_wide"
 REVISIONS = "temperature_revisions"
 AREA_CODES = "area_codes"
 ELEMENT_CODES = "element_codes"
+NEXT_YEAR = "temperature_next_year"
+GROUPS = "area_groups"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -23,13 +23,15 @@ state, so a restarted run resumes where it stopped.
 from __future__ import annotations
 
 import uuid
+from fnmatch import fnmatch
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thermostar.operators.revisions import SERIES, feed_header, rejection_reason, utc_day
+from thermostar.operators.revisions import SERIES, feed_header, preference, rejection_reason, utc_day
 
 FEED_GLOB = "temperature_revisions*.parquet"
 QUERIES = ("winners", "quarantine", "daily")
@@ -37,7 +39,15 @@ QUERIES = ("winners", "quarantine", "daily")
 
 def revision_feed_stream(spark: SparkSession, folder: str, glob: str = FEED_GLOB,
                          max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream of feed rows from the feed files in ``folder``."""
+    """Stream of feed rows from the feed files in ``folder``.
+
+    A feed written by Spark is itself a folder of part files under the
+    feed's name; the stream then watches that folder.
+    """
+    files = spark.read.option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True).parquet(f"{folder.rstrip('/')}/{glob}").inputFiles()
+    parents = {f.rsplit("/", 2)[-2] for f in files}
+    if parents and all(fnmatch(unquote(p), glob) for p in parents):
+        folder, glob = f"{folder.rstrip('/')}/{glob}", "*.parquet"
     schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
     return (spark.readStream.schema(schema).option("pathGlobFilter", glob)
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
@@ -60,11 +70,8 @@ def _tagged(feed: DataFrame) -> DataFrame:
 
 def winner_updates(feed: DataFrame) -> DataFrame:
     """Per series, the newest accepted version seen so far."""
-    header = feed_header(feed)
-    carried = ["area_code", "area", "months", "element", "unit", *header.year_columns]
     accepted = _tagged(feed).where(F.col("reason").isNull())
-    return accepted.groupBy(*SERIES).agg(
-        F.max(F.struct("issued_at", "batch_id", "received_at", *carried)).alias("w"))
+    return accepted.groupBy(*SERIES).agg(F.max(preference(feed_header(feed))).alias("w"))
 
 
 def daily_updates(feed: DataFrame) -> DataFrame:
@@ -118,7 +125,7 @@ def stream_winners(spark: SparkSession, root: str, header_columns: list) -> Data
     if raw is None:
         return None
     best = raw.groupBy(*SERIES).agg(F.max("w").alias("w"))
-    fields = [f.name for f in raw.schema["w"].dataType.fields if f.name != "received_at"]
+    fields = [f.name for f in raw.schema["w"].dataType.fields if f.name not in ("received_at", "values")]
     return best.select(*SERIES, *[F.col(f"w.{c}").alias(c) for c in fields])
 
 
