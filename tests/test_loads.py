@@ -4,13 +4,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.fixtures import GOLDEN_ROWS, golden_wide
-from thermostar.errors import IntegrityError, LoadStopped, MissingInputError
+from tests.fixtures import GOLDEN_ROWS, HEADER, golden_wide, replace_row, write_csv
+from thermostar.errors import CatalogConflictError, ConflictError, IntegrityError, LoadStopped, MissingInputError
 from thermostar.operators.reshape import wide_to_long
 from thermostar.operators.star import build_star
 from thermostar.plans import warehouse as plans
 from thermostar.sinks.jdbc import export_staging
 from thermostar.sinks.store import WarehouseStore
+from thermostar.sources.csv import extract_csv_sources
 from thermostar.sources.tables import extract_sources
 
 TABLES = list(plans.TABLE_NAMES.values())
@@ -31,13 +32,14 @@ def _stop_after(key):
     return hook
 
 
-def test_rerun_after_stop_equals_one_run(spark, scratch_dir):
+@pytest.mark.parametrize("stop", ["staging", "dim_metric", "fact", "annual_by_country", "warming_by_continent"])
+def test_rerun_after_stop_equals_one_run(spark, scratch_dir, stop):
     wide = golden_wide(spark, scratch_dir)
     once = WarehouseStore(spark, os.path.join(scratch_dir, "once"), register=False)
     _load(spark, once, wide).collect()
     stopped = WarehouseStore(spark, os.path.join(scratch_dir, "stopped"), register=False)
     with pytest.raises(LoadStopped):
-        _load(spark, stopped, wide, _stop_after("fact"))
+        _load(spark, stopped, wide, _stop_after(stop))
     assert stopped.manifest() == {}
     counts = {r["table_name"]: r["row_count"] for r in _load(spark, stopped, wide).collect()}
     assert counts == {"Staging": 16, "Areas": 5, "Time Periods": 3, "Metrics": 2, "Facts": 16}
@@ -60,11 +62,18 @@ def test_catalog_tables_and_clustered_fact(spark, scratch_dir):
     assert spark.table("core.fact_temperature").count() == 16
     comment = {r["info_name"]: r["info_value"] for r in spark.sql("DESCRIBE DATABASE EXTENDED analytics").collect()}
     assert comment["Comment"]
-    fact_dir = store.manifest()["core.fact_temperature"].path
+    fact_dir = store.manifest()["core.fact_temperature"][0].path
     assert sorted(d for d in os.listdir(fact_dir.replace("file:", "")) if d.startswith("year=")) == [
         "year=2000", "year=2001"]
     plan = spark.read.parquet(fact_dir).where(F.col("year") == 2000)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
+    # Another store neither replaces these tables nor disturbs its own commit.
+    other = WarehouseStore(spark, os.path.join(scratch_dir, "other"), register=True)
+    with pytest.raises(CatalogConflictError):
+        _load(spark, other, golden_wide(spark, scratch_dir, GOLDEN_ROWS[:3]))
+    assert spark.table("core.fact_temperature").count() == 16 and set(other.snapshot()) == set(TABLES)
+    for name in TABLES:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def test_load_from_long_matches_full_load(spark, scratch_dir):
@@ -98,3 +107,39 @@ def test_jdbc_export_round_trip(spark, scratch_dir, batch_size, writers):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, star.staging.collect()))
     again = export_staging(star.staging, url, f"STAGING_{batch_size}", batch_size, writers)
     assert again.count() == 16
+
+
+def test_load_from_csv_files(spark, scratch_dir):
+    main = write_csv(scratch_dir, replace_row(7, '1001,\'900,"Test\nland, ""Republic""",30,Meteorological year,1,Temperature change,°C,,,1.1'))
+    areas = write_csv(scratch_dir, ["1,'001,World"], "Area Code, M49 Code, Area")
+    elements = write_csv(scratch_dir, ["1,Temperature change"], "Element Code,Element")
+    store = WarehouseStore(spark, os.path.join(scratch_dir, "csv"))
+    counts = plans.load_sources(extract_csv_sources(spark, main, areas, elements), store)
+    assert {r["table_name"]: r["row_count"] for r in counts.collect()}["Facts"] == 16
+    assert 'Test\nland, "Republic"' in {r["area_name"] for r in store.read("core.dim_area").collect()}
+    with pytest.raises(MissingInputError) as problem:
+        extract_csv_sources(spark, main, areas + "-1", elements + "-1")
+    assert "area_codes" in str(problem.value) and "element_codes" in str(problem.value)
+
+
+def test_adding_a_year_keeps_what_is_stored(spark, scratch_dir):
+    store = WarehouseStore(spark, os.path.join(scratch_dir, "years"))
+    _load(spark, store, golden_wide(spark, scratch_dir))
+    before = {name: _rows(store, name) for name in TABLES}
+    header = HEADER.replace("Y1879,Y2000,Y2001", "Y2002")
+    row = "{},30,Meteorological year,1,Temperature change,°C,{}"
+    rows = [row.format("1000,'404,Kenya", "1.5"), row.format("5,'005,Newland", "NA"), row.format("1,'001,World", "0.9")]
+    added = plans.add_year(golden_wide(spark, scratch_dir, rows, header), store)
+    areas = {r["m49_code"]: r["area_key"] for r in store.read("core.dim_area").collect()}
+    assert areas["'005"] == 6 and _rows(store, "core.dim_area")[:5] == before["core.dim_area"]
+    assert sorted((r["fact_id"], r["area_key"], r["year"], str(r["value"])) for r in added.collect()) == [
+        (17, areas["'001"], 2002, "0.9000"), (18, areas["'404"], 2002, "1.5000"), (19, 6, 2002, "None")]
+    assert [r for r in _rows(store, "core.fact_temperature") if r[0] <= 16] == before["core.fact_temperature"]
+    assert store.read("staging.raw_temperature").count() == 19
+    assert {r["year"] for r in store.read("analytics.annual_by_country").collect()} == {2000, 2001, 2002}
+    after = {name: _rows(store, name) for name in TABLES}
+    renamed = [row.format("1000,'404,Kenya Republic", "1.5")]
+    for again, columns in ((rows, header), (renamed, header.replace("Y2002", "Y2003"))):
+        with pytest.raises(ConflictError):
+            plans.add_year(golden_wide(spark, scratch_dir, again, columns), store)
+    assert {name: _rows(store, name) for name in TABLES} == after
