@@ -83,7 +83,8 @@ def test_series_reports_by_hand(countries):
     rows = long_star_rows(countries)
     assert {(r["m49_code"], r["year"]): str(r["diff_from_first"]) for r in series.compare_areas(rows, ["'1", "'2"]).collect()} == {
         ("'1", 2000): "0.0000", ("'1", 2001): "0.0000", ("'2", 2000): "-0.5000", ("'2", 2001): "None"}
-    assert [(r["m49_code"], r["first_year"]) for r in series.first_year_above_threshold(rows, 1.5).collect()] == [("'40", 2001)]
+    first = {r["m49_code"]: r["first_year"] for r in series.first_year_above_threshold(rows, 1.5).collect()}
+    assert first == {"'40": 2001, "'41": None, "'42": None}
     means = {r["m49_code"]: (round(r["mean_change"], 6), r["n_values"]) for r in series.decade_mean_by_area(rows).collect()}
     assert means == {"'1": (1.5, 2), "'2": (0.5, 1), "'14": (0.5, 2), "'40": (1.0, 2), "'41": (1.0, 2), "'42": (0.1, 1)}
     assert len(series.continent_world_gap(rows).collect()) == 1

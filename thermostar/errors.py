@@ -44,3 +44,7 @@ class LoadStopped(WarehouseError):
 
 class CatalogConflictError(WarehouseError):
     """A catalog table that another owner has registered is in the way."""
+
+
+class SharedFolderError(WarehouseError):
+    """No folder is known that the driver and all executors share."""

@@ -19,12 +19,17 @@ from thermostar.operators.reshape import classified_wide
 from thermostar.operators.reshape import unpivot_years as _unpivot_years
 from thermostar.operators.reshape import wide_to_long as _wide_to_long
 from thermostar.operators.star import (
+    Descriptions,
     Star,
-    build_dimensions,
+    build_dim_area,
+    build_dim_metric,
+    build_dim_time_period,
     build_star,
+    describe_wide,
     extend_dim_area,
     long_star_rows,
     rank_wide,
+    require_consistent,
     require_known_periods,
     staging_of,
 )
@@ -115,20 +120,23 @@ def staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging_of(rank_wide(wide, inspect_header(wide)))
 
 
-def _dims(spark: SparkSession, data_dir: str):
-    return build_dimensions(_wide(spark, data_dir))
+def _described(spark: SparkSession, data_dir: str) -> Descriptions:
+    """The distinct areas, periods and metrics of the wide file, found to be consistent."""
+    found = describe_wide(_wide(spark, data_dir))
+    require_consistent(found, series=False)
+    return found
 
 
 def dim_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dims(spark, data_dir)[0]
+    return build_dim_area(_described(spark, data_dir).areas)
 
 
 def dim_time_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dims(spark, data_dir)[1]
+    return build_dim_time_period(_described(spark, data_dir).periods)
 
 
 def dim_metric(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dims(spark, data_dir)[2]
+    return build_dim_metric(_described(spark, data_dir).metrics)
 
 
 def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,9 +91,10 @@ def describe(rows: DataFrame, per_series: int = 1) -> Descriptions:
                         kind("metric", []), kind("series", []))
 
 
-def _identifiers(wide: DataFrame, header: WideHeader) -> DataFrame:
-    """Identifiers of the rows that a load would keep: none without a valid year."""
-    return typed_identifiers(wide).where(F.lit(bool(header.valid_year_columns())))
+def describe_wide(wide: DataFrame, header: WideHeader | None = None) -> Descriptions:
+    """Descriptions of the rows that a load of ``wide`` keeps: none without a valid year."""
+    header = header or inspect_header(wide)
+    return describe(typed_identifiers(wide).where(F.lit(bool(header.valid_year_columns()))))
 
 
 def _twice(rows: DataFrame, key: str, what: str) -> DataFrame:
@@ -268,7 +269,7 @@ def build_star(wide: DataFrame, strict: bool = True, header: WideHeader | None =
     always fail.
     """
     header = header or inspect_header(wide)
-    found = describe(_identifiers(wide, header))
+    found = describe_wide(wide, header)
     if strict:
         require_consistent(found)
     dim_time_period = build_dim_time_period(found.periods)
@@ -346,17 +347,9 @@ def long_star_rows(wide: DataFrame, header: WideHeader | None = None) -> DataFra
     star.  A cell that does not fit fails the query that reads it.
     """
     header = header or inspect_header(wide)
-    require_consistent(describe(_identifiers(wide, header)))
+    require_consistent(describe_wide(wide, header))
     long = long_rows(wide, header, strict_periods=False, keep_cell=True)
     return long.select(
         "m49_code", "area_name", "area_type", F.col("months_code").alias("period_code"), "period_name",
         "period_type", F.col("element_code").alias("metric_code"), F.col("element_name").alias("metric_name"),
         "year", cell_decimal4("cell", strict=True).alias("value"))
-
-
-def build_dimensions(wide: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three dimensions alone, without staging or fact rows:
-    (dim_area, dim_time_period, dim_metric)."""
-    found = describe(_identifiers(wide, inspect_header(wide)))
-    require_consistent(found, series=False)
-    return build_dim_area(found.areas), build_dim_time_period(found.periods), build_dim_metric(found.metrics)

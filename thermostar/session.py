@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-BROADCAST_ROW_LIMIT_KEY = "thermostar.broadcastRowLimit"
-DEFAULT_BROADCAST_ROW_LIMIT = 500_000
+from thermostar.errors import SharedFolderError
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -18,25 +17,26 @@ def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the checkpoint directory, setting one only where none is set.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint directory, set here only where none is.
 
-    Order: the context's directory, then ``spark.checkpoint.dir`` from the
-    configuration, then ``fallback``, then ``<warehouse>/_checkpoints``.
+    Order: the context's directory, ``spark.checkpoint.dir``, then
+    ``<warehouse>/_checkpoints``.  A configured folder is taken to be shared
+    by all machines.  The fallback is refused on a cluster if it is a local
+    path, since executors could not read each other's files there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    target = configured or fallback or warehouse_root(spark) + "/_checkpoints"
+    target = sc.getConf().get("spark.checkpoint.dir", None)
+    if not target:
+        target = warehouse_root(spark) + "/_checkpoints"
+        if not sc.master.startswith("local") and target.startswith(("file:", "/")):
+            raise SharedFolderError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
 
 
 def default_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def broadcast_row_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_ROW_LIMIT_KEY, str(DEFAULT_BROADCAST_ROW_LIMIT)))
