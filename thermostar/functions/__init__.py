@@ -3,7 +3,7 @@
 Everything here builds Catalyst expressions from built-in functions, so it
 runs inside whole-stage code generation with no Python on the executors.
 """
-from thermostar.functions.cells import cell_decimal4, cell_fits_decimal4, cell_is_missing, cell_value
+from thermostar.functions.cells import cell_decimal4, cell_fits_decimal4, cell_is_missing, cell_value, cells_fit_decimal4, decimal4_cells
 from thermostar.functions.classify import (
     area_type_of,
     month_number_of,
@@ -19,6 +19,8 @@ __all__ = [
     "cell_fits_decimal4",
     "cell_is_missing",
     "cell_value",
+    "cells_fit_decimal4",
+    "decimal4_cells",
     "literal_map",
     "month_number_of",
     "parent_name_of",

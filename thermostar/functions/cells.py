@@ -53,3 +53,17 @@ def cell_fits_decimal4(col) -> Column:
     """True when the cell is missing or a finite number that fits decimal(10,4)."""
     c = _c(col)
     return cell_is_missing(c) | c.try_cast("decimal(10,4)").isNotNull()
+
+
+def decimal4_cells(cols: list) -> Column:
+    """The cells of several columns as one array of rounded decimals.
+
+    One expression serves all cells, so a plan stays small however many year
+    columns a file has.
+    """
+    return F.transform(F.array(*cols).cast("array<string>"), lambda c: cell_decimal4(c))
+
+
+def cells_fit_decimal4(cols: list) -> Column:
+    """True when every cell is missing or a number that fits decimal(10,4)."""
+    return F.forall(F.array(*cols).cast("array<string>"), cell_fits_decimal4)
