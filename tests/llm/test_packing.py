@@ -69,3 +69,10 @@ def test_groups_exchange_what_does_not_fit(documents, monkeypatch):
     alone = sum(len(best_fit(np.sort(g)[::-1], 64)[2]) for g in np.array_split(lengths, 17))
     assert len(rows) == 200 and rows.groupby("sequence_id").length.sum().max() <= 64
     assert least_bins(lengths, 64) <= rows.sequence_id.nunique() < alone
+
+
+def test_rows_without_an_id_are_dealt_over_groups(documents, monkeypatch):
+    monkeypatch.setattr("thermostar.llm.packing.GROUP", 12)
+    rows = pack_documents(documents([(None, "x x")] * 100), capacity=64).toPandas()
+    assert len(rows) == 100 and rows.doc_id.isna().all()
+    assert (rows.sequence_id // (1 << 24)).nunique() > 4

@@ -116,9 +116,8 @@ def _packer(capacity: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
 
 
 def _packed(pieces: DataFrame, groups: int, turn: int, capacity: int) -> DataFrame:
-    part = F.pmod(F.xxhash64(F.lit(turn), "id", "piece"), F.lit(groups))
-    schema = pieces.select("id", "piece", "start", "length", "ids_crc32", part.alias("part")).schema
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+    part = F.pmod(F.xxhash64(F.lit(turn), "id", "piece", F.when(F.col("id").isNull(), F.col("row"))), F.lit(groups))
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.withColumn("part", part).schema)
     packed = pieces.withColumn("part", part).groupBy("part").applyInPandas(_packer(capacity), f"{fields}, bin bigint, offset bigint, open boolean")
     numbered = packed.withColumn("sequence_id", (F.col("part") * ROUNDS + turn) * (1 << 24) + F.col("bin"))
     return stored(numbered.drop("part", "bin"), "packed")
@@ -135,7 +134,8 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, separator: int = SEPAR
     documents of their own.  ``ranks`` is a tokenizer rank file that every
     executor can read, by default the one in TOKENIZER_DIR.
     """
-    pieces = stored(token_pieces(docs, capacity, separator, ranks, id_col, text_col), "pieces")
+    # Rows without an id are dealt by a number of their own, or they would all meet in one group.
+    pieces = stored(token_pieces(docs, capacity, separator, ranks, id_col, text_col).withColumn("row", F.monotonically_increasing_id()), "pieces")
     groups = max(1, -(-pieces.count() // GROUP))
     latest, done = _packed(pieces, groups, 0, capacity), []
     for turn in range(1, ROUNDS):
