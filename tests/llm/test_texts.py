@@ -30,6 +30,18 @@ def test_equal_slots_estimate_weighted_similarity():
     assert abs(np.mean(errors)) < 0.015 and np.std(errors) < 0.06
 
 
+def test_heavy_terms_count_by_their_weight():
+    rng, known, errors = random.Random(2), Words(), []
+    for _ in range(40):
+        phrase = [f"p{rng.randint(0, 10**9)}" for _ in range(rng.randint(1, 8))] * rng.randint(50, 150)
+        a, b = (phrase + [f"w{rng.randint(0, 10**9)}" for _ in range(200)] for _ in range(2))
+        x, y = shingles(" ".join(a)), shingles(" ".join(b))
+        true = sum((x & y).values()) / sum((x | y).values())
+        p, q = (np.frombuffer(bytes.fromhex(fingerprint(" ".join(t).encode(), known)), ">u2") for t in (a, b))
+        errors.append((p == q).mean() - true)
+    assert abs(np.mean(errors)) < 0.03 and np.std(errors) < 0.06
+
+
 def test_likeness_of_odd_texts(spark):
     rows = [("a b c d e f g", "a b c d e f g"), (None, ""), ("", "a b"), ("a b", "a b"), ("a b", "a c")]
     table = spark.createDataFrame(rows, "a string, b string")

@@ -4,14 +4,15 @@ The terms of a document are its word shingles, weighted by how often they
 occur.  Consistent weighted sampling draws one (term, level) pair so that two
 documents draw the same pair with a probability equal to their generalised
 Jaccard similarity, the sum of the smaller weights over the sum of the
-larger ones.  The draw rests on gamma-distributed numbers that depend on the
-term alone.
-
-A fingerprint has many slots.  A hash assigns every term to one slot, and
-each slot draws among its own terms, so the whole costs one draw per term
-and not one per term and slot.  Equal slots, out of those that either
-document fills, estimate the similarity.  The estimate is slightly low, by
-one or two hundredths, where a slot has only a few terms of unequal weight.
+larger ones.  Weights are counts, so a term of weight w has the levels 0 to
+w - 1, and every pair of a document is as likely to be drawn as any other.
+
+Every slot of a fingerprint draws among all pairs.  The draws share their
+work: in each round every pair falls into one slot, at a cost, and a slot
+keeps the cheapest pair of the first round that reaches it.  Long documents
+fill all slots in a round or two.  Slots and costs depend on the pair alone,
+so no pair is favoured, and the share of equal slots estimates the similarity
+without bias.
 """
 from __future__ import annotations
 
@@ -24,6 +25,9 @@ from pyspark.sql import functions as F
 SLOTS = 128
 WIDTH = 5
 EMPTY = 0
+FALLS = 7
+LEVEL = np.uint64(0x9E3779B97F4A7C15)
+UNFILLED = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def _mixed(values: np.ndarray, salt: int) -> np.ndarray:
@@ -34,11 +38,6 @@ def _mixed(values: np.ndarray, salt: int) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _uniform(values: np.ndarray, salt: int) -> np.ndarray:
-    """Numbers in (0, 1) that depend on value and salt alone."""
-    return ((_mixed(values, salt) >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)
-
-
 class Words(dict):
     """Hashes of words, computed once each while the table is of reasonable size."""
 
@@ -62,31 +61,38 @@ def shingle_hashes(text: bytes, known: Words, width: int = WIDTH) -> np.ndarray:
     return total
 
 
-def draw(terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(cost, level) of each term; within a slot the term of least cost is drawn, at its level.
+def pairs(terms: np.ndarray) -> np.ndarray:
+    """One number per (term, level), where a term that occurs w times has levels 0 to w - 1."""
+    terms = np.sort(terms)
+    place = np.arange(len(terms))
+    first = np.maximum.accumulate(np.where(np.diff(terms, prepend=~terms[:1]) != 0, place, 0))
+    return terms + (place - first).astype(np.uint64) * LEVEL
+
+
+def draw(drawn_from: np.ndarray, slots: int) -> np.ndarray:
+    """What each slot draws: round and cost of a pair, which together identify it.
 
-    r and c follow a gamma distribution of shape 2, b is uniform.  The weight
-    is rounded down to a level on a grid of ratio exp(r), which keeps the
-    draw the same for all weights between two levels.
+    Rounds are worked off in batches that probably fill all slots.  In the
+    first ``slots`` rounds a hash chooses the slot.  In as many further ones
+    all pairs meet in one slot after the other, so none stays empty.
     """
-    r = -np.log(_uniform(terms, 11) * _uniform(terms, 12))
-    c = -np.log(_uniform(terms, 13) * _uniform(terms, 14))
-    b = _uniform(terms, 15)
-    level = np.floor(np.log(weights) / r + b)
-    return np.log(c) - r * (level - b) - r, level
+    best = np.full(slots, UNFILLED)
+    batch, start = -(-FALLS * slots // len(drawn_from)), 0
+    while start < 2 * slots and (best == UNFILLED).any():
+        turn = np.arange(start, min(start + batch, 2 * slots), dtype=np.uint64)[:, None]
+        fall = _mixed(drawn_from ^ _mixed(turn, 11), 12)
+        slot = np.where(turn < slots, fall % np.uint64(slots), turn - np.uint64(slots)) if start + batch > slots else fall % np.uint64(slots)
+        np.minimum.at(best, slot.astype(np.int64).ravel(), (turn << np.uint64(48) | fall >> np.uint64(16)).ravel())
+        start += batch
+    return best
 
 
 def fingerprint(text: bytes | None, known: Words, slots: int = SLOTS, width: int = WIDTH) -> str:
-    """Four hexadecimal digits per slot; 0000 where no term falls."""
-    terms, counts = np.unique(shingle_hashes(text or b"", known, width), return_counts=True)
+    """Four hexadecimal digits per slot; all are 0 for a text without words, and no slot is 0000 otherwise."""
+    terms = shingle_hashes(text or b"", known, width)
     drawn = np.zeros(slots, np.uint16)
     if len(terms):
-        cost, level = draw(terms, counts.astype(float))
-        slot = (_mixed(terms, 16) % np.uint64(slots)).astype(np.int64)
-        order = np.lexsort((terms, cost, slot))
-        first = order[np.flatnonzero(np.diff(slot[order], prepend=-1))]
-        marks = _mixed(terms[first] ^ level[first].astype(np.int64).view(np.uint64), 17)
-        drawn[slot[first]] = marks % np.uint64(0xFFFF) + np.uint64(1)
+        drawn[:] = _mixed(draw(pairs(terms), slots), 17) % np.uint64(0xFFFF) + np.uint64(1)
     return drawn.astype(">u2").tobytes().hex()
 
 
