@@ -97,8 +97,8 @@ def test_repeated_lines_match_all_pairs(documents, edits):
     for i, text in enumerate(texts):
         kept = []
         for line in text.split("\n"):
-            again = len(line) >= 8 and any(within(line, s, edits) for s in seen)
-            seen += [line] if len(line) >= 8 else []
+            again = line in seen if len(line) < 8 else any(within(line, s, edits) for s in seen if len(s) >= 8)
+            seen += [line] if line.strip() or len(line) >= 8 else []
             kept += [] if again else [line]
         expected[i] = "\n".join(kept)
     docs = documents(texts).withColumns({"repeats": F.lit(1), "repeat_id": F.lit(2), "line": F.lit("x")})
@@ -106,10 +106,16 @@ def test_repeated_lines_match_all_pairs(documents, edits):
     assert cleaned.columns == docs.columns and {r.doc_id: r.text for r in cleaned.collect()} == expected
 
 
+def test_equal_lines_go_at_every_length(documents):
+    text = "a heading\n\nThis line is long enough to be compared by edits.\n}\n \t\nthe end"
+    docs = documents([text, text, "a headinG\n}\n\n\nthe end\nnew"])
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {0: text, 1: "\n \t", 2: "a headinG\n\n\nnew"}
+
+
 def test_repeated_lines_of_odd_documents(documents):
     line = "a line that is long enough to be looked at by the filter"
     docs = documents([(1, None), (2, ""), (3, line), (3, line), (4, f"{line}\nshort\nshort\n"), (None, f"{line} too, really")])
     rows = sorted((r.doc_id or 0, r.text) for r in drop_repeated_lines(docs).where("doc_id is null or doc_id > 1").collect())
-    assert rows == [(0, f"{line} too, really"), (2, ""), (3, line), (3, line), (4, "short\nshort\n")]
+    assert rows == [(0, f"{line} too, really"), (2, ""), (3, line), (3, line), (4, "short\n")]
     assert drop_repeated_lines(docs).where("text is null").count() == 1
     assert drop_repeated_lines(docs.limit(0)).count() == 0

@@ -1,9 +1,10 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or nearly.
 
-Lines are joined on edit distance by segments: if two lines are within k
+Equal lines are found by grouping, whatever their length.  Lines that are long
+enough are also joined on edit distance by segments: if two lines are within k
 edits, at least one of k + 1 segments of the shorter line occurs unchanged in
 the longer one, and only at a few places, given both lengths.  Each distinct
-line is indexed under its own segments, and looks up the substrings that
+long line is indexed under its own segments, and looks up the substrings that
 could be segments of a line of its length or up to k shorter.  Letter counts
 sort out most of the lines that meet; the rest are compared by the banded
 edit distance.  All keys are computed where the text is read, and texts
@@ -66,7 +67,7 @@ def _letter_distance(a: Column, b: Column) -> Column:
 
 
 def _lines(docs: DataFrame, min_chars: int, id_col: str, text_col: str) -> DataFrame:
-    """(id, number, line, h, g, place) of every line that is long enough.
+    """(id, number, line, h, g, place) of every line, except blank ones under ``min_chars``.
 
     h and g identify the line's text.  place orders lines by document, then
     by number; ids that are not whole numbers are ordered by a hash.
@@ -74,7 +75,7 @@ def _lines(docs: DataFrame, min_chars: int, id_col: str, text_col: str) -> DataF
     whole = isinstance(docs.schema[id_col].dataType, IntegralType)
     split = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("number", "line"))
     order = F.coalesce(F.col("id").cast("bigint") if whole else F.xxhash64("id"), F.lit(-(1 << 63)))
-    return (split.where(F.length("line") >= min_chars)
+    return (split.where((F.length("line") >= min_chars) | F.col("line").rlike(r"\S"))
             .withColumns({"h": F.xxhash64("line"), "g": F.hash("line"),
                           "place": order.cast("decimal(20,0)") * F.lit(POSITIONS).cast("decimal(10,0)") + F.col("number").cast("decimal(10,0)")}))
 
@@ -110,9 +111,10 @@ def repeated_lines(docs: DataFrame, min_chars: int = 40, edits: int = 1, id_col:
     """(id, numbers): the lines of each document, from 0, that repeat an earlier line."""
     lines = _lines(docs, min_chars, id_col, text_col)
     keys = {f"key{i}": _key(F.col("line"), F.length("line"), edits, *at) for i, at in enumerate(lookups(edits))}
-    known = stored(lines.withColumns({**keys, "letters": _letters(F.col("line"))}).groupBy(*LINE)
-                   .agg(F.min("place").alias("first"), F.count("*").alias("copies"), *[F.max(c).alias(c) for c in [*keys, "letters"]]), "lines")
-    near = near_lines(lines, known, edits).withColumn("near", F.lit(True))
+    traits = {c: F.when(F.length("line") >= min_chars, value) for c, value in {**keys, "letters": _letters(F.col("line"))}.items()}
+    known = stored(lines.withColumns(traits).groupBy(*LINE)
+                   .agg(F.min("place").alias("first"), F.count("*").alias("copies"), *[F.max(c).alias(c) for c in traits]), "lines")
+    near = near_lines(lines, known.where("letters is not null"), edits).withColumn("near", F.lit(True))
     repeats = stored(known.select(*LINE, "first", "copies").join(near, LINE, "left")
                      .where("near or copies > 1").select(*LINE, "first", F.coalesce("near", F.lit(False)).alias("near")), "repeated-lines")
     found = (_among(lines, repeats).select("id", "number", "place", *LINE).join(repeats, LINE, "left")
@@ -131,10 +133,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, edits: int = 1, id
                         numbers_col: str | None = None) -> DataFrame:
     """``docs`` with repeated lines taken out of the texts; no row is dropped.
 
-    A line of at least ``min_chars`` characters goes if an equal line, or one
-    within ``edits`` edits, comes earlier: in a document with a smaller id, or
-    further up in the same one.  The earliest of all stays, and so do shorter
-    lines.  A text that loses all its lines becomes empty; null stays null.
+    A line goes if an equal one comes earlier: in a document with a smaller
+    id, or further up in the same one.  Among lines of at least ``min_chars``
+    characters, one within ``edits`` edits is enough.  The earliest of all
+    stays, and so do blank lines under ``min_chars``.  A text that loses all its lines becomes empty; null stays null.
     Where rows share an id, a line goes only if it is a repeat in all of them.
     Other columns are kept; with ``numbers_col``, the numbers of the dropped
     lines are added under that name.
