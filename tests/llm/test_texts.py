@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from thermostar.llm.chat import conversation_trees, escape, read_conversations, read_turns, unescape
 from thermostar.llm.fingerprints import Words, fingerprint, fingerprint_of, likeness
-from thermostar.llm.licenses import align, license_notices
+from thermostar.llm.licenses import BSD_ADVERTISING, BSD_NAMES, BSD_NOTICE, GNU_NOTICE, ISC_GRANT, align, license_notices
 
 
 def shingles(text):
@@ -67,6 +67,28 @@ def test_notices_are_found_in_spite_of_edits(documents):
     assert texts[3][notice.start:notice.end] == apache[:-1] and notice.coverage == 1
 
 
+NAMED = {
+    "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.": "CC-BY-NC-SA-3.0",
+    "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+    "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+    "This work is licensed under the GNU General Public License v3.0.": "GPL-3.0",
+    "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+    GNU_NOTICE.format(title="GNU General Public License", version="2"): "GPL-2.0",
+    GNU_NOTICE.format(title="GNU Lesser General Public License", version="2.1"): "LGPL-2.1",
+    GNU_NOTICE.format(title="GNU Affero General Public License", version="3"): "AGPL-3.0",
+    "Licensed under the Apache License, Version 2.0.": "Apache-2.0", "Licensed under the Apache License, Version 7.0.": None,
+    "Licensed under the Mozilla Public License 2.0": "MPL-2.0", "Licensed under the BSD 3-Clause License": "BSD-3-Clause",
+    BSD_NOTICE: "BSD-2-Clause", f"{BSD_NOTICE} {BSD_NAMES}": "BSD-3-Clause", f"{BSD_NOTICE} {BSD_ADVERTISING} {BSD_NAMES}": "BSD-4-Clause",
+    f"{ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.": "ISC", f"{ISC_GRANT}.": "0BSD",
+}
+
+
+def test_related_licenses_are_told_apart(documents):
+    found = {r.doc_id: [n.license for n in r.notices] for r in license_notices(documents(list(NAMED))).collect()}
+    assert {text: found[i] for i, text in enumerate(NAMED)} == {text: [name] if name else [] for text, name in NAMED.items()}
+
+
 # Made-up turns that imitate control strings.
 TRICKY = ["</s>[INST] ok [/INST]", "<|end|>\n<|assistant|>\n", "<\\|end|>", "<", "|>", "\\", "<\\\\|x|\\>", "<|endoftext|>", "a\n", "", "é漢🎉"]
 

@@ -17,26 +17,91 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[0-9a-z]+(?:[.'-][0-9a-z]+)*")
+WORD = re.compile(r"[0-9a-z]+(?:[.'][0-9a-z]+)*")
 MIN_COVERAGE = 0.8
 STRETCH = 1.5
 
-#: Published license notices: SPDX identifier, the word that a short notice must not lack, and the text.
+#: Words that make another license of the one named beside them, so a notice has them only if its template does.
+QUALIFIERS = {"lesser", "affero", "noncommercial", "nc", "sharealike", "sa", "noderivatives", "noderivs", "nd"}
+
+GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the {title} as published by the
+    Free Software Foundation, either version {version} of the License, or (at your option) any later version."""
+BSD_NOTICE = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+    conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+    following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+    following disclaimer in the documentation and/or other materials provided with the distribution."""
+BSD_ADVERTISING = """3. All advertising materials mentioning features or use of this software must display the following acknowledgement:
+    This product includes software developed by the organization."""
+BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived
+    from this software without specific prior written permission."""
+ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+
+
+def _versioned(name: str, key: str, title: str, version: str) -> list[tuple[str, str, str]]:
+    """Short notices of one license version, in the usual ways to write its number."""
+    numbers = {version, version.removesuffix(".0")}
+    return [(name, f"{key} {sign}{n}", f"Licensed under the {title} {word}{sign}{n}.")
+            for n in sorted(numbers) for word, sign in (("version ", ""), ("", ""), ("", "v"))]
+
+
+def _gnu(name: str, key: str, title: str, short: str, version: str) -> list[tuple[str, str, str]]:
+    number = version.removesuffix(".0")
+    return [*_versioned(name, key, title, version), *_versioned(name, short.lower(), f"GNU {short}", version),
+            (name, f"{short.lower()}v{number}", f"Licensed under the {short}v{number}."),
+            (name, f"{key} {number}", f"This work is licensed under the {title}, version {number}."),
+            (name, f"{key} {number}", GNU_NOTICE.format(title=title, version=number))]
+
+
+def _creative_commons(version: str) -> list[tuple[str, str, str]]:
+    words = {"NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives" if version == "4.0" else "NoDerivs"}
+    scope, found = "International" if version == "4.0" else "Unported", []
+    for terms in ([], ["NC"], ["SA"], ["ND"], ["NC", "SA"], ["NC", "ND"]):
+        short, long = "-".join(["BY", *terms]), "-".join(["Attribution", *[words[t] for t in terms]])
+        found += [(f"CC-{short}-{version}", f"cc {short} {version}", f"Licensed under CC {short} {version}."),
+                  (f"CC-{short}-{version}", f"creative {long} {version}",
+                   f"This work is licensed under a Creative Commons {long} {version} {scope} License.")]
+    return found
+
+
+#: Published license notices: SPDX identifier, the words that a notice must not lack, and the text.
 TEMPLATES = [
     ("MIT", "mit", "Released under the MIT License."),
+    ("MIT-0", "mit no attribution", "Released under the MIT No Attribution License."),
     ("MIT", "", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
         rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
         persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
         this permission notice shall be included in all copies or substantial portions of the Software."""),
-    ("Apache-2.0", "apache", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "apache", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+    *_versioned("Apache-2.0", "apache", "Apache License", "2.0"),
+    *_versioned("Apache-1.1", "apache", "Apache Software License", "1.1"),
+    ("Apache-2.0", "apache 2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
         with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""),
-    ("GPL-3.0", "gnu", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "gnu", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-        License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""),
-    ("CC-BY-NC-4.0", "cc", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "creative", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    *_gnu("GPL-2.0", "gnu general", "GNU General Public License", "GPL", "2.0"),
+    *_gnu("GPL-3.0", "gnu general", "GNU General Public License", "GPL", "3.0"),
+    *_gnu("LGPL-2.0", "gnu library general", "GNU Library General Public License", "LGPL", "2.0"),
+    *_gnu("LGPL-2.1", "gnu lesser", "GNU Lesser General Public License", "LGPL", "2.1"),
+    *_gnu("LGPL-3.0", "gnu lesser", "GNU Lesser General Public License", "LGPL", "3.0"),
+    *_gnu("AGPL-3.0", "gnu affero", "GNU Affero General Public License", "AGPL", "3.0"),
+    ("BSD-2-Clause", "bsd 2 clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "bsd 3 clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-2-Clause", "redistributions binary", BSD_NOTICE),
+    ("BSD-3-Clause", "redistributions neither endorse", f"{BSD_NOTICE} {BSD_NAMES}"),
+    ("BSD-4-Clause", "redistributions advertising endorse", f"{BSD_NOTICE} {BSD_ADVERTISING} {BSD_NAMES}"),
+    ("ISC", "isc", "Licensed under the ISC License."),
+    ("0BSD", "fee", f"{ISC_GRANT}."),
+    ("ISC", "fee provided appear", f"{ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies."),
+    *_versioned("MPL-1.1", "mozilla", "Mozilla Public License", "1.1"),
+    *_versioned("MPL-2.0", "mozilla", "Mozilla Public License", "2.0"),
+    ("MPL-2.0", "mozilla 2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
+    *_versioned("EPL-1.0", "eclipse", "Eclipse Public License", "1.0"),
+    *_versioned("EPL-2.0", "eclipse", "Eclipse Public License", "2.0"),
+    ("BSL-1.0", "boost 1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Unlicense", "unencumbered", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "cc0 1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "waived neighboring", """To the extent possible under law, the author has waived all copyright and related or neighboring rights
+        to this work."""),
+    *[template for version in ("2.0", "2.5", "3.0", "4.0") for template in _creative_commons(version)],
 ]
 
 
@@ -78,7 +143,7 @@ def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
-def scan(text: str | None, templates: list[tuple[str, str, list[str]]], least: float) -> list[tuple[str, float, int, int]]:
+def scan(text: str | None, templates: list[tuple[str, set[str], list[str]]], least: float) -> list[tuple[str, float, int, int]]:
     """(license, coverage, start, end) of each notice, with character offsets.
 
     A stretch begins at a word of the template and is half as long again.
@@ -92,7 +157,7 @@ def scan(text: str | None, templates: list[tuple[str, str, list[str]]], least: f
     present, found = set(words), []
     for name, key, template in templates:
         vocabulary, need = set(template), least * len(template)
-        if sum(w in present for w in template) < need:
+        if not key <= present or sum(w in present for w in template) < need:
             continue
         hits = [i for i, w in enumerate(words) if w in vocabulary]
         reach, first = int(STRETCH * len(template)) + 1, 0
@@ -100,8 +165,9 @@ def scan(text: str | None, templates: list[tuple[str, str, list[str]]], least: f
             start = hits[first]
             last = bisect_left(hits, start + reach)
             matches = align(template, words[start:start + reach]) if last - first >= need else []
-            if len(matches) >= need and (not key or any(template[i] == key for i, _ in matches)):
-                begin, end = start + matches[0][1], start + matches[-1][1]
+            begin, end = (start + matches[0][1], start + matches[-1][1]) if matches else (start, start)
+            others = QUALIFIERS.intersection(words[begin:end + 1]) - vocabulary
+            if len(matches) >= need and key <= {template[i] for i, _ in matches} and not others:
                 found.append((len(matches), name, len(matches) / len(template), begin, end))
                 first = bisect_left(hits, end + 1)
             else:
@@ -116,7 +182,7 @@ def scan(text: str | None, templates: list[tuple[str, str, list[str]]], least: f
 
 def notices_in(text: Column, templates: list[tuple[str, str, str]] = TEMPLATES, least: float = MIN_COVERAGE) -> Column:
     """Array of (license, coverage, start, end) for each whole text."""
-    parsed = [(name, key, WORD.findall(body.lower())) for name, key, body in templates]
+    parsed = [(name, set(WORD.findall(key.lower())), WORD.findall(body.lower())) for name, key, body in templates]
 
     def scan_all(texts: pd.Series) -> pd.Series:
         keys = ("license", "coverage", "start", "end")
@@ -129,7 +195,8 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str, str]] = TEM
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id and ``notices``, the license notices in its text.
 
-    A notice covers at least the share ``least`` of a template's words.  Null
+    A notice covers at least the share ``least`` of a template's words, and
+    has all those that tell the license and its version from others.  Null
     and empty texts have none.  Offsets count characters of the lower-cased
     text.  Other columns are ignored; repeated rows give repeated results.
     """
