@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from thermostar.llm.chat import conversation_trees, escape, read_conversations, read_turns, unescape
 from thermostar.llm.fingerprints import Words, fingerprint, fingerprint_of, likeness
 from thermostar.llm.licenses import BSD_ADVERTISING, BSD_NAMES, BSD_NOTICE, GNU_NOTICE, ISC_GRANT, align, license_notices
+from thermostar.llm.tokens import load_encoding, rank_path
 
 
 def shingles(text):
@@ -119,6 +120,24 @@ def test_conversations_are_restored(spark, talks):
     assert conversation_trees(table.limit(0)).count() == 0
 
 
+def test_later_turns_stay_shared_below_a_common_beginning(spark):
+    rows = []
+    for c in range(1200):
+        rows += [(c, 0, "system", "common"), (c, 1, "user", f"question {c % 6}"), (c, 2, "assistant", f"answer {c}")]
+        rows += [(c + 2000, 0, "system", "common"), (c + 2000, 1, "user", "asked by all"), (c + 2000, 2, "assistant", f"reply {c % 6}"),
+                 (c + 2000, 3, "user", f"thanks {c}")]
+        rows += [(c + 4000, 0, "user", "equal to the end")]
+    nodes = conversation_trees(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    texts = Counter(text for r in read_conversations(nodes).collect() for _, text in read_turns(r.formatted)[:1])
+    assert texts == {"common": 2400, "equal to the end": 1200}
+    table = nodes.toPandas()
+    places = table.assign(ids=table.ids.map(tuple)).groupby("ids").pack.nunique()
+    encoding = load_encoding(rank_path(), special=False)
+    copies = {read_turns(encoding.decode(list(ids)))[0][1]: n for ids, n in places.items()}
+    assert all(copies[f"question {i}"] == copies[f"reply {i}"] == 1 for i in range(6))
+    assert copies["common"] > 1 and copies["equal to the end"] > 1
+
+
 def test_shared_turns_are_stored_once_per_pack_and_seen_by_descendants_only(spark, talks):
     table = spark.createDataFrame(talks, "conv_id long, turn long, role string, text string")
     nodes = conversation_trees(table).toPandas()

@@ -18,7 +18,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermostar.llm.scratch import stored
@@ -81,6 +81,34 @@ def _tree_writer(ranks: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return write
 
 
+def _path(turns: Column) -> Column:
+    """Hashes of a conversation's beginnings: of none, one, two turns and so on, and last of the whole with its end."""
+    def longer(path: Column, turn: Column) -> Column:
+        return F.array_append(path, F.xxhash64(F.element_at(path, -1), F.coalesce(turn["role"], F.lit("")), F.coalesce(turn["text"], F.lit(""))))
+
+    return F.aggregate(turns, F.array(F.lit(0)).cast("array<bigint>"), longer,
+                       lambda path: F.array_append(path, F.xxhash64(F.element_at(path, -1), F.lit(END))))
+
+
+def _dealt(talks: DataFrame) -> DataFrame:
+    """(id, turns, pack): conversations stay together for as long as those with the same beginning fit a pack.
+
+    A beginning is crowded if more than ``PACK`` conversations have it.  Those
+    that leave the same crowded beginning are dealt by their next turn, or by
+    id where they are equal to the end.
+    """
+    steps = talks.select("id", F.explode(F.slice("path", F.lit(2), F.size("path"))).alias("beginning"))
+    crowded = stored(steps.groupBy("beginning").agg(F.count("*").alias("n")).where(F.col("n") > PACK).select("beginning"), "crowded")
+    depths = steps.join(crowded, "beginning", "left_semi").groupBy(F.col("id").alias("deep_id")).agg(F.count("*").cast("int").alias("deep"))
+    depth = F.coalesce("deep", F.lit(0))
+    placed = stored(talks.join(depths, F.col("id").eqNullSafe(F.col("deep_id")), "left")
+                    .select("id", "turns", F.get("path", depth).alias("shared"),
+                            F.coalesce(F.get("path", depth + 1), F.xxhash64("id")).alias("branch")), "branches")
+    parts = stored(placed.groupBy(F.col("shared").alias("at")).agg(F.ceil(F.count("*") / PACK).alias("parts")), "parts")
+    return (placed.join(parts, F.col("shared") == F.col("at"))
+            .select("id", "turns", F.xxhash64("shared", F.pmod("branch", "parts")).alias("pack")))
+
+
 def conversation_trees(conversations: DataFrame, ranks: str | None = None, id_col: str = "conv_id") -> DataFrame:
     """One row per node of the prefix trees, with its token ids and attention span.
 
@@ -91,17 +119,14 @@ def conversation_trees(conversations: DataFrame, ranks: str | None = None, id_co
     loss_from and loss_to bound the tokens of an assistant's text.
 
     Trees are written in packs of bounded size, and offsets count from the
-    start of a pack.  Where very many conversations share a first turn, they
-    are dealt over several packs, each with its own copy of that turn.
+    start of a pack.  Where more conversations begin alike than fit a pack,
+    they are dealt over several by the first turn in which they differ, and
+    each pack has its own copy of the turns before it.
     """
     id_type = conversations.schema[id_col].dataType.simpleString()
     talks = stored(conversations.groupBy(F.col(id_col).alias("id")).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-                   .withColumn("root", F.xxhash64(F.col("turns")[0]["role"], F.col("turns")[0]["text"])), "conversations")
-    packs = max(1, -(-talks.count() // PACK))
-    popular = stored(talks.groupBy("root").agg(F.ceil(F.count("*") / PACK).alias("parts")).where("parts > 1"), "popular")
-    own = F.xxhash64("root", F.pmod(F.xxhash64("id"), F.col("parts")))
-    dealt = talks.join(popular, "root", "left").withColumn("pack", F.when(F.col("parts").isNull(), F.pmod("root", F.lit(packs))).otherwise(own))
-    return dealt.select("id", "turns", "pack").groupBy("pack").applyInPandas(_tree_writer(rank_path(ranks)), NODE.format(id=id_type))
+                   .withColumn("path", _path(F.col("turns"))), "conversations")
+    return _dealt(talks).groupBy("pack").applyInPandas(_tree_writer(rank_path(ranks)), NODE.format(id=id_type))
 
 
 def read_conversations(nodes: DataFrame, ranks: str | None = None) -> DataFrame:
