@@ -4,6 +4,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermostar.llm.collocations import collocations
+from thermostar.llm.exact_search import nearest_by_inner_product
 from thermostar.llm.licenses import license_notices
 from thermostar.llm.line_dedup import drop_repeated_lines
 from thermostar.llm.mixing import mix_sources
@@ -68,3 +70,14 @@ def documents_with_license_notices(spark: SparkSession, sf_dir: str) -> DataFram
     """Licenses named in every document, with where and how completely each notice is quoted."""
     found = license_notices(table(spark, sf_dir, "documents"))
     return found.select("doc_id", F.array_distinct("notices.license").alias("licenses"), "notices")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten vectors with the largest inner products for every hundredth vector."""
+    found = nearest_by_inner_product(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10, scale=1024)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("neighbour").alias("vec_id"), "score")
+
+
+def phrases_by_language(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in every language."""
+    return collocations(table(spark, sf_dir, "documents"), longest=3, least=10, top=2000, share=50)
