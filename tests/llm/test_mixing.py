@@ -61,6 +61,14 @@ def test_documents_are_repeated_with_all_columns(corpus):
     assert mix_sources(corpus.limit(0)).count() == 0 == repeat_documents(corpus.limit(0)).count()
 
 
+def test_documents_without_an_id_are_repeated_as_promised(documents):
+    rows = documents([(None, f"text {i} " * (i % 9 + 1)) for i in range(600)] + [(i, "with an id " * 5) for i in range(100)], sources=("a", "b", "c"))
+    promised = mix_sources(rows).where("doc_id is null").agg(F.sum("copies")).first()[0]
+    repeated = repeat_documents(rows)
+    assert promised > 300 and abs(repeated.where("doc_id is null").count() - promised) <= 0.05 * promised
+    assert repeated.columns == rows.columns
+
+
 def test_shards_are_even_and_keep_copies_together(documents):
     rng = random.Random(9)
     texts = ["x" * rng.randint(1, 400) + str(rng.randint(0, 300)) for _ in range(3000)] + ["many copies"] * 1500 + [None, ""]

@@ -121,7 +121,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), cap: int
     Repeated rows are separate documents.  The result depends on ids, sizes
     and sources only, so reruns agree; other columns are ignored.
     """
-    sizes = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")), "word-counts")
+    # Rows without an id are dealt by their place, so that they spread over the groups like others.
+    deal = F.when(F.col(id_col).isNull(), F.xxhash64(F.monotonically_increasing_id())).otherwise(F.xxhash64(id_col))
+    sizes = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
+                               deal.alias("deal")), "word-counts")
     targets = stored(weighted_targets(sizes, weights, cap), "targets")
     solved = solve_multipliers(sizes, targets, cap)
     counts = sizes.groupBy(F.col("source").alias("_source")).agg(F.ceil(F.count("*") / GROUP).alias("groups"))
@@ -130,8 +133,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), cap: int
     known = stored(known.withColumnRenamed("source", "_source"), "source-rates")
     rated = (sizes.join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
              .withColumn("rate", F.when(F.col("size") == 0, 1.0).otherwise(F.coalesce(_rate(cap), F.lit(0.0))))
-             .withColumn("part", F.pmod(F.xxhash64("id"), F.col("groups"))))
-    entry = F.struct((-F.col("size")).alias("order"), F.xxhash64("id").alias("tie"), "id", "size", "rate")
+             .withColumn("part", F.pmod("deal", "groups")))
+    entry = F.struct((-F.col("size")).alias("order"), F.col("deal").alias("tie"), "id", "size", "rate")
     grouped = (rated.groupBy("source", "part", "source_size", "target").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
                .withColumn("copies", _fold(F.col("entries"))))
     return (grouped.select("source", "source_size", "target", F.inline(F.arrays_zip("entries", "copies")))
@@ -143,11 +146,15 @@ def repeat_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), cap:
                      text_col: str = "text", source_col: str = "source") -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it, all columns kept.
 
-    Rows that share an id are taken equally often, as the first of them is.
+    Rows that share an id are taken equally often, as the first of them is;
+    rows without an id are taken each by itself.
     """
-    mixed_id, times = free_name(docs, "mixed_id"), free_name(docs, "copies")
-    copies = (mix_sources(docs, weights, cap, id_col, text_col, source_col)
-              .groupBy(F.col(id_col).alias(mixed_id)).agg(F.min("copies").alias(times)))
-    taken = docs.join(copies, F.col(id_col).eqNullSafe(F.col(mixed_id)))
+    place, key, mixed, times = (free_name(docs, c) for c in ("place", "mix_key", "mixed_key", "copies"))
+    unnamed = stored(docs.where(F.col(id_col).isNull()).withColumn(place, F.monotonically_increasing_id()), "documents-without-id")
+    keyed = (docs.where(F.col(id_col).isNotNull()).withColumn(place, F.lit(None).cast("bigint")).unionByName(unnamed)
+             .withColumn(key, F.struct(id_col, place)))
+    copies = (mix_sources(keyed, weights, cap, key, text_col, source_col)
+              .groupBy(F.col(key).alias(mixed)).agg(F.min("copies").alias(times)))
+    taken = keyed.join(copies, F.col(key).eqNullSafe(F.col(mixed)))
     return (taken.select(*[F.col(f"`{c}`") for c in docs.columns], F.explode(F.array_repeat(F.lit(1), F.col(times))).alias(times))
             .drop(times))
