@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import GOLDEN_ROWS, HEADER, golden_wide, replace_row, write_csv
+from thermostar import jobs
 from thermostar.errors import HeaderError, HierarchyError, UnknownPeriodError
 from thermostar.operators import checks, reports
 from thermostar.operators.reshape import wide_to_long
@@ -196,3 +197,21 @@ def test_key_free_star_rows_fail_like_the_star(spark, scratch_dir):
     without_subregion = [r for r in repeated if "Eastern Africa" not in r]
     # 8 wide rows, each with the 2 valid years.
     assert long_star_rows(golden_wide(spark, scratch_dir, without_subregion)).count() == 16
+
+
+@pytest.mark.parametrize("job", [jobs.extreme_values, jobs.extreme_sample])
+def test_unknown_period_fails_the_search_for_extremes(spark, scratch_dir, job):
+    rows = replace_row(5, "1000,'404,Kenya,21,Dec-Jan-Feb,1,Temperature change,°C,,-20.5,")
+    golden_wide(spark, scratch_dir, rows).write.parquet(f"{scratch_dir}/temperature_wide.parquet")
+    with pytest.raises(UnknownPeriodError):
+        job(spark, scratch_dir)
+
+
+def test_reports_and_facts_replace_their_tables(spark, scratch_dir):
+    for n, rows in enumerate((None, replace_row(3, "1000,'404,Kenya,30,Meteorological year,1,Temperature change,°C,25,7.5,20"))):
+        golden_wide(spark, scratch_dir, rows).write.parquet(f"{scratch_dir}/{n}/temperature_wide.parquet")
+        for job, table in ((jobs.staging_rows, "staging.raw_temperature"), (jobs.fact_rows, "core.fact_temperature"),
+                           (jobs.annual_by_country, "analytics.annual_by_country")):
+            returned = sorted(map(str, job(spark, f"{scratch_dir}/{n}").collect()))
+            assert returned == sorted(map(str, jobs._store(spark, "tables").read(table).collect())), table
+            assert any("7.5000" in r for r in returned) == bool(n)

@@ -6,6 +6,7 @@ they compose live in ``thermostar.operators``.
 """
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from thermostar import vocab
 from thermostar.errors import LoadStopped
 from thermostar.functions import period_type_of, quarter_of
-from thermostar.operators import checks, classify, clusters, quality, reports, revisions, series
+from thermostar.operators import checks, classify, clusters, quality, reports, revisions, series, trends
 from thermostar.operators.reshape import classified_wide
 from thermostar.operators.reshape import unpivot_years as _unpivot_years
 from thermostar.operators.reshape import wide_to_long as _wide_to_long
@@ -33,6 +34,7 @@ from thermostar.operators.star import (
     require_known_periods,
     staging_of,
 )
+from thermostar.plans import updates
 from thermostar.plans import warehouse as plans
 from thermostar.session import warehouse_root
 from thermostar.sinks.jdbc import export_staging
@@ -91,11 +93,13 @@ def classify_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- quality ---------------------------------------------------------------
 
 def extreme_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.extreme_values(_wide_to_long(_wide(spark, data_dir)))
+    """Temperature changes beyond ±20 °C; an unknown period name fails the job."""
+    return quality.extreme_values(wide_to_long(spark, data_dir))
 
 
 def extreme_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.extreme_sample(_wide_to_long(_wide(spark, data_dir)))
+    """The first five extreme values; an unknown period name fails the job."""
+    return quality.extreme_sample(wide_to_long(spark, data_dir))
 
 
 def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,10 +118,11 @@ def period_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long rows conformed to staging: typed columns, 4-decimal values and
-    dense ids in (year, area_code, m49_code, months_code, element_code) order."""
+    dense ids in (year, area_code, m49_code, months_code, element_code) order.
+    They replace the staging table."""
     wide = _wide(spark, data_dir)
     require_known_periods(classified_wide(wide, strict_periods=False))
-    return staging_of(rank_wide(wide, inspect_header(wide)))
+    return _published(spark, "tables", "staging.raw_temperature", staging_of(rank_wide(wide, inspect_header(wide))))
 
 
 def _described(spark: SparkSession, data_dir: str) -> Descriptions:
@@ -140,7 +145,8 @@ def dim_metric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).fact
+    """One fact per staging row; they replace the fact table."""
+    return _published(spark, "tables", "core.fact_temperature", _star(spark, data_dir).fact)
 
 
 def star_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,15 +162,18 @@ def load_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports ---------------------------------------------------------------
 
 def annual_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.annual_by_country(_rows(spark, data_dir))
+    """The report, stored as its table and read back."""
+    return _published(spark, "tables", "analytics.annual_by_country", reports.annual_by_country(_rows(spark, data_dir)))
 
 
 def seasonal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.seasonal_patterns(_rows(spark, data_dir))
+    """The report, stored as its table and read back."""
+    return _published(spark, "tables", "analytics.seasonal_patterns", reports.seasonal_patterns(_rows(spark, data_dir)))
 
 
 def warming_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.warming_by_continent(_rows(spark, data_dir))
+    """The report, stored as its table and read back."""
+    return _published(spark, "tables", "analytics.warming_by_continent", reports.warming_by_continent(_rows(spark, data_dir)))
 
 
 def ordered_annual_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,6 +340,11 @@ def value_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, "history", "core.value_history", revisions.value_history(_wide(spark, data_dir), _feed(spark, data_dir)))
 
 
+def revised_report_as_of(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 9, 30)) -> DataFrame:
+    """The country report as it stood at the end of ``as_of`` (UTC), read from the stored value history."""
+    return revisions.revised_report_as_of(_wide(spark, data_dir), _feed(spark, data_dir), value_history(spark, data_dir), as_of)
+
+
 def revised_warming_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revised_warming_by_continent(_wide(spark, data_dir), _feed(spark, data_dir))
 
@@ -403,6 +417,14 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.add_year(read_table(spark, data_dir, NEXT_YEAR), store)
 
 
+def warehouse_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the wide file, then carry the next year's file and all revisions
+    into it; the report rows this touches, per report and year."""
+    store = _store(spark, f"update-{new_version()}")
+    plans.load_star(_star(spark, data_dir, strict=False), store)
+    return updates.update_warehouse(read_table(spark, data_dir, NEXT_YEAR), _feed(spark, data_dir), store)
+
+
 def write_clustered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact partitioned by year and sorted by keys, and the sorted
     reports; rows per year as read back."""
@@ -432,8 +454,10 @@ def apply_revision_stream(spark: SparkSession, data_dir: str, root: str, which=r
 
 
 def _stream_root(spark: SparkSession, data_dir: str) -> str:
-    """One folder per feed, so that a run goes on where the last one stopped."""
-    return f"{warehouse_root(spark)}/thermostar/revision-stream-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+    """The folder of the feed's present run.  A run goes on where the last one
+    stopped; if a file already read has changed since, a new run starts."""
+    base = f"{warehouse_root(spark)}/thermostar/revision-stream-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+    return f"{base}/{revision_streams.current_run(spark, data_dir, base)}"
 
 
 def revision_stream_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -476,6 +500,21 @@ def revisions_per_day(spark: SparkSession, data_dir: str, root: str | None = Non
     return out
 
 
+def longest_warm_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest unbroken run of months warmer than the reference climate, for every area."""
+    return trends.longest_warm_streaks(_rows(spark, data_dir))
+
+
+def warming_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years in which each country's pace of warming changed, and the trend of every segment."""
+    return trends.warming_breaks(_rows(spark, data_dir), shortest=10, penalty=1.5)
+
+
+def warming_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Robust trend of every area and period, and whether it is more than chance."""
+    return trends.warming_significance(_rows(spark, data_dir), least_values=10, false_discoveries=0.05)
+
+
 def country_warming_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries grouped by similar seasonal warming profiles (k-means, k=4)."""
     return clusters.country_warming_clusters(_rows(spark, data_dir), _season_quarters(_wide(spark, data_dir)))

@@ -59,7 +59,12 @@ TABLE_NAMES = {
     "seasonal_patterns": "analytics.seasonal_patterns",
     "warming_by_continent": "analytics.warming_by_continent",
 }
-REPORTS = ["annual_by_country", "seasonal_patterns", "warming_by_continent"]
+REPORT_BUILDERS = {
+    "annual_by_country": reports.annual_by_country,
+    "seasonal_patterns": reports.seasonal_patterns,
+    "warming_by_continent": reports.warming_by_continent,
+}
+REPORTS = list(REPORT_BUILDERS)
 
 AfterWrite = Callable[[str], None]
 
@@ -103,11 +108,7 @@ def write_reports(store: WarehouseStore, version: str, fact: DataFrame, dim_area
     """Compute the three reports from a star and write them sorted in
     reading order."""
     rows = star_rows(fact, dim_area, dim_time_period, dim_metric)
-    built = {
-        "annual_by_country": reports.annual_by_country(rows),
-        "seasonal_patterns": reports.seasonal_patterns(rows),
-        "warming_by_continent": reports.warming_by_continent(rows),
-    }
+    built = {key: build(rows) for key, build in REPORT_BUILDERS.items()}
     written = []
     for key in REPORTS:
         written.append(store.write(version, TABLE_NAMES[key], reports.sorted_for_reading(built[key], key)))
@@ -218,8 +219,8 @@ def add_year(wide: DataFrame, store: WarehouseStore) -> DataFrame:
     star = build_star(wide, strict=False, header=header)
     validate(star)
     dim_area = extend_dim_area(old["dim_area"], star.dim_area)
-    dim_time_period = _extended(old["dim_time_period"], star.dim_time_period, "period_key", "period_code")
-    dim_metric = _extended(old["dim_metric"], star.dim_metric, "metric_key", "metric_code")
+    dim_time_period = extended(old["dim_time_period"], star.dim_time_period, "period_key", "period_code")
+    dim_metric = extended(old["dim_metric"], star.dim_metric, "metric_key", "metric_code")
     for new, kept in ((star.dim_area, dim_area), (star.dim_time_period, dim_time_period), (star.dim_metric, dim_metric)):
         described = [c for c in new.columns if not c.endswith("_key")]
         other = new.select(*described).exceptAll(kept.select(*described)).limit(5).collect()
@@ -227,7 +228,8 @@ def add_year(wide: DataFrame, store: WarehouseStore) -> DataFrame:
             raise ConflictError("codes with other attributes than those loaded: " + "; ".join(map(str, other)))
     keys = ["area_key", "period_key", "metric_key"]
     rows = with_keys(star.staging, dim_area, dim_time_period, dim_metric).select("year", *keys, "value")
-    stored_years = old["fact"].where(F.col("year").isin(list(header.valid_year_columns().values())))
+    years = list(header.valid_year_columns().values())
+    stored_years = old["fact"].where(F.col("year").isin(years))
     again = rows.join(stored_years, ["year", *keys], "left_semi").limit(5).collect()
     if again:
         raise ConflictError("series and years that are already loaded: " + "; ".join(map(str, again)))
@@ -240,13 +242,20 @@ def add_year(wide: DataFrame, store: WarehouseStore) -> DataFrame:
     written = [store.write(version, TABLE_NAMES[k], df) for k, df in
                (("dim_area", dim_area), ("dim_time_period", dim_time_period), ("dim_metric", dim_metric))]
     new_facts = store.spark.read.parquet(added[1].path)
-    every = old["fact"].unionByName(new_facts)
     dims = [store.spark.read.parquet(w.path) for w in written]
-    store.commit([*written, *write_reports(store, version, every, *dims)], added)
+    # Reports are grouped by year: only the years of the file are computed, and stored rows of other years stay.
+    rows = star_rows(stored_years.unionByName(new_facts), *dims)
+    fresh = {k: build(rows) for k, build in REPORT_BUILDERS.items()}
+    if stored_years.isEmpty():
+        added += [store.write(version, TABLE_NAMES[k], reports.sorted_for_reading(r, k)) for k, r in fresh.items()]
+    else:
+        others = {k: committed[TABLE_NAMES[k]].where(~F.col("year").isin(years)) for k in fresh}
+        written += [store.write(version, TABLE_NAMES[k], reports.sorted_for_reading(others[k].unionByName(r), k)) for k, r in fresh.items()]
+    store.commit(written, added)
     return new_facts.select(*FACT_COLUMNS)
 
 
-def _extended(dim: DataFrame, fresh: DataFrame, key: str, code: str) -> DataFrame:
+def extended(dim: DataFrame, fresh: DataFrame, key: str, code: str) -> DataFrame:
     """``dim`` with the rows of ``fresh`` whose code it lacks, keyed after its largest key."""
     top = dim.agg(F.max(key)).first()[0] or 0
     new = fresh.join(dim.select(code), code, "left_anti")

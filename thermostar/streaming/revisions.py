@@ -22,6 +22,7 @@ state, so a restarted run resumes where it stopped.
 """
 from __future__ import annotations
 
+import time
 import uuid
 from fnmatch import fnmatch
 from urllib.parse import unquote
@@ -37,6 +38,33 @@ FEED_GLOB = "temperature_revisions*.parquet"
 QUERIES = ("winners", "quarantine", "daily")
 
 
+def feed_files(spark: SparkSession, folder: str) -> dict:
+    """path -> (size, time of change) of every feed file in ``folder``; their contents are not read."""
+    listed = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True)
+              .load(f"{folder.rstrip('/')}/{FEED_GLOB}").select("path", "length", "modificationTime"))
+    return {r["path"]: (r["length"], r["modificationTime"]) for r in listed.collect()}
+
+
+def current_run(spark: SparkSession, folder: str, base: str) -> str:
+    """The name of the run under ``base`` that reads the feed files of ``folder``.
+
+    A stream knows a file by its path alone and would never read rows added to
+    one it has seen.  So the size and time of every file are recorded, and a
+    new run is named as soon as a recorded file has changed or is gone.
+    """
+    present, known, run = feed_files(spark, folder), {}, None
+    log = _read(spark, f"{base}/files")
+    if log is not None:
+        run = log.agg(F.max("run")).first()[0]
+        known = {r["path"]: (r["length"], r["changed"]) for r in log.where(F.col("run") == run).collect()}
+    if run is None or any(present.get(path) != state for path, state in known.items()):
+        run, known = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}", {}
+    new = [(run, path, *state) for path, state in present.items() if path not in known]
+    if new:
+        spark.createDataFrame(new, "run string, path string, length bigint, changed timestamp").coalesce(1).write.mode("append").parquet(f"{base}/files")
+    return run
+
+
 def revision_feed_stream(spark: SparkSession, folder: str, glob: str = FEED_GLOB,
                          max_files_per_trigger: int = 1) -> DataFrame:
     """Stream of feed rows from the feed files in ``folder``.
