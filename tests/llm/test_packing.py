@@ -4,10 +4,11 @@ import random
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from thermostar.llm.packing import best_fit, cut, least_bins, pack_documents
-from thermostar.llm.tokens import load_encoding, rank_path
+from thermostar.llm.tokens import encode, load_encoding, rank_path
 
 
 def test_ids_equal_those_of_the_published_tokenizer():
@@ -20,6 +21,19 @@ def test_ids_equal_those_of_the_published_tokenizer():
         assert encoding.encode(text, allowed_special="all") == reference.encode(text, add_special_tokens=False).ids
 
 
+LONG_GAPS = [" " * 2_000_000, "a" + "\n" * 2_000_000 + "b", "w" + " " * 150_000 + " x " + "\t\n" * 80_000 + "<|endoftext|> y", "\u3000" * 120_000 + "z"]
+
+
+def test_very_long_white_space_is_encoded_alike(documents):
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoding, expected = load_encoding(rank_path()), []
+    for text in LONG_GAPS:
+        expected.append(reference.encode(text, add_special_tokens=False).ids)
+        assert encode(encoding, text).tolist() == expected[-1]
+    packed = pack_documents(documents(LONG_GAPS)).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
+    assert {r.doc_id: r.n for r in packed} == {i: len(ids) + 1 for i, ids in enumerate(expected)}
+
+
 def test_only_the_first_piece_is_short():
     assert list(cut(5, 10)) == [(0, 5)]
     assert list(cut(20, 10)) == [(0, 10), (10, 10)]

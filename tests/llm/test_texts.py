@@ -104,6 +104,7 @@ def talks(spark):
     rng = random.Random(6)
     rows = [(c, t, rng.choice(["user", "assistant", "|>"]), rng.choice(TRICKY)) for c in range(40) for t in range(rng.randint(1, 5))]
     rows += [(c, 0, "system", "a common beginning") for c in range(100, 1100)] + [(c, 1, "assistant", f"answer {c % 50}") for c in range(100, 1100)]
+    rows += [(6999, 0, "user", "a" + " " * 1_500_000 + "b"), (6999, 1, "assistant", "\n" * 1_500_000)]
     rows += [(7000, 0, None, None), (7001, 3, "user", "twice"), (7001, 3, "user", "twice")]
     return rows
 

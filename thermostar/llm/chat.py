@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermostar.llm.scratch import stored
-from thermostar.llm.tokens import load_encoding, rank_path
+from thermostar.llm.tokens import encode, load_encoding, rank_path
 
 END = "<|end|>\n"
 TURN = re.compile(r"<\|(.*?)\|>\n(.*?)<\|end\|>\n", re.DOTALL)
@@ -63,7 +63,7 @@ def _tree_writer(ranks: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
                 node["visible_until"] = at
             del stack[shared:]
             for role, text in path[shared:]:
-                parts = [encoding.encode_ordinary(p) for p in (header(role), escape(text), END)]
+                parts = [encode(encoding, p).tolist() for p in (header(role), escape(text), END)]
                 above = stack[-1][1] if stack else None
                 trained = role == TRAINED_ROLE
                 node = {"pack": pack, "node": len(nodes), "parent": above["node"] if above else -1, "ids": sum(parts, []), "start": at,

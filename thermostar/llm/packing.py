@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermostar.llm.scratch import stored
-from thermostar.llm.tokens import load_encoding, rank_path
+from thermostar.llm.tokens import encode, load_encoding, rank_path
 
 GROUP = 8192
 ROUNDS = 6
@@ -47,7 +47,7 @@ def token_pieces(docs: DataFrame, capacity: int, separator: int = SEPARATOR, ran
         for batch in batches:
             rows, pieces = [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), separator).astype("<u4")
+                ids = np.append(encode(encoding, text or ""), separator).astype("<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                     rows.append(row)
                     pieces.append((piece, start, length, zlib.crc32(ids[start:start + length].tobytes())))
