@@ -42,6 +42,7 @@ from thermostar.sinks.store import WarehouseStore, new_version
 from thermostar.sources.header import inspect_header
 from thermostar.sources.tables import GROUPS, NEXT_YEAR, REVISIONS, WIDE, extract_sources, read_table, source_counts
 from thermostar.streaming import revisions as revision_streams
+from thermostar.streaming.issue_days import counts_by_issue_day
 
 def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, WIDE)
@@ -500,6 +501,13 @@ def revisions_per_day(spark: SparkSession, data_dir: str, root: str | None = Non
     return out
 
 
+def revisions_by_issue_day(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Final count of feed rows per day of issue, and the rows that came too late for it."""
+    root = root or _stream_root(spark, data_dir)
+    apply_revision_stream(spark, data_dir, root, which=("issue_days",))
+    return counts_by_issue_day(spark, f"{root}/out/issue_days")
+
+
 def longest_warm_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest unbroken run of months warmer than the reference climate, for every area."""
     return trends.longest_warm_streaks(_rows(spark, data_dir))

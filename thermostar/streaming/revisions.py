@@ -13,6 +13,8 @@ up in arrival (modification-time) order.  Three queries run over it:
   streaming aggregation in update mode, so the per-day counts grow as the
   stream runs.
 
+A further query, **issue_days**, is described in its own module.
+
 Outputs of update-mode queries are written by epoch into
 ``<root>/<name>/epoch=<n>/attempt=<id>`` and never overwritten.  A replayed
 epoch after a crash writes the same rows again under a new attempt;
@@ -33,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermostar.operators.revisions import SERIES, feed_header, preference, rejection_reason, utc_day
+from thermostar.streaming.issue_days import DayCloser
 
 FEED_GLOB = "temperature_revisions*.parquet"
 QUERIES = ("winners", "quarantine", "daily")
@@ -120,6 +123,8 @@ def start_revision_streams(spark: SparkSession, folder: str, root: str, checkpoi
             writer = winner_updates(feed).writeStream.outputMode("update").foreachBatch(EpochSink(root, name))
         elif name == "daily":
             writer = daily_updates(feed).writeStream.outputMode("update").foreachBatch(EpochSink(root, name))
+        elif name == "issue_days":
+            writer = feed.writeStream.foreachBatch(DayCloser(f"{root.rstrip('/')}/{name}"))
         elif name == "quarantine":
             rejected = _tagged(feed).where(F.col("reason").isNotNull())
             writer = (rejected.writeStream.outputMode("append").format("parquet")
