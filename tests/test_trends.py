@@ -9,6 +9,7 @@ from statistics import median
 import numpy as np
 import pytest
 
+from thermostar.operators.patterns import warming_patterns
 from thermostar.operators.trends import longest_warm_streaks, rank_trend, warming_breaks, warming_significance
 
 ROWS = ("m49_code string, area_name string, area_type string, period_code int, period_name string, period_type string, metric_code long, "
@@ -115,3 +116,24 @@ def test_significance_by_hand_and_against_outliers(spark):
 def test_rank_trend_of_a_rising_line():
     slope, z = rank_trend(np.arange(2000, 2010), np.arange(10) * 3)
     assert slope == 3 and z == pytest.approx(44 / math.sqrt(125))
+
+
+def test_patterns_equal_a_local_decomposition(spark):
+    rng = np.random.default_rng(4)
+    years, shared = np.arange(2000, 2012), np.linspace(-1, 1, 12)
+    values = {f"c{i}": np.round(rng.normal(0, 2) * shared + rng.normal(0, 0.2, 12), 4) for i in range(25)}
+    gaps = {("c1", 2003), ("c2", 2000), ("c2", 2011)}
+    rows = [row(c, int(y), None if (c, y) in gaps else float(v)) for c, series in values.items() for y, v in zip(years, series)] + [row("none", 2004, None)]
+    table = np.array([[np.nan if (c, y) in gaps else v for y, v in zip(years, series)] for c, series in values.items()])
+    cells = np.nan_to_num(table - np.nanmean(table, axis=1, keepdims=True))
+    _, strengths, vectors = np.linalg.svd(cells)
+    found, loadings = warming_patterns(spark.createDataFrame(rows, ROWS), 3)
+    weights = found.toPandas().pivot(index="pattern", columns="year", values="weight").to_numpy()
+    signs = np.sign(vectors[:3] @ (years - years.mean()))
+    assert np.allclose(weights, vectors[:3] * signs[:, None], atol=1e-8)
+    shares = {r.pattern: r.explained_share for r in found.collect()}
+    assert np.allclose([shares[i] for i in (1, 2, 3)], strengths[:3] ** 2 / (cells ** 2).sum())
+    stored = loadings.toPandas().pivot(index="m49_code", columns="pattern", values="loading").loc[list(values)].to_numpy()
+    assert np.allclose(stored, cells @ weights.T, atol=1e-8)
+    flat = spark.createDataFrame([row("a", 2000, 1), row("a", 2001, 1)], ROWS)
+    assert warming_patterns(flat)[0].count() == 0 == warming_patterns(flat.limit(0))[0].count()

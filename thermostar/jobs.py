@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from thermostar import vocab
 from thermostar.errors import LoadStopped
 from thermostar.functions import period_type_of, quarter_of
-from thermostar.operators import checks, classify, clusters, quality, reports, revisions, series, trends
+from thermostar.operators import checks, classify, clusters, groups, patterns, quality, reports, revisions, series, trends
 from thermostar.operators.reshape import classified_wide
 from thermostar.operators.reshape import unpivot_years as _unpivot_years
 from thermostar.operators.reshape import wide_to_long as _wide_to_long
@@ -508,6 +508,24 @@ def revisions_by_issue_day(spark: SparkSession, data_dir: str, root: str | None
     return counts_by_issue_day(spark, f"{root}/out/issue_days")
 
 
+def group_quantiles_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of monthly changes per area group and decade, answered from stored yearly summaries."""
+    summaries = groups.yearly_summaries(_rows(spark, data_dir), read_table(spark, data_dir, GROUPS))
+    return groups.quantiles_by_decade(_published(spark, "summaries", "analytics.group_year_summaries", summaries))
+
+
+def consistent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of all areas for 2025 to 2034 in which every group equals the mean of its members."""
+    return groups.consistent_forecast(_rows(spark, data_dir), read_table(spark, data_dir, GROUPS), 2025, 2034)
+
+
+def warming_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five strongest patterns over the years that countries share; their loadings are stored as a table."""
+    found, loadings = patterns.warming_patterns(_rows(spark, data_dir))
+    _published(spark, "patterns", "analytics.country_pattern_loadings", loadings)
+    return found
+
+
 def longest_warm_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest unbroken run of months warmer than the reference climate, for every area."""
     return trends.longest_warm_streaks(_rows(spark, data_dir))
