@@ -80,7 +80,24 @@ def test_shards_are_even_and_keep_copies_together(documents):
     for _, shard in rows.groupby("shard"):
         assert sorted(shard.slot) == list(range(len(shard)))
     spread = rows.groupby(["text_crc32", "size"]).shard.nunique()
-    assert (spread > 1).sum() <= 1
+    assert spread.max() == 1
+
+
+def test_copies_that_outweigh_a_shard_stay_together(documents):
+    texts = [f"text {i:04}" for i in range(1000)] + ["the same again"] * 1000 + [None, ""] * 50
+    rows = shard_by_bytes(documents(texts, sources=("a", "b", None)), 10, metadata=["source", "n_chars"]).toPandas()
+    assert len(rows) == len(texts) and rows.groupby(["text_crc32", "size"]).shard.nunique().max() == 1
+    weights = rows.groupby("shard")["size"].sum().sort_values()
+    assert weights.iloc[-1] == 30 * 1000
+    assert weights.iloc[0] >= 0.95 * weights.iloc[-2]
+
+
+def test_shards_follow_metadata(spark):
+    values = random.Random(2).sample(range(10_000), 640)
+    rows = spark.createDataFrame([(i, f"{i:05}", v, 1) for i, v in enumerate(values)], "doc_id long, text string, day long, size long")
+    shard = shard_by_bytes(rows, 16, metadata=["day"]).toPandas().set_index("doc_id").shard
+    in_order = [shard[i] for i in sorted(range(640), key=values.__getitem__)]
+    assert in_order == [i // 40 for i in range(640)]
 
 
 def test_more_shards_than_documents(documents):

@@ -60,8 +60,8 @@ def documents_by_quality_score(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def documents_in_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Shard and place of every document, for 40 shards of near equal bytes."""
-    placed = shard_by_bytes(table(spark, sf_dir, "documents"), shards=40)
+    """Shard and place of every document, for 40 shards of near equal bytes, by source and language."""
+    placed = shard_by_bytes(table(spark, sf_dir, "documents"), shards=40, metadata=["source", "lang"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
 

@@ -1,27 +1,36 @@
 """Deal documents into shards of near equal size with a k-d tree.
 
 A node that has to make several shards is split in two where the bytes on
-either side match the shards they must fill: at a weighted median or, for an
-odd number, at the nearest share.  The split runs along the dimension in
-which the node is widest, measured against the whole table.  All nodes of a
-level are measured together.  What reaches the driver is a histogram per
-node, whose size depends on the number of shards and not on the documents.
+either side match the room of the shards they must fill: at a weighted median
+if all are empty.  The split runs along the metadata dimension in which the
+node is widest, measured against the whole table.  All nodes of a level are
+measured together.  What reaches the driver is a histogram per node, whose
+size depends on the number of shards and not on the documents.
+
+Equal texts are one point of the tree, so they never part.  Texts that fill a
+good part of a shard, alone or with their copies, are too coarse for a median:
+they are dealt first, and the tree fills the room that they leave.
 """
 from __future__ import annotations
 
+import heapq
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from thermostar.llm.scratch import stored
 
 OVERHEAD = 16
 BINS = 256
 PRECISION = 0.002
-LARGE_COPIES = 0.25
+LARGE = 0.125
+LEVELS = 1 << 30
 PART = 50_000
+TEXT = ["text_hash", "text_crc32"]
 
 
 @dataclass
@@ -45,9 +54,12 @@ class Node:
         return [self] if self.left is None else self.left.leaves() + self.right.leaves()
 
 
-def kd_tree(rows: DataFrame, dimensions: list[str], shards: int, weight: str = "size") -> Node:
-    """Split ``rows`` by its numeric ``dimensions`` until every leaf makes one shard."""
-    root = Node(0, shards)
+def kd_tree(rows: DataFrame, dimensions: list[str], shards: int, weight: str = "size", room: list[float] | None = None) -> Node:
+    """Split ``rows`` by its numeric ``dimensions`` until every leaf makes one shard.
+
+    Shards get weight in proportion to their ``room``, or equal parts.
+    """
+    root, room = Node(0, shards), room or [1.0] * shards
     whole: dict[str, float] = {}
     while open_nodes := {n.first: n for n in root.leaves() if n.shards > 1}:
         bounds = [f(d).alias(f"{name}_{d}") for d in dimensions for name, f in (("low", F.min), ("high", F.max))]
@@ -62,7 +74,9 @@ def kd_tree(rows: DataFrame, dimensions: list[str], shards: int, weight: str = "
             node.dimension = widest
             low, high = (box[f"low_{widest}"], box[f"high_{widest}"]) if box else (0.0, 0.0)
             total = float(box["weight"] or 0) if box else 0.0
-            searches[first] = Search(widest, low, high, total * (node.shards // 2) / node.shards, PRECISION * total / node.shards)
+            half = sum(room[first:first + node.shards // 2])
+            share = half / (sum(room[first:first + node.shards]) or 1.0)
+            searches[first] = Search(widest, low, high, total * share, PRECISION * total / node.shards)
         _find_cuts(rows, root, dimensions, searches, weight)
         for first, node in open_nodes.items():
             half = node.shards // 2
@@ -130,28 +144,79 @@ def numbered(rows: DataFrame, group: str, order: list[str], column: str) -> Data
             .withColumn(column, (F.col("_start") + F.col("_place")).cast("bigint")).select(*rows.columns, column))
 
 
-def shard_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _dealt(weights: list[float], rest: float, shards: int) -> tuple[list[int], list[float]]:
+    """A shard for each of the descending ``weights``, and the room that ``rest`` finds in every shard.
+
+    Each weight goes to the emptiest shard.  The room levels the shards, as
+    far as none is above the level already.
+    """
+    loads, places = [(0.0, shard) for shard in range(shards)], []
+    for weight in weights:
+        load, shard = heapq.heappop(loads)
+        places.append(shard)
+        heapq.heappush(loads, (load + weight, shard))
+    by_load, level, below = sorted(loads), 0.0, 0.0
+    for n, (load, _) in enumerate(by_load, 1):
+        below += load
+        level = (rest + below) / n
+        if n == shards or level <= by_load[n][0]:
+            break
+    room = {shard: max(0.0, level - load) for load, shard in loads}
+    return places, [room[shard] for shard in range(shards)]
+
+
+def _dimensions(texts: DataFrame, columns: list[str]) -> DataFrame:
+    """Turn metadata into numbers from 0 to ``LEVELS``, and tell equal values apart by a hash of the text.
+
+    Numbers keep their order; other values are placed by a hash.  The hash of
+    the text takes less than one level, so it decides only within a value.
+    """
+    numeric = [c for c in columns if isinstance(texts.schema[c].dataType, NumericType)]
+    finite = {c: F.when(F.abs(F.col(c).cast("double")) < float("inf"), F.col(c).cast("double")) for c in numeric}
+    ends = texts.agg(F.lit(0), *[f(v).alias(f"{n}_{c}") for c, v in finite.items() for n, f in (("low", F.min), ("high", F.max))]).first()
+    within = F.pmod("text_hash", F.lit(1 << 20)) / F.lit(float(1 << 20))
+
+    def level(c: str) -> Column:
+        if c not in finite:
+            return F.pmod(F.xxhash64(F.col(c).cast("string")), F.lit(LEVELS))
+        low, high = ends[f"low_{c}"] or 0.0, ends[f"high_{c}"] or 0.0
+        return F.coalesce(F.floor((finite[c] - low) / ((high - low) or 1.0) * (LEVELS - 1)), F.lit(0))
+
+    return texts.withColumns({c: level(c) + within for c in columns} or {"within": within})
+
+
+def shard_by_bytes(docs: DataFrame, shards: int, metadata: Sequence[str] = (), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, size, text_crc32, shard and slot.
 
-    size is the text's UTF-8 bytes (none for null) and a fixed overhead.  The
-    tree splits by size and by a hash of the text, so equal texts share a
-    shard.  Where the copies of one text outweigh a quarter of a shard, they
-    are spread by a hash of their ids instead, which keeps shards even.
-    Slots number a shard's documents from 0.  Shards may stay empty where
-    there are fewer documents; other columns are ignored.
+    size is the text's UTF-8 bytes (none for null) and a fixed overhead.
+    Documents that are alike in the columns ``metadata`` tend to share a
+    shard; without such columns, a hash of the text deals them.  Nulls count
+    as the smallest number, or as a value of their own.
+
+    Equal texts always share a shard, also null and empty ones, and take the
+    smallest of their metadata.  If their copies outweigh an even share,
+    their shard is larger than the others, which stay even.  Slots number a
+    shard's documents from 0.  Shards may stay empty where there are fewer
+    texts; other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    names = [f"by{i}" for i in range(len(metadata))]
     rows = stored(docs.select(F.col(id_col).alias("id"), (F.octet_length(text) + OVERHEAD).cast("bigint").alias("size"),
-                              F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash")), "sizes")
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    heavy = (rows.groupBy(F.col("text_hash").alias("heavy_hash")).agg(F.sum("size").alias("bytes"))
-             .where(F.col("bytes") > LARGE_COPIES * total / shards).select("heavy_hash"))
-    # All texts together weigh ``shards`` shards, so fewer than shards / LARGE_COPIES of them can be heavy.
-    spread = (rows.join(F.broadcast(heavy), F.col("text_hash") == F.col("heavy_hash"), "left")
-              .withColumn("spread", F.when(F.col("heavy_hash").isNull(), F.col("text_crc32"))
-                          .otherwise(F.crc32(F.col("id").cast("string").cast("binary"))).cast("double"))
-              .select("id", "size", "text_crc32", F.col("size").cast("double").alias("extent"), "spread"))
-    spread = stored(spread, "spread")
-    tree = kd_tree(spread, ["extent", "spread"], shards)
-    placed = spread.select("id", "size", "text_crc32", tree.at().cast("int").alias("shard"))
-    return numbered(placed, "shard", ["id", "text_crc32"], "slot").withColumnRenamed("id", id_col)
+                              F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash"),
+                              *[F.col(f"`{c}`").alias(name) for c, name in zip(metadata, names)]), "sizes")
+    texts = stored(rows.groupBy(*TEXT).agg(F.sum("size").alias("size"), F.count("*").alias("copies"),
+                                           *[F.min(name).alias(name) for name in names]), "texts")
+    total = texts.agg(F.sum("size").alias("size"), F.sum("copies").alias("copies")).first()
+    # Fewer than shards / LARGE texts can weigh that much, and as many can have that many copies.
+    is_large = ((F.col("size") > LARGE * (total["size"] or 0) / shards) | (F.col("copies") > LARGE * (total["copies"] or 0) / shards))
+    large = sorted(texts.where(is_large).select("size", *TEXT).collect(), reverse=True)
+    places, room = _dealt([float(r["size"]) for r in large], float((total["size"] or 0) - sum(r["size"] for r in large)), shards)
+    dealt = rows.sparkSession.createDataFrame([(r["text_hash"], r["text_crc32"], shard) for r, shard in zip(large, places)],
+                                              "text_hash bigint, text_crc32 bigint, dealt int")
+    small = stored(_dimensions(texts.where(~is_large), names), "points")
+    tree = kd_tree(small, names or ["within"], shards, room=room)
+    found = small.select(*TEXT, tree.at().cast("int").alias("shard"))
+    split = stored(rows.select("id", "size", *TEXT).join(F.broadcast(dealt), TEXT, "left"), "dealt")
+    placed = (split.where("dealt is not null").select("id", "size", "text_crc32", F.col("dealt").alias("shard"))
+              .union(split.where("dealt is null").join(found, TEXT).select("id", "size", "text_crc32", "shard")))
+    return numbered(stored(placed, "placed"), "shard", ["id", "text_crc32"], "slot").withColumnRenamed("id", id_col)
