@@ -6,6 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from thermostar.llm.components import connected_components
+from thermostar.llm import line_dedup
 from thermostar.llm.line_dedup import drop_repeated_lines
 from thermostar.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 
@@ -106,6 +107,17 @@ def test_repeated_lines_match_all_pairs(documents, edits):
     assert cleaned.columns == docs.columns and {r.doc_id: r.text for r in cleaned.collect()} == expected
 
 
+def test_crowded_lines_match_all_pairs(documents, monkeypatch):
+    """Lines that share long parts are narrowed down; the crowd is small here so that several steps are taken."""
+    monkeypatch.setattr(line_dedup, "CROWD", 2)
+    rng = random.Random(8)
+    lines = [f"{rng.choice('ab')} request {rng.randint(0, 400)} took {rng.choice([7, 12, 120])} ms" for _ in range(150)]
+    lines += [edited(rng, rng.choice(lines)) for _ in range(50)]
+    kept = [line for i, line in enumerate(lines) if not any(within(line, earlier, 1) for earlier in lines[:i])]
+    cleaned = drop_repeated_lines(documents(["\n".join(lines[:90]), "\n".join(lines[90:])]), min_chars=8).orderBy("doc_id").collect()
+    assert "\n".join(r.text for r in cleaned).split("\n") == kept
+
+
 def test_equal_lines_go_at_every_length(documents):
     text = "a heading\n\nThis line is long enough to be compared by edits.\n}\n \t\nthe end"
     docs = documents([text, text, "a headinG\n}\n\n\nthe end\nnew"])

@@ -10,6 +10,10 @@ sort out most of the lines that meet; the rest are compared by the banded
 edit distance.  All keys are computed where the text is read, and texts
 travel only for lines that meet.
 
+Where many lines share a segment, as log lines do that differ in a number, a
+single edit is narrowed down further: the rest of the line is cut into parts,
+and two lines meet if they agree in all but one part.
+
 Only DataFrame expressions are used.
 """
 from __future__ import annotations
@@ -26,7 +30,10 @@ from thermostar.llm.scratch import free_name, stored
 LETTERS = "entiaors"
 BUCKETS = 1 << 20
 POSITIONS = 1 << 31
+CROWD = 100
+PARTS = 8
 LINE = ["h", "g"]
+PAIR = ["a_h", "a_g", "b_h", "b_g"]
 
 
 def lookups(edits: int) -> list[tuple[int, int, int]]:
@@ -90,13 +97,64 @@ def _among(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(buckets), F.pmod(F.col("h"), F.lit(BUCKETS)) == F.col("bucket"), "left_semi")
 
 
+def _crowded(index: DataFrame) -> DataFrame:
+    """The keys under which more than ``CROWD`` lines are indexed."""
+    return stored(index.groupBy("key").agg(F.count("*").alias("lines")).where(F.col("lines") > CROWD).select("key"), "crowded-keys")
+
+
+def _narrowed_pairs(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs of lines that differ in a short part only, among lines that share a crowded half.
+
+    ``members`` names lines (h, g) and the lookup ``at`` by which they met:
+    the first or second half, of a line of equal length or one shorter.  A
+    single edit must lie in the other half.  That stretch is cut into parts,
+    and lines meet again if all but one part agree.  Parts that are still
+    crowded are cut further, down to one character: there, the lines that
+    meet are bounded by the alphabet, and nearly all are within one edit.
+    """
+    wanted = stored(members.select(*LINE).distinct(), "crowded-names")
+    texts = stored(_among(lines, wanted).join(wanted, LINE, "left_semi").groupBy(*LINE).agg(F.first("line").alias("line")), "crowded-texts")
+    less, size = F.floor(F.col("at") / 2).cast("int"), F.length("line") - F.col("less")
+    half, first = F.floor(size / 2).cast("int"), F.col("at") % 2 == 0
+    stretches = (members.join(texts, LINE).withColumn("less", less)
+                 .select(*LINE, "line", "less", F.when(first, half).otherwise(0).alias("low"), F.when(first, size).otherwise(half).alias("high")))
+    pairs = None
+    while True:
+        start, end = (F.col("low") + F.floor((F.col("high") - F.col("low")) * (F.col("part") + i) / PARTS).cast("int") for i in (0, 1))
+        before, after = F.col("line").substr(F.lit(1), F.col("start")), F.col("line").substr(F.col("end") + F.col("less") + 1, F.length("line"))
+        cut = stored(stretches.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))).withColumns({"start": start, "end": end})
+                     .where("end > start").select(*LINE, "less", "start", "end", F.xxhash64("start", "end", size, before, after).alias("key")), "cut-lines")
+        crowded = _crowded(cut.where("less = 0 and end - start > 1"))
+        open_keys = cut.join(crowded, "key", "left_anti")
+        a = open_keys.where("less = 0").select("key", F.col("h").alias("a_h"), F.col("g").alias("a_g"))
+        b = open_keys.select("key", "less", F.col("h").alias("b_h"), F.col("g").alias("b_g"))
+        met = stored(a.join(b, "key").where("a_h < b_h or (less = 1 and a_h != b_h)").select(*PAIR).distinct(), "narrowed-pairs")
+        pairs = met if pairs is None else pairs.union(met)
+        if crowded.isEmpty():
+            return pairs
+        stretches = (cut.join(crowded, "key", "left_semi").join(texts, LINE)
+                     .select(*LINE, "line", "less", F.col("start").alias("low"), F.col("end").alias("high")))
+
+
 def near_lines(lines: DataFrame, known: DataFrame, edits: int) -> DataFrame:
     """(h, g) of the distinct lines that are within ``edits`` edits of one that comes earlier."""
-    keys = [F.col(f"key{i}") for i in range(len(lookups(edits)))]
-    index = known.select(F.explode(F.array(*keys[:edits + 1])).alias("key"), *[F.col(c).alias(f"a_{c}") for c in [*LINE, "letters"]])
-    probes = known.select(F.explode(F.array(*keys)).alias("key"), *[F.col(c).alias(f"b_{c}") for c in [*LINE, "letters"]])
-    other = (F.col("a_h") != F.col("b_h")) & (_letter_distance(F.col("a_letters"), F.col("b_letters")) <= 2 * edits)
-    met = stored(index.join(probes, (index["key"] == probes["key"]) & other).select("a_h", "a_g", "b_h", "b_g").distinct(), "line-pairs")
+    found = lookups(edits)
+    keys, traits = [F.col(f"key{i}") for i in range(len(found))], [*LINE, "letters"]
+    same_length = sum(less == 0 for less, _, _ in found)
+    index = known.select(F.explode(F.array(*keys[:edits + 1])).alias("key"), *[F.col(c).alias(f"a_{c}") for c in traits])
+    probes = known.select(F.posexplode(F.array(*keys)).alias("at", "key"), *[F.col(c).alias(f"b_{c}") for c in traits])
+    narrowed = None
+    if edits == 1:
+        crowded = _crowded(index)
+        if not crowded.isEmpty():
+            members = probes.join(crowded, "key", "left_semi").select("at", F.col("b_h").alias("h"), F.col("b_g").alias("g"))
+            narrowed = _narrowed_pairs(lines, stored(members, "crowded-lines"))
+            index = index.join(crowded, "key", "left_anti")
+    # Lines of equal length look each other up, so one direction is enough.
+    once = F.when(F.col("at") < same_length, F.col("a_h") < F.col("b_h")).otherwise(F.col("a_h") != F.col("b_h"))
+    other = once & (_letter_distance(F.col("a_letters"), F.col("b_letters")) <= 2 * edits)
+    met = index.join(probes, (index["key"] == probes["key"]) & other).select(*PAIR)
+    met = stored((met if narrowed is None else met.union(narrowed)).distinct(), "line-pairs")
     wanted = stored(met.select(F.col("a_h").alias("h"), F.col("a_g").alias("g")).union(met.select("b_h", "b_g")).distinct(), "met-lines")
     texts = stored(_among(lines, wanted).join(wanted, LINE, "left_semi").groupBy(*LINE)
                    .agg(F.first("line").alias("line"), F.min("place").alias("place")), "met-texts")
