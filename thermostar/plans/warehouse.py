@@ -75,16 +75,24 @@ def default_store(spark: SparkSession, name: str = "thermostar") -> WarehouseSto
 
 
 def table_counts(star: Star) -> DataFrame:
-    """Row counts labelled Staging, Areas, Time Periods, Metrics, Facts."""
+    """Row counts labelled Staging, Areas, Time Periods, Metrics, Facts.
+
+    Every wide row makes one staging row and one fact per valid year, so a
+    star built from a wide file is counted on its wide rows.
+    """
     frames = {"staging": star.staging, "dim_area": star.dim_area, "dim_time_period": star.dim_time_period,
               "dim_metric": star.dim_metric, "fact": star.fact}
-    return _labelled_counts(frames)
+    if star.keyed is None:
+        return _labelled_counts(frames)
+    years = len(star.header.valid_year_columns())
+    return _labelled_counts(frames | {"staging": star.ranked.rows, "fact": star.keyed}, {"staging": years, "fact": years})
 
 
-def _labelled_counts(frames: dict) -> DataFrame:
-    parts = [frames[key].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(label).alias("table_name"),
-                                                                         "row_count")
-             for label, key in STAT_LABELS]
+def _labelled_counts(frames: dict, rows_each: dict | None = None) -> DataFrame:
+    """Counts of ``frames``, times the rows that each of their rows stands for."""
+    each = rows_each or {}
+    parts = [frames[key].agg((F.count(F.lit(1)) * each.get(key, 1)).alias("row_count"))
+             .select(F.lit(label).alias("table_name"), "row_count") for label, key in STAT_LABELS]
     return reduce(DataFrame.unionByName, parts)
 
 
