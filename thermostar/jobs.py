@@ -16,6 +16,7 @@ from thermostar import vocab
 from thermostar.errors import LoadStopped
 from thermostar.functions import period_type_of, quarter_of
 from thermostar.operators import checks, classify, clusters, groups, patterns, quality, reports, revisions, series, trends
+from thermostar.operators.ids import stored
 from thermostar.operators.reshape import classified_wide
 from thermostar.operators.reshape import unpivot_years as _unpivot_years
 from thermostar.operators.reshape import wide_to_long as _wide_to_long
@@ -476,7 +477,7 @@ def revision_stream_merge(spark: SparkSession, data_dir: str, root: str | None =
     if winners is None:
         merged = revisions.merged_series(wide, _feed(spark, data_dir).limit(0))
     else:
-        merged = revisions.merge_with_winners(wide, winners)
+        merged = revisions.merge_with_winners(wide, stored(winners, "winners"))
     fact = revisions.revision_stream_merge(wide, merged=merged)
     dim = extend_dim_area(dim_area(spark, data_dir), revisions.new_areas(merged))
     store = WarehouseStore(spark, f"{root}/tables")

@@ -3,10 +3,9 @@
 The feed is a landing folder of Parquet files; the file source picks them
 up in arrival (modification-time) order.  Three queries run over it:
 
-* **winners** - a streaming aggregation keeping, per series, the newest
-  issued version (max over (issued_at, batch_id)).  Its state holds one
-  row per series.  In update mode each micro-batch emits the series whose
-  winner changed.
+* **winners** - per micro-batch and series, the newest issued version (max
+  over (issued_at, batch_id)).  A maximum of maxima is the maximum, so
+  readers combine the batches and the stream holds no state.
 * **quarantine** - rejected rows, appended through the file sink, whose
   commit log makes the output exactly-once across restarts.
 * **daily** - rows and rejected rows per (UTC arrival day, batch), a
@@ -15,7 +14,10 @@ up in arrival (modification-time) order.  Three queries run over it:
 
 A further query, **issue_days**, is described in its own module.
 
-Outputs of update-mode queries are written by epoch into
+A micro-batch takes as many files as make up ``BATCH_BYTES``.  Results do not
+depend on it, and a feed of many small files needs few batches.
+
+Outputs of winners and daily are written by epoch into
 ``<root>/<name>/epoch=<n>/attempt=<id>`` and never overwritten.  A replayed
 epoch after a crash writes the same rows again under a new attempt;
 readers take the newest epoch per key, and the winner merge is a max, so a
@@ -26,6 +28,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from fnmatch import fnmatch
 from urllib.parse import unquote
 
@@ -39,6 +42,7 @@ from thermostar.streaming.issue_days import DayCloser
 
 FEED_GLOB = "temperature_revisions*.parquet"
 QUERIES = ("winners", "quarantine", "daily")
+BATCH_BYTES = 1 << 30
 
 
 def feed_files(spark: SparkSession, folder: str) -> dict:
@@ -69,7 +73,7 @@ def current_run(spark: SparkSession, folder: str, base: str) -> str:
 
 
 def revision_feed_stream(spark: SparkSession, folder: str, glob: str = FEED_GLOB,
-                         max_files_per_trigger: int = 1) -> DataFrame:
+                         batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream of feed rows from the feed files in ``folder``.
 
     A feed written by Spark is itself a folder of part files under the
@@ -81,18 +85,20 @@ def revision_feed_stream(spark: SparkSession, folder: str, glob: str = FEED_GLOB
         folder, glob = f"{folder.rstrip('/')}/{glob}", "*.parquet"
     schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
     return (spark.readStream.schema(schema).option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
+            .option("maxBytesPerTrigger", batch_bytes).parquet(folder))
 
 
 class EpochSink:
-    """foreachBatch target writing each epoch to a new attempt folder."""
+    """foreachBatch target writing each epoch, or what ``summary`` makes of it,
+    to a new attempt folder."""
 
-    def __init__(self, root: str, name: str):
-        self.path = f"{root.rstrip('/')}/{name}"
+    def __init__(self, root: str, name: str, summary: Callable[[DataFrame], DataFrame] | None = None):
+        self.path, self.summary = f"{root.rstrip('/')}/{name}", summary
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         target = f"{self.path}/epoch={int(epoch_id)}/attempt=a{uuid.uuid4().hex}"
-        batch.write.mode("errorifexists").parquet(target)
+        rows = self.summary(batch) if self.summary else batch
+        rows.write.mode("errorifexists").parquet(target)
 
 
 def _tagged(feed: DataFrame) -> DataFrame:
@@ -100,7 +106,7 @@ def _tagged(feed: DataFrame) -> DataFrame:
 
 
 def winner_updates(feed: DataFrame) -> DataFrame:
-    """Per series, the newest accepted version seen so far."""
+    """Per series, the newest accepted version among the rows of ``feed``."""
     accepted = _tagged(feed).where(F.col("reason").isNull())
     return accepted.groupBy(*SERIES).agg(F.max(preference(feed_header(feed))).alias("w"))
 
@@ -120,7 +126,7 @@ def start_revision_streams(spark: SparkSession, folder: str, root: str, checkpoi
     for name in which:
         feed = revision_feed_stream(spark, folder)
         if name == "winners":
-            writer = winner_updates(feed).writeStream.outputMode("update").foreachBatch(EpochSink(root, name))
+            writer = feed.writeStream.foreachBatch(EpochSink(root, name, winner_updates))
         elif name == "daily":
             writer = daily_updates(feed).writeStream.outputMode("update").foreachBatch(EpochSink(root, name))
         elif name == "issue_days":
