@@ -7,10 +7,11 @@ from itertools import combinations
 from statistics import median
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from thermostar.operators.patterns import warming_patterns
-from thermostar.operators.trends import longest_warm_streaks, rank_trend, warming_breaks, warming_significance
+from thermostar.operators.trends import longest_warm_streaks, rank_trend, rank_trends, warming_breaks, warming_significance
 
 ROWS = ("m49_code string, area_name string, area_type string, period_code int, period_name string, period_type string, metric_code long, "
         "metric_name string, year int, value decimal(10,4)")
@@ -118,6 +119,14 @@ def test_rank_trend_of_a_rising_line():
     assert slope == 3 and z == pytest.approx(44 / math.sqrt(125))
 
 
+def test_rank_trends_of_several_series_at_once():
+    rng = np.random.default_rng(5)
+    years = [np.sort(rng.choice(np.arange(1961, 2025), n, replace=False)) for n in (10, 12, 10, 64, 12)]
+    values = [rng.integers(0, 9, len(y)) for y in years]
+    found = rank_trends(pd.Series(years), pd.Series(values))
+    assert [(r.slope, r.z) for r in found.itertuples()] == [rank_trend(y, v) for y, v in zip(years, values)]
+
+
 def test_patterns_equal_a_local_decomposition(spark):
     rng = np.random.default_rng(4)
     years, shared = np.arange(2000, 2012), np.linspace(-1, 1, 12)

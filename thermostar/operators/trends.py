@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from thermostar import vocab
 from thermostar.functions import month_number_of, strip_ws
-from thermostar.operators.ids import with_dense_ids
+from thermostar.operators.ids import dense_ranked
 from thermostar.operators.reports import annual_by_country
 
 # Tasks carry the functions of this module with them, so executors need only the third-party libraries.
 register_pickle_by_value(sys.modules[__name__])
 
 EQUAL_COST = 1e-9
+CELLS_AT_ONCE = 1 << 21  # years times years of the series whose pairs are compared together
 
 
 def _first_day(month: Column) -> Column:
@@ -112,15 +113,34 @@ def warming_breaks(rows: DataFrame, shortest: int = 10, penalty: float = 1.5) ->
         cut, "m49_code string, segment int, first_year int, last_year int, n_values bigint, trend_per_decade double")
 
 
-def rank_trend(years: np.ndarray, values: np.ndarray) -> tuple[float, float]:
+def rank_trend(years: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(slope, z): the median slope over all pairs of years, and the
-    Mann-Kendall statistic of whether later values tend to be larger."""
-    early, late = np.triu_indices(len(years), 1)
-    rises = values[late] - values[early]
-    n, ties = len(values), np.unique(values, return_counts=True)[1]
-    variance = (n * (n - 1) * (2 * n + 5) - int((ties * (ties - 1) * (2 * ties + 5)).sum())) / 18
-    s = int(np.sign(rises).sum())
-    return float(np.median(rises / (years[late] - years[early]))), (s - np.sign(s)) / math.sqrt(variance) if s else 0.0
+    Mann-Kendall statistic of whether later values tend to be larger.
+
+    Takes one series, or several of equal length as the rows of two matrices.
+    """
+    n = values.shape[-1]
+    early, late = np.triu_indices(n, 1)
+    rises = values[..., late] - values[..., early]
+    ordered = np.sort(values.reshape(-1, n), axis=1)
+    first = np.ones(ordered.shape, bool)
+    first[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
+    starts = np.flatnonzero(first)  # of the runs of equal values, row after row
+    sizes = np.diff(starts, append=ordered.size)
+    ties = np.bincount(starts // n, sizes * (sizes - 1) * (2 * sizes + 5)).reshape(values.shape[:-1])
+    s = np.sign(rises).sum(axis=-1)
+    z = np.divide(s - np.sign(s), np.sqrt((n * (n - 1) * (2 * n + 5) - ties) / 18), out=np.zeros(np.shape(s)), where=s != 0)
+    return np.median(rises / (years[..., late] - years[..., early]), axis=-1), z
+
+
+def rank_trends(years: pd.Series, values: pd.Series) -> pd.DataFrame:
+    """``rank_trend`` of many series, taking those of equal length together."""
+    found, lengths = np.zeros((2, len(values))), values.map(len).to_numpy()
+    for n in np.unique(lengths):
+        same = np.flatnonzero(lengths == n)
+        for part in np.array_split(same, -(-len(same) * int(n) ** 2 // CELLS_AT_ONCE)):
+            found[:, part] = rank_trend(np.stack(years.iloc[part].to_list()), np.stack(values.iloc[part].to_list()))
+    return pd.DataFrame({"slope": found[0], "z": found[1], "p": [math.erfc(abs(z) / math.sqrt(2)) for z in found[1]]})
 
 
 def warming_significance(rows: DataFrame, least_values: int = 10, false_discoveries: float = 0.05) -> DataFrame:
@@ -130,19 +150,15 @@ def warming_significance(rows: DataFrame, least_values: int = 10, false_discover
     probabilities, at most the share ``false_discoveries`` of the series
     called significant is expected to be chance.
     """
-    def test(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("year")
-        # Whole numbers of a ten-thousandth keep equal values equal.
-        slope, z = rank_trend(series["year"].to_numpy(), series["value"].to_numpy())
-        return pd.DataFrame({"m49_code": series["m49_code"].iloc[:1], "period_code": series["period_code"].iloc[:1], "n_values": len(series),
-                             "trend_per_decade": slope / 1000, "z_score": z, "p": math.erfc(abs(z) / math.sqrt(2))})
-
+    # Whole numbers of a ten-thousandth keep equal values equal.
     values = rows.where((F.col("metric_name") == vocab.TEMPERATURE_CHANGE) & F.col("value").isNotNull()).select(
         "m49_code", F.col("period_code").cast("int"), "year", (F.col("value") * 10000).cast("bigint").alias("value"))
-    long_enough = values.groupBy("m49_code", "period_code").count().where(F.col("count") >= least_values)
-    tested = (values.join(long_enough, ["m49_code", "period_code"], "left_semi").groupBy("m49_code", "period_code")
-              .applyInPandas(test, "m49_code string, period_code int, n_values bigint, trend_per_decade double, z_score double, p double"))
-    ranked = with_dense_ids(tested, ["p", "m49_code", "period_code"], "rank")
-    limit = ranked.where(F.col("p") <= false_discoveries * F.col("rank") / ranked.count()).agg(F.max("p")).first()[0]
+    series = (values.groupBy("m49_code", "period_code").agg(F.sort_array(F.collect_list(F.struct("year", "value"))).alias("s"))
+              .where(F.size("s") >= least_values))
+    trend = F.pandas_udf(rank_trends, "slope double, z double, p double")
+    tested = series.select("m49_code", "period_code", F.size("s").cast("bigint").alias("n_values"), trend("s.year", "s.value").alias("t")).select(
+        "m49_code", "period_code", "n_values", (F.col("t.slope") / 1000).alias("trend_per_decade"), F.col("t.z").alias("z_score"), "t.p")
+    ranked, n_series = dense_ranked(tested, ["p", "m49_code", "period_code"], "rank")
+    limit = ranked.where(F.col("p") <= false_discoveries * F.col("rank") / n_series).agg(F.max("p")).first()[0] if n_series else None
     return ranked.select("m49_code", "period_code", "n_values", "trend_per_decade", "z_score",
                          (F.col("p") <= F.lit(-1.0 if limit is None else limit)).alias("significant"))
