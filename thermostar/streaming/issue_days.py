@@ -58,7 +58,8 @@ class DayCloser:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.withColumn("day", utc_day("issued_at")).where("day is not null")
-        arrivals = {r["day"]: r for r in rows.groupBy("day").agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).collect()}
+        arrivals = {r["day"]: r for r in rows.groupBy("day").agg(
+            F.min("received_at").alias("first"), F.max("received_at").alias("last"), F.count(F.lit(1)).alias("n_rows")).collect()}
         if not arrivals:
             return
         published, waiting = ({r["day"]: (r["closed_at"], r["n_rows"]) for r in t.collect()} for t in _state(spark, self.root, epoch_id))
@@ -71,11 +72,13 @@ class DayCloser:
         limits = spark.createDataFrame([(d, closing.get(d, closing[start] if start and d < start else None), d in published) for d in arrivals],
                                        "day date, closed_at timestamp, published boolean")
         judged = rows.join(F.broadcast(limits), "day").withColumn("late", F.coalesce(F.col("published") | (F.col("received_at") > F.col("closed_at")), F.lit(False)))
-        on_time = {r["day"]: r["count"] for r in judged.where("not late").groupBy("day").count().collect()}
+        # The batch is read whole for every pass, so the late rows are counted where they are stored.
+        late = self._write(judged.where("late").drop("published", "late"), "late", epoch_id, attempt := f"a{uuid.uuid4().hex}")
+        missed = {r["day"]: r["count"] for r in spark.read.parquet(late).groupBy("day").count().collect()}
+        on_time = {d: n for d, r in arrivals.items() if (n := r["n_rows"] - missed.get(d, 0))}
         counts = {d: waiting.get(d, (None, 0))[1] + on_time.get(d, 0) for d in {*waiting, *on_time, *closing} - {*published}}
         # Rows that arrive at the closing time itself still count, so a day is published after it.
         final = {d for d in counts if d in closing and closing[d] < latest}
-        self._write(judged.where("late").drop("published", "late"), "late", epoch_id, attempt := f"a{uuid.uuid4().hex}")
         self._write(spark.createDataFrame([(d, closing[d], counts[d]) for d in final], DAYS).coalesce(1), "closed", epoch_id, attempt)
         still_open = [(d, closing.get(d), n) for d, n in counts.items() if d not in final]
         self._write(spark.createDataFrame([(None, latest, 0), *still_open], DAYS).coalesce(1), "open", epoch_id, attempt)
@@ -91,8 +94,10 @@ class DayCloser:
             day -= ONE_DAY
         return closed
 
-    def _write(self, rows: DataFrame, table: str, epoch: int, attempt: str) -> None:
-        rows.write.mode("errorifexists").parquet(f"{self.root}/{table}/epoch={int(epoch)}/attempt={attempt}")
+    def _write(self, rows: DataFrame, table: str, epoch: int, attempt: str) -> str:
+        path = f"{self.root}/{table}/epoch={int(epoch)}/attempt={attempt}"
+        rows.write.mode("errorifexists").parquet(path)
+        return path
 
 
 def counts_by_issue_day(spark: SparkSession, root: str) -> DataFrame:
