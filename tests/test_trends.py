@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from thermostar.operators.patterns import warming_patterns
+from thermostar.operators.patterns import table_of, warming_patterns
 from thermostar.operators.trends import longest_warm_streaks, rank_trend, rank_trends, warming_breaks, warming_significance
 
 ROWS = ("m49_code string, area_name string, area_type string, period_code int, period_name string, period_type string, metric_code long, "
@@ -146,3 +146,9 @@ def test_patterns_equal_a_local_decomposition(spark):
     assert np.allclose(stored, cells @ weights.T, atol=1e-8)
     flat = spark.createDataFrame([row("a", 2000, 1), row("a", 2001, 1)], ROWS)
     assert warming_patterns(flat)[0].count() == 0 == warming_patterns(flat.limit(0))[0].count()
+
+
+def test_table_of_series_with_gaps():
+    series = pd.DataFrame({"years": [np.array([2001, 2000]), np.array([2003])], "cells": [np.array([0.5, -0.5]), np.array([2.0])]})
+    assert table_of(series, [2000, 2001, 2003]).tolist() == [[-0.5, 0.5, 0], [0, 0, 2]]
+    assert table_of(series[:0], [2000]).shape == (0, 1)

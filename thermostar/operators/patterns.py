@@ -27,26 +27,29 @@ def country_deviations(rows: DataFrame) -> DataFrame:
     return annual.join(means, "m49_code").select("m49_code", "year", F.coalesce(F.col("value") - F.col("mean"), F.lit(0.0)).alias("cell"))
 
 
+def table_of(series: pd.DataFrame, years: list[int]) -> np.ndarray:
+    """A row per series and a column per year of ``years``, from arrays of years and cells."""
+    table = np.zeros((len(series), len(years)))
+    if len(series):
+        rows = np.repeat(np.arange(len(series)), series["years"].map(len))
+        table[rows, np.searchsorted(years, np.concatenate(series["years"].to_list()))] = np.concatenate(series["cells"].to_list())
+    return table
+
+
 def products_of_years(cells: DataFrame, years: list[int]) -> np.ndarray:
     """For each two years, the product of their cells summed over countries.
 
     Every task sums the countries it holds; the result has a row and a column
     per year, however many countries there are.
     """
-    place = {y: i for i, y in enumerate(years)}
-
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((len(years), len(years)))
         for batch in batches:
-            table = np.zeros((len(batch), len(years)))
-            for row, series in zip(table, batch["cells"], strict=True):
-                for cell in series:
-                    row[place[cell["year"]]] = cell["cell"]
-            total += table.T @ table
+            total += (table := table_of(batch, years)).T @ table
         yield pd.DataFrame({"year": range(len(years)), "products": list(total)})
 
     series = cells.groupBy("m49_code").agg(F.collect_list(F.struct("year", "cell")).alias("cells"))
-    sums = (series.select("cells").mapInPandas(add_up, "year int, products array<double>")
+    sums = (series.select(F.col("cells.year").alias("years"), F.col("cells.cell").alias("cells")).mapInPandas(add_up, "year int, products array<double>")
             .select("year", F.posexplode("products").alias("other", "product")).groupBy("year", "other").agg(F.sum("product")))
     total = np.zeros((len(years), len(years)))
     for year, other, product in sums.collect():
