@@ -95,3 +95,10 @@ def test_series_reports_by_hand(countries):
 def test_area_paths_follow_the_parents(spark, scratch_dir):
     found = {r["m49_code"]: (r["depth"], r["path"]) for r in series.area_ancestry(build_star(golden_wide(spark, scratch_dir)).dim_area).collect()}
     assert found["'014"] == (2, "World > Africa > Eastern Africa") and found["'404"] == (0, "Kenya")
+
+
+def test_cells_are_parsed_once_before_the_years_become_rows(spark, scratch_dir):
+    wide = golden_wide(spark, scratch_dir)
+    staging = staging_of(rank_wide(wide, inspect_header(wide)))
+    assert "Y2000" not in staging._jdf.queryExecution().executedPlan().toString()
+    assert {r["year"] for r in staging.collect()} == set(inspect_header(wide).valid_year_columns().values())

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thermostar import vocab
-from thermostar.functions import cell_fits_decimal4
 from thermostar.operators.star import SERIES, Star
 
 CHECK_SCHEMA = T.StructType([
@@ -114,8 +113,7 @@ def _rows_for(star: Star, kinds: set) -> list:
             years = list(star.ranked.years)
             rules = {rule: count * F.lit(len(years)) if rule.partition(":")[2] in wide.columns else F.lit(0) for rule, count in rules.items()}
             if table == "staging" and "width" in kinds:
-                bad = F.size(F.filter(F.array(*[F.col(c) for c in years]).cast("array<string>"), lambda c: ~cell_fits_decimal4(c)))
-                widths = _width_rules(F.sum(bad))
+                widths = _width_rules(F.sum(F.size("_unfit")))
                 rules |= {rule: count if rule == "value_precision" else count * F.lit(len(years)) for rule, count in widths.items()}
             parts += [_rule_rows(table, wide, rules)] if rules else []
             continue

@@ -34,16 +34,20 @@ def with_dense_ids(df: DataFrame, order_cols: list, id_col: str, partitions: int
 
 
 def dense_ranked(df: DataFrame, order_cols: list, id_col: str, partitions: int | None = None,
-                 id_type: str = "bigint") -> tuple[DataFrame, int]:
-    """``with_dense_ids`` that also returns the number of rows."""
+                 id_type: str = "bigint", kept: list | None = None) -> tuple[DataFrame, int]:
+    """``with_dense_ids`` that also returns the number of rows.
+
+    ``kept`` are the columns to store instead of those of ``df``.  They are
+    computed once, after sorting; what ``df`` computes runs twice, because
+    range partitioning samples its input first.
+    """
     spark = df.sparkSession
     stored_at = f"{ensure_checkpoint_dir(spark).rstrip('/')}/dense-ids-{uuid.uuid4().hex}"
     n = partitions or default_partitions(spark)
     (
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
+        .select(*(kept or ["*"]), F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos"))
         .write.parquet(stored_at)
     )
     ranged = spark.read.parquet(stored_at)

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermostar.errors import ConflictError, HierarchyError, UnknownPeriodError
-from thermostar.functions import area_type_of, cell_decimal4, literal_map, parent_name_of
+from thermostar.functions import area_type_of, cell_decimal4, cell_fits_decimal4, decimal4_cells, parent_name_of
 from thermostar.operators.ids import dense_ranked, stored, with_dense_ids
-from thermostar.operators.reshape import labelled, long_rows, typed_identifiers, year_rows
+from thermostar.operators.reshape import labelled, long_rows, typed_identifiers
 from thermostar.sources.header import WideHeader, inspect_header
 
 STAGING_ORDER = ["year", "area_code", "m49_code", "months_code", "element_code"]
@@ -207,17 +207,28 @@ class RankedWide:
 
     def in_years(self, columns: list, value: str, id_col: str, rows: DataFrame | None = None, strict: bool = True) -> DataFrame:
         """``columns`` with one row per valid year: the id, the year and the value at 4 decimals."""
-        order = {y: i for i, y in enumerate(sorted(self.years.values()))} or {0: 0}
-        index = F.try_element_at(literal_map(order), F.col("year"))
-        long = year_rows(rows if rows is not None else self.rows, [*columns, "_wide_rank"], self.years)
-        return (long.withColumn(id_col, (index.cast("bigint") * F.lit(self.width) + F.col("_wide_rank")).cast("bigint"))
-                .withColumn(value, cell_decimal4("cell", strict)).drop("cell", "_wide_rank"))
+        values = F.col("_values")
+        if strict:
+            problem = F.concat(F.lit("year cell does not fit decimal(10,4): "), F.get("_unfit", F.lit(0)))
+            values = F.when(F.size("_unfit") > 0, F.raise_error(problem)).otherwise(values)
+        long = (rows if rows is not None else self.rows).select(*columns, "_wide_rank", F.posexplode(values).alias("_index", value))
+        return (long.withColumn(id_col, F.col("_index").cast("bigint") * F.lit(self.width) + F.col("_wide_rank"))
+                .withColumn("year", F.get(F.array(*map(F.lit, self.years.values())).cast("array<int>"), "_index"))
+                .drop("_index", "_wide_rank"))
 
 
 def rank_wide(wide: DataFrame, header: WideHeader) -> RankedWide:
-    years = header.valid_year_columns()
-    typed = typed_identifiers(wide, list(years))
-    return RankedWide(*dense_ranked(typed, WIDE_ORDER, "_wide_rank"), years)
+    """Rank the wide rows and store them with their cells parsed: the rounded
+    values in the order of the years as ``_values``, and the texts that are
+    neither missing nor a number that fits as ``_unfit``.
+
+    One array takes the place of a column per year, so later passes run
+    compact code however many years there are.
+    """
+    years = dict(sorted(header.valid_year_columns().items(), key=lambda item: item[1]))
+    unfit = F.filter(F.array(*years).cast("array<string>"), lambda c: ~cell_fits_decimal4(c))
+    kept = [*WIDE_ORDER, decimal4_cells(list(years)).alias("_values"), unfit.alias("_unfit")]
+    return RankedWide(*dense_ranked(typed_identifiers(wide, list(years)), WIDE_ORDER, "_wide_rank", kept=kept), years)
 
 
 def staging_of(ranked: RankedWide, strict: bool = True) -> DataFrame:
