@@ -7,6 +7,7 @@ from tests.fixtures import GOLDEN_ROWS, golden_wide, replace_row
 from thermostar.errors import ConflictError
 from thermostar.operators import checks, quality, reports, series
 from thermostar.operators.ids import with_dense_ids
+from thermostar.operators.spread import spread_for_expansion
 from thermostar.operators.reshape import unpivot_years
 from thermostar.operators.star import build_star, long_star_rows, rank_wide, staging_of
 from thermostar.sources.header import inspect_header
@@ -102,3 +103,10 @@ def test_cells_are_parsed_once_before_the_years_become_rows(spark, scratch_dir):
     staging = staging_of(rank_wide(wide, inspect_header(wide)))
     assert "Y2000" not in staging._jdf.queryExecution().executedPlan().toString()
     assert {r["year"] for r in staging.collect()} == set(inspect_header(wide).valid_year_columns().values())
+
+
+def test_rows_to_be_grouped_are_cut_into_smaller_shares(spark):
+    slots = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 100, numPartitions=slots)
+    assert spread_for_expansion(rows, pieces=8).rdd.getNumPartitions() == 8 * slots
+    assert spread_for_expansion(rows).rdd.getNumPartitions() == slots

@@ -87,14 +87,14 @@ def classified_wide(wide: DataFrame, strict_periods: bool = True, strict_areas:
 
 
 def long_rows(wide: DataFrame, header: WideHeader | None = None, strict_periods: bool = True,
-              keep_cell: bool = False) -> DataFrame:
+              keep_cell: bool = False, pieces: int = 1) -> DataFrame:
     """The classified long rows for the valid years (1880-2200).
 
     ``keep_cell`` keeps the raw text of each cell in a column ``cell`` for
-    decimal rounding.
+    decimal rounding; ``pieces`` is described in ``spread_for_expansion``.
     """
     years = (header or inspect_header(wide)).valid_year_columns()
-    rows = labelled(spread_for_expansion(typed_identifiers(wide, list(years))), strict_periods)
+    rows = labelled(spread_for_expansion(typed_identifiers(wide, list(years)), pieces), strict_periods)
     ids = [vocab.LONG_NAMES.get(c, c) for c in ID_TYPES] + ["area_type", "period_type", "month_number", "quarter"]
     melted = year_rows(rows, ids, years).withColumn("value", cell_value("cell"))
     return melted.select(*LONG_COLUMNS, *(["cell"] if keep_cell else []))

@@ -359,7 +359,7 @@ def long_star_rows(wide: DataFrame, header: WideHeader | None = None) -> DataFra
     """
     header = header or inspect_header(wide)
     require_consistent(describe_wide(wide, header))
-    long = long_rows(wide, header, strict_periods=False, keep_cell=True)
+    long = long_rows(wide, header, strict_periods=False, keep_cell=True, pieces=8)
     return long.select(
         "m49_code", "area_name", "area_type", F.col("months_code").alias("period_code"), "period_name",
         "period_type", F.col("element_code").alias("metric_code"), F.col("element_name").alias("metric_name"),
