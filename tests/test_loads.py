@@ -76,6 +76,25 @@ def test_catalog_tables_and_clustered_fact(spark, scratch_dir):
         spark.sql(f"DROP TABLE {name}")
 
 
+def _many_years(spark, folder, years=19):
+    """A wide file with more years than are shuffled together; the values are made up for the test."""
+    columns = [f"Y{2000 + i}" for i in range(years)]
+    row = "{},30,Meteorological year,1,Temperature change,°C,{}"
+    rows = [row.format(area, ",".join(str(place + i / 100) for i in range(years)))
+            for place, area in enumerate(["1,'001,World", "1000,'404,Kenya", "5,'005,Newland"])]
+    return golden_wide(spark, folder, rows, HEADER.replace("Y1879,Y2000,Y2001", ",".join(columns)))
+
+
+def test_fact_is_shuffled_before_values_become_rows(spark, scratch_dir):
+    star = build_star(_many_years(spark, scratch_dir))
+    assert sorted(map(tuple, star.ranged_fact.collect())) == sorted(map(tuple, star.fact.collect()))
+    assert star.ranged_fact.count() == 57 and star.ranged_fact.select("fact_id").distinct().count() == 57
+    plan = star.ranged_fact._jdf.queryExecution().executedPlan().toString()
+    assert "Generate posexplode" in plan[:plan.index("Exchange rangepartitioning")]
+    back = plans.write_clustered(star, WarehouseStore(spark, os.path.join(scratch_dir, "clustered")))
+    assert sorted(map(tuple, back.select(*star.fact.columns).collect())) == sorted(map(tuple, star.fact.collect()))
+
+
 def test_load_from_long_matches_full_load(spark, scratch_dir):
     wide = golden_wide(spark, scratch_dir)
     a = WarehouseStore(spark, os.path.join(scratch_dir, "a"), register=False)

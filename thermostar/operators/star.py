@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermostar.errors import ConflictError, HierarchyError, UnknownPeriodError
-from thermostar.functions import area_type_of, cell_decimal4, cell_fits_decimal4, decimal4_cells, parent_name_of
+from thermostar.functions import area_type_of, cell_decimal4, cell_is_missing, parent_name_of
 from thermostar.operators.ids import dense_ranked, stored, with_dense_ids
 from thermostar.operators.reshape import labelled, long_rows, typed_identifiers
+from thermostar.operators.spread import spread_for_expansion
 from thermostar.sources.header import WideHeader, inspect_header
 
 STAGING_ORDER = ["year", "area_code", "m49_code", "months_code", "element_code"]
@@ -187,6 +188,8 @@ def build_dim_metric(metrics: DataFrame) -> DataFrame:
     return _ranked_vocabulary(named, ["metric_code", "metric_name", "unit"], "metric_key").select(*DIM_METRIC_COLUMNS)
 
 
+# Years of a wide row that are shuffled together, and long rows that a task can sort in memory.
+YEARS_TOGETHER, SORTED_ROWS = 8, 4_000_000
 WIDE_ORDER = ["area_code", "m49_code", "months_code", "element_code", "area_name", "period_name", "element_name", "unit"]
 
 
@@ -205,16 +208,28 @@ class RankedWide:
     width: int
     years: dict
 
-    def in_years(self, columns: list, value: str, id_col: str, rows: DataFrame | None = None, strict: bool = True) -> DataFrame:
-        """``columns`` with one row per valid year: the id, the year and the value at 4 decimals."""
+    def in_years(self, columns: list, value: str, id_col: str, rows: DataFrame | None = None, strict: bool = True,
+                 ranged: bool = False) -> DataFrame:
+        """``columns`` with one row per valid year: the id, the year and the value at 4 decimals.
+
+        With ``ranged`` each task gets neighbouring rows of a few years.  The
+        values are shuffled in arrays of several years, before they become rows.
+        """
         values = F.col("_values")
         if strict:
             problem = F.concat(F.lit("year cell does not fit decimal(10,4): "), F.get("_unfit", F.lit(0)))
             values = F.when(F.size("_unfit") > 0, F.raise_error(problem)).otherwise(values)
-        long = (rows if rows is not None else self.rows).select(*columns, "_wide_rank", F.posexplode(values).alias("_index", value))
+        wide, index = rows if rows is not None else self.rows, F.col("_index")
+        if ranged and self.years:
+            blocks = F.array(*[F.slice(values, first + 1, YEARS_TOGETHER) for first in range(0, len(self.years), YEARS_TOGETHER)])
+            tasks = max(wide.sparkSession.sparkContext.defaultParallelism, self.width * len(self.years) // SORTED_ROWS + 1)
+            wide = (wide.select(*columns, "_wide_rank", F.posexplode(blocks).alias("_block", "_values"))
+                    .repartitionByRange(tasks, "_block", "_wide_rank"))
+            columns, values, index = [*columns, "_block"], F.col("_values"), F.col("_block") * YEARS_TOGETHER + F.col("_index")
+        long = wide.select(*columns, "_wide_rank", F.posexplode(values).alias("_index", value)).withColumn("_index", index)
         return (long.withColumn(id_col, F.col("_index").cast("bigint") * F.lit(self.width) + F.col("_wide_rank"))
                 .withColumn("year", F.get(F.array(*map(F.lit, self.years.values())).cast("array<int>"), "_index"))
-                .drop("_index", "_wide_rank"))
+                .drop("_index", "_wide_rank", "_block"))
 
 
 def rank_wide(wide: DataFrame, header: WideHeader) -> RankedWide:
@@ -223,12 +238,16 @@ def rank_wide(wide: DataFrame, header: WideHeader) -> RankedWide:
     neither missing nor a number that fits as ``_unfit``.
 
     One array takes the place of a column per year, so later passes run
-    compact code however many years there are.
+    compact code however many years there are.  The arrays are stored before
+    the rows are ranked, since range partitioning reads its input twice.
     """
     years = dict(sorted(header.valid_year_columns().items(), key=lambda item: item[1]))
-    unfit = F.filter(F.array(*years).cast("array<string>"), lambda c: ~cell_fits_decimal4(c))
-    kept = [*WIDE_ORDER, decimal4_cells(list(years)).alias("_values"), unfit.alias("_unfit")]
-    return RankedWide(*dense_ranked(typed_identifiers(wide, list(years)), WIDE_ORDER, "_wide_rank", kept=kept), years)
+    cells = (spread_for_expansion(typed_identifiers(wide, list(years)))
+             .select(*WIDE_ORDER, F.array(*years).cast("array<string>").alias("_cells"))
+             .withColumn("_values", F.transform("_cells", lambda cell: cell_decimal4(cell))))
+    unfit = F.filter("_cells", lambda cell, i: F.get("_values", i).isNull() & ~cell_is_missing(cell))
+    parsed = stored(cells.select(*WIDE_ORDER, "_values", unfit.alias("_unfit")), "parsed-wide")
+    return RankedWide(*dense_ranked(parsed, WIDE_ORDER, "_wide_rank"), years)
 
 
 def staging_of(ranked: RankedWide, strict: bool = True) -> DataFrame:
@@ -264,6 +283,7 @@ class Star:
     keyed: DataFrame | None = None        # wide rows with keys; None when a dimension repeats a natural key
     repeated: DataFrame | None = None     # series on more than one wide row
     unrounded: DataFrame | None = None    # staging rows from long rows, with the value before rounding as ``given``
+    ranged_fact: DataFrame | None = None  # the fact with neighbouring rows in one task, for storage by year
 
     def star_rows(self) -> DataFrame:
         return star_rows(self.fact, self.dim_area, self.dim_time_period, self.dim_metric)
@@ -292,15 +312,18 @@ def build_star(wide: DataFrame, strict: bool = True, header: WideHeader | None =
     fact = ranked.in_years(keys, "value", "fact_id", keyed, strict)
     if not one_to_one:
         fact = with_dense_ids(fact.drop("fact_id"), ["year", *keys, "value"], "fact_id")
+    ranged = ranked.in_years(keys, "value", "fact_id", keyed, strict, ranged=True).select(*FACT_COLUMNS) if one_to_one else None
     return Star(header, staging_of(ranked, strict), dim_area, dim_time_period, dim_metric, fact.select(*FACT_COLUMNS),
-                ranked, keyed if one_to_one else None, found.repeated)
+                ranked, keyed if one_to_one else None, found.repeated, ranged_fact=ranged)
 
 
 def star_rows(fact: DataFrame, dim_area: DataFrame, dim_time_period: DataFrame, dim_metric: DataFrame) -> DataFrame:
-    """Every fact joined to its three dimensions; NULL values are kept."""
-    return (fact.join(dim_area.select("area_key", "m49_code", "area_name", "area_type"), "area_key")
-            .join(dim_time_period.select("period_key", "period_code", "period_name", "period_type"), "period_key")
-            .join(dim_metric.select("metric_key", "metric_code", "metric_name"), "metric_key").select(*STAR_COLUMNS))
+    """Every fact joined to its three dimensions; NULL values are kept.
+
+    Reports read few of the periods, so the period is joined first."""
+    return (fact.join(dim_time_period.select("period_key", "period_code", "period_name", "period_type"), "period_key")
+            .join(dim_metric.select("metric_key", "metric_code", "metric_name"), "metric_key")
+            .join(dim_area.select("area_key", "m49_code", "area_name", "area_type"), "area_key").select(*STAR_COLUMNS))
 
 
 LONG_INPUT_COLUMNS = [

@@ -124,6 +124,11 @@ def write_reports(store: WarehouseStore, version: str, fact: DataFrame, dim_area
     return written
 
 
+def _fact_by_year(star: Star) -> DataFrame:
+    """The fact in its storage layout."""
+    return clustered_fact(star.fact, ranged=True) if star.ranged_fact is None else clustered_fact(star.ranged_fact)
+
+
 def write_star(store: WarehouseStore, version: str, star: Star, after_write: AfterWrite | None = None) -> dict:
     """Write staging, dimensions and the clustered fact of a version."""
     written = {}
@@ -132,7 +137,7 @@ def write_star(store: WarehouseStore, version: str, star: Star, after_write: Aft
         ("dim_area", star.dim_area, None),
         ("dim_time_period", star.dim_time_period, None),
         ("dim_metric", star.dim_metric, None),
-        ("fact", clustered_fact(star.fact, ranged=True), ["year"]),
+        ("fact", _fact_by_year(star), ["year"]),
     ]
     for key, df, parts in plan:
         written[key] = store.write(version, TABLE_NAMES[key], df, partition_by=parts)
@@ -207,7 +212,7 @@ def write_clustered(star: Star, store: WarehouseStore) -> DataFrame:
     """Store the fact by year and area, and the reports in reading order;
     returns the fact as read back."""
     version = new_version()
-    fact = store.write(version, TABLE_NAMES["fact"], clustered_fact(star.fact, ranged=True), partition_by=["year"])
+    fact = store.write(version, TABLE_NAMES["fact"], _fact_by_year(star), partition_by=["year"])
     back = store.spark.read.parquet(fact.path)
     store.commit([fact, *write_reports(store, version, back, star.dim_area, star.dim_time_period, star.dim_metric)])
     return back
