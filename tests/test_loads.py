@@ -95,6 +95,19 @@ def test_fact_is_shuffled_before_values_become_rows(spark, scratch_dir):
     assert sorted(map(tuple, back.select(*star.fact.columns).collect())) == sorted(map(tuple, star.fact.collect()))
 
 
+def test_reports_are_shuffled_once(spark, scratch_dir):
+    plans_seen = []
+
+    class Watched(WarehouseStore):
+        def write(self, version, table_name, df, partition_by=None):
+            if table_name.startswith("analytics."):
+                plans_seen.append(df._jdf.queryExecution().executedPlan().toString())
+            return super().write(version, table_name, df, partition_by)
+
+    _load(spark, Watched(spark, os.path.join(scratch_dir, "store")), golden_wide(spark, scratch_dir))
+    assert [(p.count("Exchange rangepartitioning"), p.count("Exchange hashpartitioning")) for p in plans_seen] == [(1, 0)] * 3
+
+
 def test_load_from_long_matches_full_load(spark, scratch_dir):
     wide = golden_wide(spark, scratch_dir)
     a = WarehouseStore(spark, os.path.join(scratch_dir, "a"), register=False)

@@ -114,8 +114,11 @@ def write_reports(store: WarehouseStore, version: str, fact: DataFrame, dim_area
                   dim_time_period: DataFrame, dim_metric: DataFrame,
                   after_write: AfterWrite | None = None) -> list:
     """Compute the three reports from a star and write them sorted in
-    reading order."""
-    rows = star_rows(fact, dim_area, dim_time_period, dim_metric)
+    reading order.
+
+    Every report is grouped by area name and year, among others, and read in
+    their order, so one range partitioning serves its grouping and its sort."""
+    rows = star_rows(fact, dim_area, dim_time_period, dim_metric).repartitionByRange("area_name", "year")
     built = {key: build(rows) for key, build in REPORT_BUILDERS.items()}
     written = []
     for key in REPORTS:
