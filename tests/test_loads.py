@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import GOLDEN_ROWS, HEADER, golden_wide, replace_row, write_csv
 from thermostar.errors import CatalogConflictError, ConflictError, IntegrityError, LoadStopped, MissingInputError
+from thermostar.operators.checks import check_unique
 from thermostar.operators.reshape import wide_to_long
-from thermostar.operators.star import build_star
+from thermostar.operators.star import build_star, build_star_from_long
 from thermostar.plans import warehouse as plans
 from thermostar.sinks.jdbc import export_staging
 from thermostar.sinks.store import WarehouseStore
@@ -118,6 +119,19 @@ def test_load_from_long_matches_full_load(spark, scratch_dir):
         assert _rows(a, name) == _rows(b, name), name
 
 
+def test_long_rows_are_ranked_without_their_texts(spark, scratch_dir):
+    wide = _many_years(spark, scratch_dir)
+    star, long = build_star(wide), build_star_from_long(wide_to_long(wide))
+    assert "area_name" not in long.fact._jdf.queryExecution().optimizedPlan().toString()
+    for a, b in ((star.staging, long.staging), (star.fact, long.fact)):
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    rules = {(r["table_name"], r["rule"]): r["violations"] for r in check_unique(long).collect()}
+    assert set(rules.values()) == {0}
+    twice = build_star_from_long(wide_to_long(wide).unionByName(wide_to_long(wide).where("year = 2003")))
+    rules = {(r["table_name"], r["rule"]): r["violations"] for r in check_unique(twice).collect()}
+    assert {rule for rule, n in rules.items() if n} == {("fact", "grain")} and rules["fact", "grain"] == 3
+
+
 def test_refresh_publishes_reports(spark, scratch_dir):
     store = WarehouseStore(spark, os.path.join(scratch_dir, "refresh"), register=False)
     _load(spark, store, golden_wide(spark, scratch_dir)).collect()

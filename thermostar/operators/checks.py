@@ -153,6 +153,17 @@ def _dup_rule(table: str, rule: str, df: DataFrame, keys: list) -> DataFrame:
         F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
 
 
+def _any_twice(df: DataFrame, keys: list, number: str) -> bool:
+    """Whether any combination of ``keys`` and ``number`` occurs twice.
+
+    Up to 64 neighbouring numbers share one group, with a bit for each, so
+    few rows are shuffled when the rows lie in order.
+    """
+    bits = F.bit_or(F.expr(f"shiftleft(1L, cast({number} % 64 as int))"))
+    groups = df.groupBy(*keys, F.expr(f"{number} div 64").alias("_block")).agg(F.count(F.lit(1)).alias("_n"), bits.alias("_bits"))
+    return not groups.where(F.col("_n") > F.bit_count("_bits")).isEmpty()
+
+
 def _grain_duplicates(star: Star) -> int:
     """Distinct (area_key, period_key, metric_key, year) values occurring
     more than once in the fact.
@@ -163,6 +174,8 @@ def _grain_duplicates(star: Star) -> int:
     series and the dimension multiplicities, with no shuffle of the fact.
     """
     if star.repeated is None:
+        if not _any_twice(star.fact, ["year", "area_key", "metric_key"], "period_key"):
+            return 0
         return _dup_keys(star.fact, ["area_key", "period_key", "metric_key", "year"])
     matches = star.repeated.select(*SERIES)
     for dim, code, key in ((star.dim_area, "m49_code", "m49_code"), (star.dim_time_period, "period_code", "months_code"),
@@ -180,6 +193,8 @@ def _id_rule(star: Star, table: str) -> DataFrame:
     """
     rows, id_col = {"staging": (star.ranked and star.ranked.rows, "id"), "fact": (star.keyed, "fact_id")}[table]
     if rows is None:
+        if not _any_twice(_tables(star)[table], [], id_col):
+            return _frame(star.staging.sparkSession, [(table, id_col, 0)])
         return _dup_rule(table, id_col, _tables(star)[table], [id_col])
     counted = _dup_rule(table, id_col, rows, ["_wide_rank"])
     return counted.withColumn("violations", F.col("violations") * F.lit(len(star.ranked.years)))

@@ -346,13 +346,20 @@ def build_star_from_long(long: DataFrame) -> Star:
     found = describe(long.select(*dict.fromkeys([*AREA, *PERIOD, *METRIC])))
     dim_time_period = build_dim_time_period(found.periods)
     dim_area, dim_metric = build_dim_area(found.areas), build_dim_metric(found.metrics)
-    unrounded = (with_dense_ids(long.select(*LONG_INPUT_COLUMNS), STAGING_ORDER, "id").withColumnRenamed("value", "given")
-                 .withColumn("value", F.col("given").try_cast("decimal(10,4)")))
-    staging = unrounded.select(*STAGING_COLUMNS)
-    fact = with_keys(staging, dim_area, dim_time_period, dim_metric).withColumnRenamed("id", "fact_id")
+    keys, given = ["area_key", "period_key", "metric_key"], F.col("given").try_cast("decimal(10,4)")
     if key_problems(found):
-        fact = with_dense_ids(fact.drop("fact_id"), ["year", "area_key", "period_key", "metric_key", "value"], "fact_id")
-    return Star(None, staging, dim_area, dim_time_period, dim_metric, fact.select(*FACT_COLUMNS), unrounded=unrounded)
+        unrounded = (with_dense_ids(long.select(*LONG_INPUT_COLUMNS), STAGING_ORDER, "id").withColumnRenamed("value", "given")
+                     .withColumn("value", given))
+        fact = with_dense_ids(with_keys(unrounded, dim_area, dim_time_period, dim_metric).drop("id"), ["year", *keys, "value"], "fact_id")
+        return Star(None, unrounded.select(*STAGING_COLUMNS), dim_area, dim_time_period, dim_metric, fact.select(*FACT_COLUMNS), unrounded=unrounded)
+    # Keys follow the order of the codes, so rows are ranked by their keys and get their texts back afterwards.
+    coded = with_keys(long.select(*SERIES, "year", F.col("value").alias("given")), dim_area, dim_time_period, dim_metric)
+    ranked = with_dense_ids(coded.select("year", *keys, "given"), ["year", *keys], "id").withColumn("value", given)
+    unrounded = (ranked.join(dim_area.select("area_key", *AREA), "area_key")
+                 .join(dim_time_period.select("period_key", F.col("period_code").alias("months_code"), "period_name"), "period_key")
+                 .join(dim_metric.select("metric_key", F.col("metric_code").alias("element_code"), F.col("metric_name").alias("element_name"), "unit"), "metric_key"))
+    fact = ranked.withColumnRenamed("id", "fact_id").select(*FACT_COLUMNS)
+    return Star(None, unrounded.select(*STAGING_COLUMNS), dim_area, dim_time_period, dim_metric, fact, unrounded=unrounded, ranged_fact=fact)
 
 
 def extend_dim_area(dim_area: DataFrame, areas: DataFrame) -> DataFrame:
